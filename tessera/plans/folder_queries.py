@@ -110,7 +110,10 @@ def create_product_table(spark: SparkSession, data_dir: str, name: str = "matrix
     """M x N stored as a catalog table from the operands registered as views, read back by name."""
     _m(spark, data_dir).createOrReplaceTempView("m_cells")
     _n(spark, data_dir).createOrReplaceTempView("n_cells")
-    catalog.create_product_table(spark, name, "m_cells", "n_cells")
+    folder = scratch_folder(spark, "tables")
+    catalog.create_product_table(spark, name, "m_cells", "n_cells", f"{folder}/first")
+    # Creating it again replaces the table.
+    catalog.create_product_table(spark, name, "m_cells", "n_cells", f"{folder}/second")
     return spark.table(name)
 
 
@@ -375,12 +378,13 @@ def load_matrix_tables(spark: SparkSession, data_dir: str, m_table: str = "m", n
     """Valid M and N lines loaded (twice, replacing) into typed text tables, read back."""
     lines = _raw(spark, data_dir, "m", "n")
     quarantine = scratch_folder(spark, "quarantine")
-    for _ in range(2):
+    folder = scratch_folder(spark, "tables")
+    for attempt in range(2):
         m, n = jobs.matrix_operands(lines.where(F.col("dataset") == "m").drop("dataset"),
                                     lines.where(F.col("dataset") == "n").drop("dataset"),
                                     strict=False, quarantine_path=None)
         for name, cells in ((m_table, m), (n_table, n)):
-            catalog.create_matrix_table(spark, name)
+            catalog.create_matrix_table(spark, name, f"{folder}/{name}-{attempt}")
             catalog.load_matrix_table(spark, name, cells)
     text_files.malformed_lines(lines).write.parquet(quarantine)
     return spark.table(m_table).select(F.lit("m").alias("matrix"), "*").unionByName(
@@ -415,8 +419,10 @@ def product_table_and_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir, "m", "n")
     m_lines = raw.where(F.col("dataset") == "m").drop("dataset")
     n_lines = raw.where(F.col("dataset") == "n").drop("dataset")
-    jobs.product_table_from_lines(spark, m_lines, n_lines, "landed_m", "landed_n", "landed_mn")
-    return jobs.product_table_from_lines(spark, m_lines, n_lines, "landed_m", "landed_n", "landed_mn")
+    folder = scratch_folder(spark, "tables")
+    jobs.product_table_from_lines(spark, m_lines, n_lines, "landed_m", "landed_n", "landed_mn", table_folder=folder)
+    return jobs.product_table_from_lines(spark, m_lines, n_lines, "landed_m", "landed_n", "landed_mn",
+                                         table_folder=folder)
 
 
 def component_sizes_file_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,23 +82,31 @@ def multiply_matrix_files(spark: SparkSession, m_path: str, n_path: str, output_
 
 def product_table_and_stats(spark: SparkSession, m_path: str, n_path: str, m_table: str = "m",
                             n_table: str = "n", product_table: str = "mn", strict: bool = False,
-                            quarantine_path: str | None = None) -> DataFrame:
-    """Load M and N text into tables, store their product, and report ``(n_cells, avg_value)``."""
+                            quarantine_path: str | None = None, table_folder: str | None = None) -> DataFrame:
+    """Load M and N text into tables, store their product, and report ``(n_cells, avg_value)``.
+
+    ``table_folder``: a new folder to hold the tables' files (one subfolder
+    per table); by default the catalog's warehouse holds them.
+    """
     return product_table_from_lines(
         spark, read_lines(spark, m_path), read_lines(spark, n_path), m_table, n_table, product_table,
-        strict, quarantine_path,
+        strict, quarantine_path, table_folder,
     )
 
 
 def product_table_from_lines(spark: SparkSession, m_lines: DataFrame, n_lines: DataFrame, m_table: str = "m",
                              n_table: str = "n", product_table: str = "mn", strict: bool = False,
-                             quarantine_path: str | None = None) -> DataFrame:
+                             quarantine_path: str | None = None, table_folder: str | None = None) -> DataFrame:
     """The table flow on lines tables; see ``product_table_and_stats``."""
     m, n = matrix_operands(m_lines, n_lines, strict, quarantine_path)
+
+    def where(name: str) -> str | None:
+        return None if table_folder is None else f"{table_folder}/{name}-{uuid.uuid4().hex}"
+
     for name, cells in ((m_table, m), (n_table, n)):
-        catalog.create_matrix_table(spark, name)
+        catalog.create_matrix_table(spark, name, where(name))
         catalog.load_matrix_table(spark, name, cells)
-    product = catalog.create_product_table(spark, product_table, m_table, n_table)
+    product = catalog.create_product_table(spark, product_table, m_table, n_table, where(product_table))
     return matrix.matrix_stats(product)
 
 
