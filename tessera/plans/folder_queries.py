@@ -430,8 +430,10 @@ def component_sizes_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _raw(spark, data_dir, "adjacency").drop("dataset")
     state, output = scratch_folder(spark, "component-rounds"), scratch_folder(spark, "component-sizes")
     quarantine = scratch_folder(spark, "quarantine")
-    jobs.component_sizes_lines(spark, lines, output, state, rounds=5, stop_after_rounds=2)
-    jobs.component_sizes_lines(spark, lines, output, state, rounds=5, quarantine_path=quarantine)
+    stopped = jobs.component_sizes_lines(spark, lines, output, state, rounds=5, quarantine_path=quarantine,
+                                         stop_after_rounds=2) is None
+    if stopped:
+        jobs.component_sizes_lines(spark, lines, output, state, rounds=5)
     return text_files.read_vertex_values(spark, output, "\t", "component", "size")
 
 
@@ -440,6 +442,8 @@ def shortest_paths_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _raw(spark, data_dir, "links").drop("dataset")
     state, output = scratch_folder(spark, "distance-rounds"), scratch_folder(spark, "distances")
     quarantine = scratch_folder(spark, "quarantine")
-    jobs.shortest_paths_lines(spark, lines, output, state, max_hops=4, stop_after_rounds=2)
-    jobs.shortest_paths_lines(spark, lines, output, state, max_hops=4, quarantine_path=quarantine)
+    stopped = jobs.shortest_paths_lines(spark, lines, output, state, max_hops=4, quarantine_path=quarantine,
+                                        stop_after_rounds=2) is None
+    if stopped:
+        jobs.shortest_paths_lines(spark, lines, output, state, max_hops=4)
     return text_files.read_vertex_values(spark, output, " ", "id", "distance")
