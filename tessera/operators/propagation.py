@@ -126,9 +126,19 @@ def _merge(state: DataFrame, offers: DataFrame, shortcut: bool) -> DataFrame:
         "id", "old", F.least("old", "offer").alias("value")
     )
     if shortcut:
+        # Hooking: an offer that improves a vertex is also offered to the
+        # vertex its old label names (the root of its label tree), so whole
+        # trees move at once.  Labels name vertices of the same component, so
+        # the offer is valid there too.
+        hooks = (
+            merged.where(F.col("value") < F.col("old"))
+            .groupBy(F.col("old").alias("id")).agg(F.min("value").alias("hook"))
+        )
+        merged = merged.join(hooks, "id", "left").select(
+            "id", "old", F.least("value", "hook").alias("value")
+        )
         # Pointer jumping: a vertex also takes the label its label held in the
-        # previous round.  Labels name vertices of the same component, so this
-        # only shortens the way to the component's least id.
+        # previous round, which shortens the way to the component's least id.
         jumps = state.select(F.col("id").alias("value"), F.col("value").alias("jump"))
         merged = merged.join(jumps, "value", "left").select(
             "id", "old", F.least("value", "jump").alias("value")
@@ -180,9 +190,9 @@ def propagate_minimum(
     ``detect_negative_cycles``: raise ``NegativeCycleError`` when values are
     still falling after more rounds than there are reached vertices, or fall
     below the sum of all negative weights (no simple path can be that light).
-    ``shortcut``: add pointer jumping; valid only when values are vertex ids
-    of the same component (symmetric edges, every vertex its own seed, no
-    round limit).
+    ``shortcut``: add hooking and pointer jumping; valid only when values are
+    vertex ids of the same component (symmetric edges, every vertex its own
+    seed, no round limit).
     ``stop_after_rounds``: end this call after that many new rounds and
     return None, as a stopped job would; a later call resumes.
     """
