@@ -72,22 +72,28 @@ def _salt_hot_indices(left: DataFrame, right: DataFrame, hot: DataFrame, buckets
     return left.drop("hot"), right.drop("hot")
 
 
-def hot_indices(m: DataFrame, n: DataFrame, min_products: int) -> DataFrame:
-    """Shared indices that create at least ``min_products`` partial products.
+def hot_indices(m: DataFrame, n: DataFrame, min_products: int, max_keys: int = 4096) -> DataFrame:
+    """Shared indices that create many partial products: at least ``min_products``
+    and at least ``1/max_keys`` of all of them.
 
-    At most ``total_products / min_products`` indices qualify, which bounds the
-    table's size and makes it safe to broadcast.
+    The total is measured first, so at most ``max_keys`` indices can qualify;
+    that bound is what makes the table safe to broadcast.
     """
-    return product_join_fanout(m, n).where(F.col("products") >= min_products).select("k")
+    fanout = product_join_fanout(m, n)
+    total = fanout.agg(F.sum("products")).first()[0] or 0
+    threshold = max(min_products, -(-total // max_keys))
+    return fanout.where(F.col("products") >= threshold).select("k")
 
 
 def join_cells(m: DataFrame, n: DataFrame, strategy: str | None = None,
                salted_buckets: int = 0, hot_min_products: int = 1 << 24) -> DataFrame:
     """Many-to-many inner join of M's columns to N's rows: ``(i, k, j, mv, nv)``.
 
-    ``strategy`` is an optional join hint (``"merge"``, ``"shuffle_hash"``);
-    ``salted_buckets`` > 1 splits indices with at least ``hot_min_products``
-    pairs over that many tasks.
+    ``strategy`` is an optional join hint (``"merge"``, ``"shuffle_hash"``).
+    Without salting, adaptive execution splits join partitions that a hot
+    index makes too large.  ``salted_buckets`` > 1 splits every index with at
+    least ``hot_min_products`` pairs (see ``hot_indices``) over that many
+    join keys, whatever the partition sizes.
     """
     left, right = _operands(m, n)
     keys = ["k"]

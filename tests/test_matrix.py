@@ -134,3 +134,17 @@ def test_approx_quantiles_are_actual_values(spark):
     values = [(0, k, float(k)) for k in range(1, 1001)]
     row = matrix.approx_value_quantiles(df(spark, values), {"p01": 0.01, "p50": 0.5, "p99": 0.99}).first()
     assert abs(row.p01 - 10) <= 10 and abs(row.p50 - 500) <= 10 and abs(row.p99 - 990) <= 10
+
+
+def test_hot_index_salting_keeps_the_product(spark):
+    # Index 0 holds most rows of both operands (a hot shared index).
+    m_rows = [(i, 0, float(i % 7 - 3)) for i in range(60)] + [(i, 1 + i % 5, 1.0) for i in range(20)]
+    n_rows = [(0, j, float(j % 5 - 2)) for j in range(60)] + [(1 + j % 5, j, 2.0) for j in range(20)]
+    m, n = df(spark, m_rows), df(spark, n_rows)
+    hot = [r.k for r in matrix.hot_indices(m, n, min_products=1, max_keys=2).collect()]
+    assert hot == [0]
+    plain = cells(matrix.matrix_multiply(m, n))
+    salted = cells(matrix.matrix_multiply(m, n, salted_buckets=8, hot_min_products=100))
+    assert salted == plain
+    assert matrix.partial_products(m, n, salted_buckets=8, hot_min_products=100).count() == \
+        matrix.partial_products(m, n).count()
