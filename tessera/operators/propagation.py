@@ -21,8 +21,8 @@ Plan per round:
   shuffled hash join, so the edges are never shuffled again.  Vertices with
   more edges than one partition's fair share (hubs) have their edges spread
   over all partitions by a salt, and their frontier rows are copied to each;
-* offers are reduced by a partial-then-final minimum per target vertex, then
-  merged into the state with an outer join on the vertex id;
+* offers and the current state are reduced together by one partial-then-final
+  minimum per vertex (a hash aggregation, no sort);
 * the new state is written as one stored round and read back, which cuts the
   lineage and lets a stopped run resume (see ``tessera.sources.snapshots``).
 """
@@ -116,13 +116,17 @@ def _frontier_offers(frontier: DataFrame, edges: DataFrame, hubs: DataFrame, n_f
             "src", "value", F.explode(copies).alias("salt")
         )
         joined = salted.hint("shuffle_hash").join(edges, ["src", "salt"])
-    offers = joined.select(F.col("dst").alias("id"), (F.col("value") + F.col("w")).alias("offer"))
-    return offers.groupBy("id").agg(F.min("offer").alias("offer"))
+    return joined.select(F.col("dst").alias("id"), (F.col("value") + F.col("w")).alias("offer"))
 
 
 def _merge(state: DataFrame, offers: DataFrame, shortcut: bool) -> DataFrame:
-    current = state.select("id", F.col("value").alias("old"))
-    merged = current.join(offers, "id", "full_outer").select(
+    # One hash aggregation per vertex over the state and the offers together:
+    # both sides are reduced map-side before a single shuffle, and no sort is
+    # needed (an outer join would shuffle and sort both sides).
+    both = state.select("id", F.col("value").alias("old"), F.lit(None).cast("bigint").alias("offer")).unionByName(
+        offers.select("id", F.lit(None).cast("bigint").alias("old"), "offer")
+    )
+    merged = both.groupBy("id").agg(F.min("old").alias("old"), F.min("offer").alias("offer")).select(
         "id", "old", F.least("old", "offer").alias("value")
     )
     if shortcut:
