@@ -41,6 +41,11 @@ from tessera.sources.snapshots import RoundStore
 # Frontier rows that may be broadcast; the frontier is counted before it is used.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# First round at which an unbounded distance run looks for a cycle among its
+# predecessor pointers; later checks double the round.  Runs without a
+# negative cycle usually settle before it and pay nothing.
+FIRST_POINTER_CHECK = 64
+
 
 class NegativeCycleError(RuntimeError):
     """Distances keep falling: a cycle of negative total weight is reachable."""
@@ -116,19 +121,23 @@ def _frontier_offers(frontier: DataFrame, edges: DataFrame, hubs: DataFrame, n_f
             "src", "value", F.explode(copies).alias("salt")
         )
         joined = salted.hint("shuffle_hash").join(edges, ["src", "salt"])
-    return joined.select(F.col("dst").alias("id"), (F.col("value") + F.col("w")).alias("offer"))
+    return joined.select(F.col("dst").alias("id"), (F.col("value") + F.col("w")).alias("offer"), "src")
 
 
-def _merge(state: DataFrame, offers: DataFrame, shortcut: bool) -> DataFrame:
+def _merge(state: DataFrame, offers: DataFrame, shortcut: bool, track_parents: bool) -> DataFrame:
     # One hash aggregation per vertex over the state and the offers together:
     # both sides are reduced map-side before a single shuffle, and no sort is
     # needed (an outer join would shuffle and sort both sides).
-    both = state.select("id", F.col("value").alias("old"), F.lit(None).cast("bigint").alias("offer")).unionByName(
-        offers.select("id", F.lit(None).cast("bigint").alias("old"), "offer")
-    )
-    merged = both.groupBy("id").agg(F.min("old").alias("old"), F.min("offer").alias("offer")).select(
-        "id", "old", F.least("old", "offer").alias("value")
-    )
+    none = F.lit(None).cast("bigint")
+    parent = F.col("parent") if track_parents else none
+    no_offer = F.lit(None).cast("struct<offer:bigint,src:bigint>")
+    both = state.select(
+        "id", F.col("value").alias("old"), parent.alias("parent"), no_offer.alias("best")
+    ).unionByName(offers.select("id", none.alias("old"), none.alias("parent"), F.struct("offer", "src").alias("best")))
+    # The least offer and, among equal offers, the least sender.
+    merged = both.groupBy("id").agg(
+        F.min("old").alias("old"), F.max("parent").alias("parent"), F.min("best").alias("best"),
+    ).select("id", "old", "parent", F.least("old", "best.offer").alias("value"), F.col("best.src").alias("sender"))
     if shortcut:
         # Hooking: an offer that improves a vertex is also offered to the
         # vertex its old label names (the root of its label tree), so whole
@@ -139,16 +148,47 @@ def _merge(state: DataFrame, offers: DataFrame, shortcut: bool) -> DataFrame:
             .groupBy(F.col("old").alias("id")).agg(F.min("value").alias("hook"))
         )
         merged = merged.join(hooks, "id", "left").select(
-            "id", "old", F.least("value", "hook").alias("value")
+            "id", "old", "parent", "sender", F.least("value", "hook").alias("value")
         )
         # Pointer jumping: a vertex also takes the label its label held in the
         # previous round, which shortens the way to the component's least id.
         jumps = state.select(F.col("id").alias("value"), F.col("value").alias("jump"))
         merged = merged.join(jumps, "value", "left").select(
-            "id", "old", F.least("value", "jump").alias("value")
+            "id", "old", "parent", "sender", F.least("value", "jump").alias("value")
         )
     changed = F.col("old").isNull() | (F.col("value") < F.col("old"))
-    return merged.select("id", "value", changed.alias("changed"))
+    columns = ["id", "value", changed.alias("changed")]
+    if track_parents:
+        columns.append(F.when(changed, F.col("sender")).otherwise(F.col("parent")).alias("parent"))
+    return merged.select(*columns)
+
+
+def _parents_form_a_cycle(spark: SparkSession, state: DataFrame, reached: int, folder: str) -> bool:
+    """Whether the predecessor pointers of a distance state contain a cycle.
+
+    Each reached vertex points to the sender of its last improvement; only a
+    vertex without one (the source, or a vertex carried over from an earlier
+    result) is a root.  Pointer doubling moves every vertex of a tree to its
+    root within ``log2(reached) + 1`` steps, since no tree is deeper than the
+    number of vertices; it stops early once no pointer moves.  A vertex that
+    then points at a non-root lies on or behind a cycle of predecessors, and
+    such a cycle has negative total weight.  Each doubling is stored, so the
+    plan stays one join deep.
+    """
+    store = RoundStore(spark, folder, prefix="jump")
+    pointers = store.write(0, state.select("id", F.coalesce("parent", "id").alias("to")))
+    for step in range(1, max(reached, 1).bit_length() + 2):
+        further = pointers.select(F.col("id").alias("to"), F.col("to").alias("next"))
+        moved = pointers.join(further, "to", "left").select(
+            "id", F.coalesce("next", "to").alias("to"), (F.col("next") != F.col("to")).alias("moved")
+        )
+        observation = Observation(f"jump-{step}")
+        pointers = store.write(step, moved.observe(observation, F.count_if("moved").alias("moved")))
+        if observation.get["moved"] == 0:
+            break
+    ends = pointers.select(F.col("to").alias("id")).distinct()
+    stuck = ends.join(state.select("id", "parent"), "id").where(F.col("parent").isNotNull())
+    return stuck.limit(1).count() > 0
 
 
 def _write_round(store: RoundStore, round_no: int, state: DataFrame) -> tuple[DataFrame, RoundInfo]:
@@ -192,8 +232,10 @@ def propagate_minimum(
     resumes after the last finished round.  Defaults to a new folder under the
     session's checkpoint folder.
     ``detect_negative_cycles``: raise ``NegativeCycleError`` when values are
-    still falling after more rounds than there are reached vertices, or fall
-    below the sum of all negative weights (no simple path can be that light).
+    still falling after more rounds than there are reached vertices, fall
+    below the sum of all negative weights (no simple path can be that light),
+    or, checked at rounds 64, 128, 256, ..., when the predecessor pointers form
+    a cycle (see ``_parents_form_a_cycle``).
     ``shortcut``: add hooking and pointer jumping; valid only when values are
     vertex ids of the same component (symmetric edges, every vertex its own
     seed, no round limit).
@@ -206,6 +248,8 @@ def propagate_minimum(
     if resumed is None:
         sends = F.max("changed") if "changed" in start.columns else F.lit(True)
         seed = start.groupBy("id").agg(F.min("value").alias("value"), sends.alias("changed"))
+        if detect_negative_cycles:
+            seed = seed.withColumn("parent", F.lit(None).cast("bigint"))
         round_no = 0
         state, info = _write_round(store, 0, seed)
     else:
@@ -229,9 +273,12 @@ def propagate_minimum(
             frontier = state.where("changed")
             offers = _frontier_offers(frontier, cached, hubs, info.changed, partitions, broadcast_rows)
             round_no += 1
-            state, info = _write_round(store, round_no, _merge(state, offers, shortcut))
+            state, info = _write_round(store, round_no, _merge(state, offers, shortcut, detect_negative_cycles))
             if detect_negative_cycles and info.changed > 0 and (
-                round_no >= info.reached or (info.least is not None and info.least < floor)
+                round_no >= info.reached
+                or (info.least is not None and info.least < floor)
+                or (round_no >= FIRST_POINTER_CHECK and round_no & (round_no - 1) == 0
+                    and _parents_form_a_cycle(spark, state, info.reached, f"{store.root}/pointers-{round_no}"))
             ):
                 raise NegativeCycleError(
                     f"distances still fall in round {round_no}: a negative-weight cycle is reachable"

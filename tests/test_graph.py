@@ -187,3 +187,22 @@ def test_in_edge_lists_sorted_with_null_first(spark):
     lists = graph.collect_in_edges(links(spark, rows)).first()
     assert [tuple(e) for e in lists.in_edges] == [(2, 9), (3, None), (3, 1), (3, 2)]
     assert lists.id == 1
+
+
+def test_negative_cycle_found_early_by_predecessors(spark):
+    # A long chain leads to a three-vertex cycle of weight -1; the bound on
+    # rounds alone would need as many rounds as reached vertices.
+    chain = [(k, 1, k + 1) for k in range(30)]
+    cycle = [(30, 0, 31), (31, 0, 32), (32, -1, 30)]
+    tail = [(32, 1, 100 + k) for k in range(200)]
+    with pytest.raises(NegativeCycleError, match="round 64:"):
+        _distances(spark, chain + cycle + tail)
+    # A negative self-loop: caught early by the weight floor.
+    with pytest.raises(NegativeCycleError, match="round [1-8]:"):
+        _distances(spark, [(0, 1, 1), (1, -1, 1)] + [(1, 1, 10 + k) for k in range(50)])
+
+
+def test_no_false_cycle_on_a_deep_tree(spark):
+    # Parents change often on this graph (many parallel routes of falling cost).
+    rows = [(k, 5, k + 1) for k in range(40)] + [(0, 1, k) for k in range(2, 40, 3)] + [(k, 0, k + 2) for k in range(40)]
+    assert _distances(spark, rows) == _bellman_ford(rows)
