@@ -85,21 +85,38 @@ def hot_indices(m: DataFrame, n: DataFrame, min_products: int, max_keys: int = 4
     return fanout.where(F.col("products") >= threshold).select("k")
 
 
+def suggest_join_partitions(m: DataFrame, n: DataFrame, products_per_partition: int = 20_000_000) -> int:
+    """Join partitions for ``M x N`` so that each creates about ``products_per_partition`` products.
+
+    The join's output (one row per matched pair) can exceed its inputs by far,
+    and partition sizes chosen from input bytes do not foresee that.  This
+    measures the exact pair count from per-index row counts (two small
+    aggregations, no join of cells) and divides.
+    """
+    total = product_join_fanout(m, n).agg(F.sum("products")).first()[0] or 0
+    return max(1, -(-total // products_per_partition))
+
+
 def join_cells(m: DataFrame, n: DataFrame, strategy: str | None = None,
-               salted_buckets: int = 0, hot_min_products: int = 1 << 24) -> DataFrame:
+               salted_buckets: int = 0, hot_min_products: int = 1 << 24,
+               join_partitions: int | None = None) -> DataFrame:
     """Many-to-many inner join of M's columns to N's rows: ``(i, k, j, mv, nv)``.
 
     ``strategy`` is an optional join hint (``"merge"``, ``"shuffle_hash"``).
     Without salting, adaptive execution splits join partitions that a hot
     index makes too large.  ``salted_buckets`` > 1 splits every index with at
     least ``hot_min_products`` pairs (see ``hot_indices``) over that many
-    join keys, whatever the partition sizes.
+    join keys, whatever the partition sizes.  ``join_partitions`` fixes the
+    number of join tasks (see ``suggest_join_partitions``); both operands are
+    hash-partitioned on the join keys once, into that many partitions.
     """
     left, right = _operands(m, n)
     keys = ["k"]
     if salted_buckets > 1:
         left, right = _salt_hot_indices(left, right, hot_indices(m, n, hot_min_products), salted_buckets)
         keys = ["k", "salt"]
+    if join_partitions:
+        left, right = left.repartition(join_partitions, *keys), right.repartition(join_partitions, *keys)
     if strategy:
         right = right.hint(strategy)
     return left.join(right, keys, "inner").select("i", "k", "j", "mv", "nv")

@@ -80,3 +80,28 @@ def test_query_matches_sql(spark, data_root, tables, query, statement):
     assert len(got) == len(want)
     mismatched = [(g, w) for g, w in zip(got, want) if not close(g, w)]
     assert not mismatched
+
+
+def _rank_ok(values, estimate, q, slack=0.01):
+    ordered = sorted(values)
+    n = len(ordered)
+    target = math.ceil(q * n)
+    ranks = [k + 1 for k, v in enumerate(ordered) if math.isclose(v, estimate, rel_tol=1e-9, abs_tol=1e-9)]
+    return any(abs(r - target) <= slack * n for r in ranks)
+
+
+def test_approximate_queries_within_their_bounds(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    product = [r.v for r in q.matrix_multiply(spark, folder).collect() if r.v is not None]
+    row = q.approx_product_value_quantiles(spark, folder).first()
+    assert all(_rank_ok(product, getattr(row, name), p) for name, p in (("p01", 0.01), ("p50", 0.5), ("p99", 0.99)))
+    distances = [r.distance for r in q.shortest_paths(spark, folder).collect()]
+    row = q.approx_distance_quantiles(spark, folder).first()
+    assert all(_rank_ok(distances, getattr(row, name), p)
+               for name, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75), ("p99", 0.99)))
+    links = q.table(spark, folder, "links").collect()
+    exact_vertices = len({r.src for r in links} | {r.dst for r in links})
+    exact_sources = len({r.src for r in links})
+    row = q.approx_distinct_vertices(spark, folder).first()
+    assert abs(row.n_vertices - exact_vertices) <= 0.05 * exact_vertices
+    assert abs(row.n_sources - exact_sources) <= 0.05 * exact_sources

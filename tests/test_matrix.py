@@ -148,3 +148,12 @@ def test_hot_index_salting_keeps_the_product(spark):
     assert salted == plain
     assert matrix.partial_products(m, n, salted_buckets=8, hot_min_products=100).count() == \
         matrix.partial_products(m, n).count()
+
+
+def test_join_partitions_from_measured_fanout(spark):
+    m, n = df(spark, SMALL_M), df(spark, SMALL_N)
+    assert matrix.suggest_join_partitions(m, n, products_per_partition=10) == 3
+    product = matrix.matrix_multiply(m, n, join_partitions=3)
+    assert cells(product) == SMALL_PRODUCT
+    plan = product._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 2 and "], 3" in plan
