@@ -51,11 +51,19 @@ def run_batches(lines: DataFrame, process: Callable[[DataFrame, int], None], che
 
 
 class _Versions:
-    """Versioned tables of one incremental job under ``state_folder``."""
+    """Versioned tables of one incremental job under ``state_folder``.
 
-    def __init__(self, spark: SparkSession, state_folder: str):
+    Append-only tables (the cells or edges of each batch) are read as the
+    union of their batch folders.  Every ``compact_every`` batches the union
+    so far is also stored as one consolidated version, and later reads start
+    from the last consolidated version, so the number of folders a batch
+    reads stays bounded.
+    """
+
+    def __init__(self, spark: SparkSession, state_folder: str, compact_every: int = 16):
         self.spark = spark
         self.state_folder = state_folder.rstrip("/")
+        self.compact_every = compact_every
 
     def store(self, name: str) -> RoundStore:
         return RoundStore(self.spark, f"{self.state_folder}/{name}", prefix="batch")
@@ -69,8 +77,25 @@ class _Versions:
         return None if found is None else found[1]
 
     def union_before(self, name: str, batch_id: int) -> DataFrame | None:
-        folders = self.store(name).all_before(batch_id)
-        return self.spark.read.parquet(*folders) if folders else None
+        """All rows appended by batches before ``batch_id``."""
+        compacted = self.store(f"{name}_compacted").latest_before(batch_id)
+        start, frames = -1, []
+        if compacted is not None:
+            start, base = compacted
+            frames.append(base)
+        folders = [f for b, f in sorted(self.store(name).finished().items()) if start < b < batch_id]
+        if folders:
+            frames.append(self.spark.read.parquet(*folders))
+        return _union(*frames)
+
+    def append(self, name: str, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store a batch's rows; every ``compact_every`` batches also store the union so far."""
+        stored = self.store(name).write(batch_id, rows)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            everything = _union(self.union_before(name, batch_id), stored)
+            # Stored as the state after this batch, so reads of later batches start here.
+            self.store(f"{name}_compacted").write(batch_id, everything)
+        return stored
 
     def scratch(self, name: str, batch_id: int) -> str:
         return f"{self.state_folder}/{name}/work-{batch_id:09d}-{uuid.uuid4().hex}"
@@ -92,12 +117,12 @@ def _union(*frames: DataFrame | None) -> DataFrame | None:
 class IncrementalProduct:
     """The product of all valid M and N lines seen so far, and its statistics."""
 
-    def __init__(self, spark: SparkSession, state_folder: str):
-        self.versions = _Versions(spark, state_folder)
+    def __init__(self, spark: SparkSession, state_folder: str, compact_every: int = 16):
+        self.versions = _Versions(spark, state_folder, compact_every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         new = parse_matrix_lines(batch.where(F.col("dataset").isin("m", "n"))).select("dataset", "i", "j", "v")
-        new = self.versions.store("cells").write(batch_id, new)
+        new = self.versions.append("cells", batch_id, new)
         old = self.versions.union_before("cells", batch_id)
         d_m = new.where(F.col("dataset") == "m")
         d_n = new.where(F.col("dataset") == "n")
@@ -165,14 +190,14 @@ class IncrementalComponents:
 class IncrementalDistances:
     """Least-weight distances from ``source`` over all valid edge lines seen so far."""
 
-    def __init__(self, spark: SparkSession, state_folder: str, source: int = 0):
+    def __init__(self, spark: SparkSession, state_folder: str, source: int = 0, compact_every: int = 16):
         self.spark = spark
         self.source = source
-        self.versions = _Versions(spark, state_folder)
+        self.versions = _Versions(spark, state_folder, compact_every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         new = parse_link_lines(batch.where(F.col("dataset") == "links")).select("src", "weight", "dst")
-        new = self.versions.store("edges").write(batch_id, new)
+        new = self.versions.append("edges", batch_id, new)
         edges = _union(self.versions.union_before("edges", batch_id), new)
         previous = self.versions.before("distances", batch_id)
         senders = new.select(F.col("src").alias("id")).distinct().withColumn("sends", F.lit(True))

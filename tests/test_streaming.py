@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.operators import graph, matrix
@@ -20,7 +21,7 @@ from tessera.streaming.ingest import await_all, ingest_lines, landed_lines_strea
 def land(spark, data_root, folder, parts):
     """Split the smallest landed-lines table into ``parts`` files in landing order; return writers."""
     raw = spark.read.parquet(f"{data_root}/sf0.001/raw_lines.parquet")
-    ranked = raw.withColumn("part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("landed_at", "line_id")))
+    ranked = raw.withColumn("part", F.ntile(parts).over(Window.orderBy("landed_at", "line_id")))
 
     def write(k):
         ranked.where(F.col("part") == k).drop("part").coalesce(1).write.parquet(os.path.join(folder, "landed", f"part-{k}"))
@@ -52,9 +53,9 @@ def test_ingest_exactly_once_across_restart(spark, data_root, folder):
 def test_incremental_jobs_equal_batch_results(spark, data_root, folder):
     raw, write = land(spark, data_root, folder, 4)
     jobs = {
-        "product": IncrementalProduct(spark, os.path.join(folder, "product")),
+        "product": IncrementalProduct(spark, os.path.join(folder, "product"), compact_every=1),
         "components": IncrementalComponents(spark, os.path.join(folder, "components")),
-        "distances": IncrementalDistances(spark, os.path.join(folder, "distances")),
+        "distances": IncrementalDistances(spark, os.path.join(folder, "distances"), compact_every=1),
         "counts": LandingCounts(spark, os.path.join(folder, "counts")),
     }
     for k in (1, 2, 3, 4):
