@@ -68,7 +68,19 @@ def _state_stats(state: DataFrame) -> RoundInfo:
     return RoundInfo(-1, int(row["changed"]), int(row["reached"]), row["least"])
 
 
-def prepare_edges(edges: DataFrame, combine: str, partitions: int) -> tuple[DataFrame, DataFrame, int]:
+# Cached edges per partition when the partition count is derived from the data.
+EDGES_PER_PARTITION = 1_000_000
+
+
+def edge_partitions(spark: SparkSession, n_edges: int) -> int:
+    """Partitions for the edge cache: about ``EDGES_PER_PARTITION`` edges each, at
+    least the cluster's parallelism and at most ``spark.sql.shuffle.partitions``."""
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    floor = min(spark.sparkContext.defaultParallelism, ceiling)
+    return max(floor, min(ceiling, -(-n_edges // EDGES_PER_PARTITION)))
+
+
+def prepare_edges(edges: DataFrame, combine: str, partitions: int | None) -> tuple[DataFrame, DataFrame, int]:
     """Reduce, salt, partition and cache the edges ``(src, dst, w)``.
 
     ``combine="any"``: repeated edges collapse and self-loops are dropped (they
@@ -77,7 +89,8 @@ def prepare_edges(edges: DataFrame, combine: str, partitions: int) -> tuple[Data
 
     Returns the cached edges, the broadcastable table of hub vertices (at most
     ``partitions`` rows, since each hub holds more than ``1/partitions`` of all
-    edges) and the edge count.
+    edges) and the partition count.  ``partitions`` defaults to
+    ``edge_partitions`` of the measured edge count.
     """
     if combine == "any":
         reduced = edges.where(F.col("src") != F.col("dst")).select("src", "dst", "w").distinct()
@@ -90,6 +103,7 @@ def prepare_edges(edges: DataFrame, combine: str, partitions: int) -> tuple[Data
         raise ValueError(f"unknown combine rule {combine!r}")
     reduced = reduced.persist(StorageLevel.MEMORY_AND_DISK)
     n_edges = reduced.count()
+    partitions = partitions or edge_partitions(edges.sparkSession, n_edges)
     fair_share = max(n_edges // max(partitions, 1), 1)
     hubs = (
         reduced.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
@@ -107,7 +121,7 @@ def prepare_edges(edges: DataFrame, combine: str, partitions: int) -> tuple[Data
     )
     salted.count()
     reduced.unpersist()
-    return salted, hubs, n_edges
+    return salted, hubs, partitions
 
 
 def _frontier_offers(frontier: DataFrame, edges: DataFrame, hubs: DataFrame, n_frontier: int,
@@ -242,7 +256,6 @@ def propagate_minimum(
     ``stop_after_rounds``: end this call after that many new rounds and
     return None, as a stopped job would; a later call resumes.
     """
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     store = RoundStore(spark, state_folder or scratch_folder(spark, "rounds"))
     resumed = store.latest()
     if resumed is None:
@@ -258,7 +271,7 @@ def propagate_minimum(
     if max_rounds is not None and round_no >= max_rounds or info.changed == 0:
         return state.select("id", "value")
 
-    cached, hubs, _ = prepare_edges(edges, combine, partitions)
+    cached, hubs, partitions = prepare_edges(edges, combine, partitions)
     floor = None
     if detect_negative_cycles:
         floor = cached.agg(F.sum(F.least(F.col("w"), F.lit(0)))).first()[0] or 0
