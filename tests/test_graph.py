@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import graph
 from tessera.operators.propagation import NegativeCycleError
@@ -206,3 +207,27 @@ def test_no_false_cycle_on_a_deep_tree(spark):
     # Parents change often on this graph (many parallel routes of falling cost).
     rows = [(k, 5, k + 1) for k in range(40)] + [(0, 1, k) for k in range(2, 40, 3)] + [(k, 0, k + 2) for k in range(40)]
     assert _distances(spark, rows) == _bellman_ford(rows)
+
+
+def test_hub_vertex_is_salted_and_exact(spark):
+    # Vertex 0 holds most edges: it is a hub for 4 partitions, and with no
+    # broadcast allowed its frontier row is copied to every salt bucket.
+    rnd = random.Random(5)
+    rows = [(0, rnd.randint(1, 9), 1 + k) for k in range(120)]
+    rows += [(1 + rnd.randrange(120), rnd.randint(0, 4), 1 + rnd.randrange(120)) for _ in range(40)]
+    from tessera.operators.propagation import prepare_edges
+
+    edges = links(spark, rows).select("src", "dst", F.col("weight").alias("w"))
+    cached, hubs, partitions = prepare_edges(edges, "min", 4)
+    assert [r.src for r in hubs.collect()] == [0] and partitions == 4
+    assert cached.where("src = 0").select("salt").distinct().count() > 1
+    cached.unpersist()
+    assert _distances(spark, rows, broadcast_rows=0, partitions=4) == _bellman_ford(rows)
+    lines = {}
+    for s, _, d in rows:
+        lines.setdefault(s, [s]).append(d)
+    adj = adjacency(spark, list(lines.values()))
+    labels = graph.connected_components(spark, graph.adjacency_to_edges(adj), vertices=adj.select("id"),
+                                        broadcast_rows=0, partitions=4)
+    vertices = {v for s, _, d in rows for v in (s, d)}
+    assert as_dict(labels) == _union_find([(s, d) for s, _, d in rows], vertices)
