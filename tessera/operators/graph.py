@@ -309,11 +309,12 @@ def hop_distances(spark: SparkSession, links: DataFrame, source: int = 0, **opti
 def negative_cycle_check(spark: SparkSession, links: DataFrame, source: int = 0, **options) -> DataFrame:
     """``(reachable_negative_cycle, n_reached)`` for the graph's non-null-weight edges."""
     usable = links.where(F.col("weight").isNotNull())
-    n_reached = hop_distances(spark, usable, source, **options).count()
     try:
-        shortest_paths(spark, usable, source, **options).count()
+        # Without a negative cycle the distances cover exactly the reachable vertices.
+        n_reached = shortest_paths(spark, usable, source, **options).count()
         found = False
     except NegativeCycleError:
+        n_reached = hop_distances(spark, usable, source, **options).count()
         found = True
     return spark.range(1).select(
         F.lit(found).alias("reachable_negative_cycle"), F.lit(n_reached).cast("bigint").alias("n_reached")

@@ -298,6 +298,27 @@ SELECT coalesce(o.id, i.id) AS id, coalesce(out_degree, 0) AS out_degree, coales
 FROM o FULL OUTER JOIN i ON o.id = i.id
 """
 
+# Distances still improving in round R, where R counts the vertices reachable
+# from 0, prove a negative cycle; without one every change happens earlier.
+NEGATIVE_CYCLE_SQL = """
+WITH RECURSIVE reach(id) AS (
+  SELECT CAST(0 AS BIGINT)
+  UNION
+  SELECT l.dst FROM reach JOIN links AS l ON l.src = reach.id WHERE l.weight IS NOT NULL
+),
+d(id, distance, round) USING KEY (id) AS (
+  SELECT CAST(0 AS BIGINT), CAST(0 AS BIGINT), 0
+  UNION
+  SELECT e.dst, min(d.distance + e.weight), max(d.round) + 1
+  FROM d JOIN links AS e ON e.src = d.id LEFT JOIN recurring.d AS cur ON cur.id = e.dst
+  WHERE e.weight IS NOT NULL AND d.round < (SELECT count(*) FROM reach)
+  GROUP BY e.dst
+  HAVING min(d.distance + e.weight) < coalesce(min(cur.distance), 9223372036854775807)
+)
+SELECT (SELECT max(round) FROM d) >= (SELECT count(*) FROM reach) AS reachable_negative_cycle,
+       (SELECT count(*) FROM reach) AS n_reached
+"""
+
 DISTANCE_LINES_SQL = f"""
 SELECT row_number() OVER (ORDER BY id) AS line_no, CAST(id AS VARCHAR) || ' ' || CAST(distance AS VARCHAR) AS line
 FROM ({SHORTEST_PATHS_SQL})

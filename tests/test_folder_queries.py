@@ -32,6 +32,7 @@ CASES = [
     (q.hop_distances, sql.HOP_DISTANCES_SQL),
     (q.link_components, sql.LINK_COMPONENTS_SQL),
     (q.vertex_degrees, sql.VERTEX_DEGREES_SQL),
+    (q.negative_cycle_check, sql.NEGATIVE_CYCLE_SQL),
     (q.quarantine_malformed_lines, sql.MALFORMED_LINES_SQL),
     (q.parse_adjacency_lines, sql.PARSED_ADJACENCY_SQL),
     (q.read_untyped_cells, sql.UNTYPED_CELLS_SQL),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import graph
-from tessera.operators.propagation import NegativeCycleError
+from tessera.operators.propagation import NegativeCycleError, prepare_edges
 
 # The small adjacency list: each line is an id followed by the neighbours it lists.
 SMALL_ADJACENCY = [[3, 2, 1], [2, 4, 3], [1, 3, 4, 6], [5, 6], [6, 5, 7, 1], [0, 8, 9], [4, 2, 1], [8, 0], [9, 0],
@@ -215,8 +215,6 @@ def test_hub_vertex_is_salted_and_exact(spark):
     rnd = random.Random(5)
     rows = [(0, rnd.randint(1, 9), 1 + k) for k in range(120)]
     rows += [(1 + rnd.randrange(120), rnd.randint(0, 4), 1 + rnd.randrange(120)) for _ in range(40)]
-    from tessera.operators.propagation import prepare_edges
-
     edges = links(spark, rows).select("src", "dst", F.col("weight").alias("w"))
     cached, hubs, partitions = prepare_edges(edges, "min", 4)
     assert [r.src for r in hubs.collect()] == [0] and partitions == 4
