@@ -89,3 +89,45 @@ def test_typed_readers(spark, folder):
         (1, [2, 3]), (4, [])]
     assert sorted(tuple(r) for r in text_files.read_weighted_edges(spark, link_path).collect()) == [(0, 5, 1), (1, -2, 2)]
     assert [tuple(r) for r in text_files.read_untyped(spark, link_path).collect()] == [("0", "5", "1"), ("1", "-2", "2")]
+
+
+def _python_rules(dataset, line):
+    """The line rules restated in plain Python, for comparison."""
+    import math
+    import re
+
+    def integer(t):
+        return re.fullmatch(r"[+-]?[0-9]+", t) is not None and -(2**63) <= int(t) < 2**63
+
+    def decimal(t):
+        pattern = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+        return re.fullmatch(pattern, t) is not None and math.isfinite(float(t))
+
+    if line.endswith("\r"):
+        line = line[:-1]
+    parts = line.split(",")
+    if dataset in ("m", "n"):
+        return len(parts) == 3 and integer(parts[0]) and integer(parts[1]) and decimal(parts[2])
+    if dataset == "links":
+        return len(parts) == 3 and all(integer(p) for p in parts)
+    return all(integer(p) for p in parts)
+
+
+def test_random_lines_follow_the_rules(spark):
+    import random
+
+    rnd = random.Random(11)
+    # Made-up lines for the test: random mixes of digits, signs, separators and junk.
+    tokens = ["0", "7", "42", "007", "-3", "+5", "1.5", "-.5", "2.", "1e3", "4E-2", "1e400", "9223372036854775807",
+              "9223372036854775808", "-9223372036854775808", "NaN", "inf", "", " 1", "1 ", "\t", "x", "١٢", "--3", "1d"]
+    rows = []
+    for k in range(600):
+        dataset = rnd.choice(["m", "n", "links", "adjacency"])
+        line = ",".join(rnd.choice(tokens) for _ in range(rnd.randint(1, 4)))
+        if rnd.random() < 0.2:
+            line += rnd.choice(["\r", "\r\r", ",", "\t"])
+        rows.append((k, dataset, "f", line))
+    frame = spark.createDataFrame(rows, "line_id BIGINT, dataset STRING, file STRING, line STRING")
+    bad = {r.line_id for r in text_files.malformed_lines(frame).collect()}
+    expected = {k for k, dataset, _, line in rows if not _python_rules(dataset, line)}
+    assert bad == expected
