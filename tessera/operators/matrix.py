@@ -151,14 +151,22 @@ def flatten_key(grouped: DataFrame, key: str = "key") -> DataFrame:
 
 
 def matrix_multiply(m: DataFrame, n: DataFrame, broadcast_max_rows: int | None = None,
-                    **join_options) -> DataFrame:
+                    merge_repeats: bool = True, **join_options) -> DataFrame:
     """Sparse product ``C(i, j) = sum_k M(i, k) * N(k, j)``.
 
     A cell exists when some ``k`` matches; its value is the sum of the
     non-null products (NULL if there are none), zero sums kept.  With
     ``broadcast_max_rows`` set, N is broadcast when it has at most that many
     rows.
+
+    ``merge_repeats`` first adds up repeated coordinates of each operand
+    (a map-side partial sum, then one row per coordinate).  The sum of the
+    products equals the product of the sums, so the result is the same, but
+    a coordinate stored many times no longer multiplies the join's output by
+    its number of copies.
     """
+    if merge_repeats:
+        m, n = sum_cells(cells(m)), sum_cells(cells(n))
     if broadcast_max_rows is not None:
         joined = join_cells_broadcast(m, n, broadcast_max_rows)
     else:

@@ -157,3 +157,13 @@ def test_join_partitions_from_measured_fanout(spark):
     assert cells(product) == SMALL_PRODUCT
     plan = product._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RepartitionByExpression") == 2 and "], 3" in plan
+
+
+def test_repeated_copies_are_merged_before_the_join(spark):
+    # One coordinate stored 200 times in each operand: 40,000 pairs unmerged.
+    m = df(spark, [(0, 0, 1.0)] * 200 + [(1, 0, None), (1, 1, 2.0)])
+    n = df(spark, [(0, 5, 3.0)] * 200 + [(1, 5, None)])
+    merged = cells(matrix.matrix_multiply(m, n))
+    unmerged = cells(matrix.matrix_multiply(m, n, merge_repeats=False))
+    assert merged == unmerged == [(0, 5, 120000.0), (1, 5, None)]
+    assert matrix.partial_products(m, n).count() == 200 * 200 + 200 + 1
