@@ -131,3 +131,18 @@ def test_random_lines_follow_the_rules(spark):
     bad = {r.line_id for r in text_files.malformed_lines(frame).collect()}
     expected = {k for k, dataset, _, line in rows if not _python_rules(dataset, line)}
     assert bad == expected
+
+
+def test_numbered_lines_across_many_splits(spark, folder):
+    values = spark.createDataFrame([(k, 10 * k) for k in range(3000)], "id BIGINT, distance BIGINT")
+    out = os.path.join(folder, "d")
+    text_files.write_vertex_values(values, "id", "distance", out, sep=" ", single_file=True)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        numbered = text_files.read_numbered_lines(spark, out)
+        assert numbered.rdd.getNumPartitions() > 4
+        got = sorted((r.line_no, r.line) for r in numbered.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(k + 1, f"{k} {10 * k}") for k in range(3000)]
