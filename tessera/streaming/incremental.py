@@ -8,7 +8,8 @@ input, and the replay again starts from the versions before ``b``, so a stop
 at any point neither loses nor double-counts lines.  Nothing is overwritten
 or deleted.
 
-* Product: ``dC = dM x (N + dN) + M x dN``; cells only gain products.
+* Product: ``dC = dM x (N + dN) + M x dN``; only ``dC`` is stored per batch,
+  and the product (and its count and mean) is the sum of all changes.
 * Components: new edges join current labels; the small graph of labels they
   connect is solved with the batch components job, and labels are remapped.
   Components only merge.
@@ -88,15 +89,26 @@ class _Versions:
             frames.append(self.spark.read.parquet(*folders))
         return _union(*frames)
 
-    def append(self, name: str, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows; every ``compact_every`` batches also store the union so far."""
+    def append(self, name: str, batch_id: int, rows: DataFrame,
+               combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Store a batch's rows; every ``compact_every`` batches also store the union so far.
+
+        ``combine`` reduces the union when it is compacted (for example, adds up
+        the per-batch changes of a sum).
+        """
         stored = self.store(name).write(batch_id, rows)
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             everything = _union(self.union_before(name, batch_id), stored)
+            if combine is not None:
+                everything = combine(everything)
             # Stored as the state after this batch, so reads of later batches start here.
             self.store(f"{name}_compacted").write(batch_id, everything)
         return stored
 
+    def union_all(self, name: str) -> DataFrame | None:
+        """All rows appended so far."""
+        return self.union_before(name, 1 << 62)
+
     def scratch(self, name: str, batch_id: int) -> str:
         return f"{self.state_folder}/{name}/work-{batch_id:09d}-{uuid.uuid4().hex}"
 
@@ -130,15 +142,19 @@ class IncrementalProduct:
         parts = [matrix.matrix_multiply(d_m, n_all)]
         if old is not None:
             parts.append(matrix.matrix_multiply(old.where(F.col("dataset") == "m"), d_n))
-        product = _union(self.versions.before("product", batch_id), *parts)
-        product = self.versions.store("product").write(batch_id, matrix.sum_cells(product))
-        self.versions.store("stats").write(batch_id, matrix.matrix_stats(product))
+        # Only this batch's change to the product is stored: new cells and the
+        # amounts to add to existing ones.  Sums add up, so the product is the
+        # sum over all stored changes (compacted every few batches).
+        change = matrix.sum_cells(_union(*parts))
+        self.versions.append("product_change", batch_id, change, combine=matrix.sum_cells)
 
     def product(self) -> DataFrame | None:
-        return self.versions.latest("product")
+        changes = self.versions.union_all("product_change")
+        return None if changes is None else matrix.sum_cells(changes)
 
     def stats(self) -> DataFrame | None:
-        return self.versions.latest("stats")
+        product = self.product()
+        return None if product is None else matrix.matrix_stats(product)
 
 
 # ---------------------------------------------------------------- components
