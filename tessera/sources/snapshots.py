@@ -86,4 +86,5 @@ class RoundStore:
         """Store round ``round_no`` in a new attempt folder and read it back."""
         folder = f"{self.root}/{self.prefix}-{round_no:09d}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(folder)
-        return self.spark.read.parquet(folder)
+        # The schema is known, so reading back needs no look at file footers.
+        return self.spark.read.schema(df.schema).parquet(folder)
