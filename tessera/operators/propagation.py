@@ -80,16 +80,16 @@ def edge_partitions(spark: SparkSession, n_edges: int) -> int:
     return max(floor, min(ceiling, -(-n_edges // EDGES_PER_PARTITION)))
 
 
-def prepare_edges(edges: DataFrame, combine: str, partitions: int | None) -> tuple[DataFrame, DataFrame, int]:
+def prepare_edges(edges: DataFrame, combine: str, partitions: int | None) -> tuple[DataFrame, list[int], int]:
     """Reduce, salt, partition and cache the edges ``(src, dst, w)``.
 
     ``combine="any"``: repeated edges collapse and self-loops are dropped (they
     can never lower a label or a hop count).  ``combine="min"``: parallel edges
     keep their least weight, and a self-loop is kept only if it is negative.
 
-    Returns the cached edges, the broadcastable table of hub vertices (at most
-    ``partitions`` rows, since each hub holds more than ``1/partitions`` of all
-    edges) and the partition count.  ``partitions`` defaults to
+    Returns the cached edges, the ids of hub vertices (at most ``partitions``
+    of them, since each hub holds more than ``1/partitions`` of all edges) and
+    the partition count.  ``partitions`` defaults to
     ``edge_partitions`` of the measured edge count.
     """
     if combine == "any":
@@ -105,16 +105,18 @@ def prepare_edges(edges: DataFrame, combine: str, partitions: int | None) -> tup
     n_edges = reduced.count()
     partitions = partitions or edge_partitions(edges.sparkSession, n_edges)
     fair_share = max(n_edges // max(partitions, 1), 1)
-    hubs = (
-        reduced.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
-        .where(F.col("degree") > fair_share)
-        .select("src", F.lit(True).alias("hub"))
-    )
+    # At most ``partitions`` vertices can hold more than a fair share, so the
+    # hub list is small by construction and travels as a literal id list.
+    hubs = [
+        row.src
+        for row in reduced.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+        .where(F.col("degree") > fair_share).select("src").collect()
+    ]
+    is_hub = F.col("src").isin(hubs) if hubs else F.lit(False)
     salted = (
-        reduced.join(F.broadcast(hubs), "src", "left")
-        .select(
+        reduced.select(
             "src", "dst", "w",
-            F.when(F.col("hub"), F.pmod(F.xxhash64("dst"), F.lit(partitions))).otherwise(F.lit(0)).alias("salt"),
+            F.when(is_hub, F.pmod(F.xxhash64("dst"), F.lit(partitions))).otherwise(F.lit(0)).alias("salt"),
         )
         .repartition(partitions, "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -124,16 +126,15 @@ def prepare_edges(edges: DataFrame, combine: str, partitions: int | None) -> tup
     return salted, hubs, partitions
 
 
-def _frontier_offers(frontier: DataFrame, edges: DataFrame, hubs: DataFrame, n_frontier: int,
+def _frontier_offers(frontier: DataFrame, edges: DataFrame, hubs: list[int], n_frontier: int,
                      partitions: int, broadcast_rows: int) -> DataFrame:
     sending = frontier.select(F.col("id").alias("src"), "value")
     if n_frontier <= broadcast_rows:
         joined = edges.join(F.broadcast(sending), "src")
     else:
-        copies = F.when(F.col("hub"), F.sequence(F.lit(0), F.lit(partitions - 1))).otherwise(F.array(F.lit(0)))
-        salted = sending.join(F.broadcast(hubs), "src", "left").select(
-            "src", "value", F.explode(copies).alias("salt")
-        )
+        is_hub = F.col("src").isin(hubs) if hubs else F.lit(False)
+        copies = F.when(is_hub, F.sequence(F.lit(0), F.lit(partitions - 1))).otherwise(F.array(F.lit(0)))
+        salted = sending.select("src", "value", F.explode(copies).alias("salt"))
         joined = salted.hint("shuffle_hash").join(edges, ["src", "salt"])
     return joined.select(F.col("dst").alias("id"), (F.col("value") + F.col("w")).alias("offer"), "src")
 

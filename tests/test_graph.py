@@ -217,7 +217,7 @@ def test_hub_vertex_is_salted_and_exact(spark):
     rows += [(1 + rnd.randrange(120), rnd.randint(0, 4), 1 + rnd.randrange(120)) for _ in range(40)]
     edges = links(spark, rows).select("src", "dst", F.col("weight").alias("w"))
     cached, hubs, partitions = prepare_edges(edges, "min", 4)
-    assert [r.src for r in hubs.collect()] == [0] and partitions == 4
+    assert hubs == [0] and partitions == 4
     assert cached.where("src = 0").select("salt").distinct().count() > 1
     cached.unpersist()
     assert _distances(spark, rows, broadcast_rows=0, partitions=4) == _bellman_ford(rows)
@@ -229,3 +229,30 @@ def test_hub_vertex_is_salted_and_exact(spark):
                                         broadcast_rows=0, partitions=4)
     vertices = {v for s, _, d in rows for v in (s, d)}
     assert as_dict(labels) == _union_find([(s, d) for s, _, d in rows], vertices)
+
+
+def test_round_plan_never_reshuffles_the_cached_edges(spark):
+    from tessera.operators import propagation
+
+    edges = links(spark, SMALL_LINKS).select("src", "dst", F.col("weight").alias("w"))
+    cached, hubs, partitions = prepare_edges(edges, "min", 4)
+    frontier = spark.createDataFrame([(0, 0)], "id BIGINT, value BIGINT")
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        shuffled = propagation._frontier_offers(frontier, cached, hubs, 10, partitions, broadcast_rows=1)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "InMemoryTableScan" in plan
+        # Above the cache scan (below it is how the cache was built) there is
+        # one exchange: the frontier's, into the cached edges' partitioning.
+        above_cache = plan[: plan.index("InMemoryTableScan")]
+        assert above_cache.count("Exchange hashpartitioning") == 1
+        broadcast = propagation._frontier_offers(frontier, cached, hubs, 1, partitions, broadcast_rows=1)
+        plan = broadcast._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan
+        assert "Exchange hashpartitioning" not in plan[: plan.index("InMemoryTableScan")]
+        assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, broadcast.collect())) == [
+            (1, 2, 0), (2, 5, 0), (3, 6, 0)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+        cached.unpersist()
