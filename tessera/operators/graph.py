@@ -230,7 +230,11 @@ def connected_components(spark: SparkSession, edges: DataFrame, vertices: DataFr
     """
     if symmetrize_edges:
         used = symmetrize(edges)
-        seeds = seed_labels(all_vertices(edges, vertices))
+        # Both directions are present, so every endpoint appears as a source.
+        ids = used.select(F.col("src").alias("id"))
+        if vertices is not None:
+            ids = ids.unionByName(vertices.select("id"))
+        seeds = seed_labels(ids.distinct())
         # With every vertex its own seed and edges both ways, labels always
         # name a vertex of the same component, so pointer jumping is exact
         # for a converged run.
