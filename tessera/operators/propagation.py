@@ -24,7 +24,14 @@ Plan per round:
 * offers and the current state are reduced together by one partial-then-final
   minimum per vertex (a hash aggregation, no sort);
 * the new state is written as one stored round and read back, which cuts the
-  lineage and lets a stopped run resume (see ``tessera.sources.snapshots``).
+  lineage and lets a stopped run resume (see ``tessera.sources.snapshots``);
+  the round's statistics are observed by the same write.
+
+Converged undirected components also hook (an improving offer goes to the
+vertex the old label names as well) and jump (a vertex takes its label's
+label), which shortens long chains to about logarithmic rounds.  Distance
+runs keep each vertex's predecessor so that negative cycles can be found
+without waiting for the round bound.
 """
 
 from __future__ import annotations
