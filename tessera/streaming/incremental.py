@@ -12,7 +12,8 @@ or deleted.
   and the product (and its count and mean) is the sum of all changes.
 * Components: new edges join current labels; the small graph of labels they
   connect is solved with the batch components job, and labels are remapped.
-  Components only merge.
+  Components only merge, so labels only fall: a batch stores just the labels
+  it changes or adds, and a vertex's label is the least one stored for it.
 * Distances: previous distances restart Bellman-Ford with only the sources
   of new edges (and the source vertex) sending.  Distances only fall.
 * Landing counts: per (dataset, day, file) partial counts are merged, so
@@ -160,20 +161,22 @@ class IncrementalProduct:
 # ---------------------------------------------------------------- components
 
 
+def _least_label(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("id").agg(F.min("component").alias("component"))
+
+
 class IncrementalComponents:
     """Undirected component labels of all valid adjacency lines seen so far."""
 
-    def __init__(self, spark: SparkSession, state_folder: str):
+    def __init__(self, spark: SparkSession, state_folder: str, compact_every: int = 16):
         self.spark = spark
-        self.versions = _Versions(spark, state_folder)
+        self.versions = _Versions(spark, state_folder, compact_every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         adjacency = parse_adjacency_lines(batch.where(F.col("dataset") == "adjacency"))
         edges = graph.adjacency_to_edges(adjacency)
         vertices = graph.all_vertices(edges, adjacency.select("id"))
-        labels = self.versions.before("labels", batch_id)
-        if labels is None:
-            labels = self.spark.createDataFrame([], "id BIGINT, component BIGINT")
+        labels = self._labels_before(batch_id)
         by_src = labels.select(F.col("id").alias("src"), F.col("component").alias("src_label"))
         by_dst = labels.select(F.col("id").alias("dst"), F.col("component").alias("dst_label"))
         # Edges between the components they touch; an unseen vertex stands for itself.
@@ -184,16 +187,25 @@ class IncrementalComponents:
         merged = graph.connected_components(
             self.spark, linked, vertices=fresh, state_folder=self.versions.scratch("rounds", batch_id)
         ).select(F.col("id").alias("component"), F.col("component").alias("merged"))
-        relabelled = labels.join(merged, "component", "left").select(
-            "id", F.coalesce("merged", "component").alias("component")
+        # Only labels that change (merged components) or appear (new vertices)
+        # are stored; a vertex's label is the least one stored for it.
+        relabelled = labels.join(merged, "component").where(F.col("merged") < F.col("component")).select(
+            "id", F.col("merged").alias("component")
         )
         added = fresh.join(merged.withColumnRenamed("component", "id"), "id", "left").select(
             "id", F.coalesce("merged", "id").alias("component")
         )
-        self.versions.store("labels").write(batch_id, relabelled.unionByName(added))
+        self.versions.append("label_changes", batch_id, relabelled.unionByName(added), combine=_least_label)
+
+    def _labels_before(self, batch_id: int) -> DataFrame:
+        changes = self.versions.union_before("label_changes", batch_id)
+        if changes is None:
+            return self.spark.createDataFrame([], "id BIGINT, component BIGINT")
+        return _least_label(changes)
 
     def labels(self) -> DataFrame | None:
-        return self.versions.latest("labels")
+        changes = self.versions.union_all("label_changes")
+        return None if changes is None else _least_label(changes)
 
     def sizes(self) -> DataFrame | None:
         labels = self.labels()

@@ -54,7 +54,7 @@ def test_incremental_jobs_equal_batch_results(spark, data_root, folder):
     raw, write = land(spark, data_root, folder, 4)
     jobs = {
         "product": IncrementalProduct(spark, os.path.join(folder, "product"), compact_every=1),
-        "components": IncrementalComponents(spark, os.path.join(folder, "components")),
+        "components": IncrementalComponents(spark, os.path.join(folder, "components"), compact_every=1),
         "distances": IncrementalDistances(spark, os.path.join(folder, "distances"), compact_every=1),
         "counts": LandingCounts(spark, os.path.join(folder, "counts")),
     }
