@@ -11,7 +11,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import bpe_text, decontamination, language, line_dedup, simhash, token_codes
+from tessera.llm import (
+    bpe_text,
+    decontamination,
+    importance,
+    language,
+    language_model,
+    line_dedup,
+    nearest,
+    simhash,
+    token_codes,
+    token_totals,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +34,19 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def token_totals_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens by source, language and tokenizer, without the documents that reviewers called toxic."""
+    toxic = _table(spark, folder, "labels").where("toxic = 1")
+    path = word_tokenizer()
+    name = os.path.basename(path).removesuffix(".json")
+    return token_totals.corpus_token_totals(spark, _table(spark, folder, "documents"), toxic, path, name)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to those judged good, and whether it is drawn for training."""
+    return importance.resample(spark, _table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
 def token_file(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document lies in the corpus's token file, with a checksum of its ids."""
     return token_codes.token_file_digests(spark, _table(spark, folder, "documents"), word_tokenizer())
@@ -51,3 +75,16 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without passages of lines that occurred before."""
     return line_dedup.remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a language model learned from four fifths of the documents."""
+    docs = _table(spark, folder, "documents")
+    held_out = language.held_out(folds=5)
+    return language_model.score_texts(spark, docs.select("doc_id", "text", held_out.alias("held_out")))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, among all embeddings."""
+    vectors = nearest.usable_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    return nearest.nearest(vectors.where("vec_id % 20 = 0"), vectors)

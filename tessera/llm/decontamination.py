@@ -29,6 +29,8 @@ WINDOWS_PER_PASS = 200_000
 
 # Placeholders: characters for private use, which plain text does not have.
 NUMBER, NAME, UNIT = "\ue000", "\ue001", "\ue002"
+# Punctuation and signs of ASCII and Latin-1.
+PUNCTUATION = r"[!-/:-@\[-`{-~\u00a1-\u00a9\u00ab-\u00b1\u00b4\u00b6-\u00b8\u00bb\u00bf\u00d7\u00f7]+"
 # Units of measure that may follow a number.
 UNITS = ("mm|cm|m|km|in|inch|inches|ft|feet|foot|yd|yards?|miles?|mg|g|kg|lbs?|oz|pounds?|ounces?|tons?|tonnes?|ml|l|"
          "litres?|liters?|gallons?|ms|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|months?|years?|mph|kmh|"
@@ -42,22 +44,22 @@ def spaced(text: Column) -> Column:
 
 def template(text: Column) -> Column:
     """The template of a spaced text; it has as many words as the text."""
-    # A name is capitalised within a sentence.
-    named = F.regexp_replace(text, r"(?<=[^.!?:;] )\p{Lu}\p{Ll}+", NAME)
-    plain = F.regexp_replace(F.lower(named), rf"[^\p{{L}}\p{{N}}{NAME} ]+", "")
+    # A name is capitalised within a sentence.  Each pattern starts with a character that is quick to rule out.
+    named = F.regexp_replace(text, r"\p{Lu}(?<=[^.!?:;] .)\p{Ll}+", NAME)
+    plain = F.regexp_replace(F.lower(named), PUNCTUATION, "")
     numbered = F.regexp_replace(plain, r"\d[^ ]*", NUMBER)
-    return F.regexp_replace(numbered, rf"(?<={NUMBER} )(?:{UNITS})(?= |$)", UNIT)
+    return F.regexp_replace(numbered, rf"{NUMBER} (?:{UNITS})(?= |$)", f"{NUMBER} {UNIT}")
 
 
 def template_windows(texts: DataFrame, key: str, window_words: int) -> DataFrame:
     """``(key, words, at, window)``: all words of the text, and each window's place and hash."""
-    hashes = F.transform(
-        F.sequence(F.lit(0), F.size("template") - window_words),
-        lambda k: F.xxhash64(*[F.get("template", k + j) for j in range(window_words)]))
+    starts = F.sequence(F.lit(0), F.size("template") - window_words)
+    hashes = F.transform(starts, lambda k: F.xxhash64(*[F.get("template", k + j) for j in range(window_words)]))
+    # Not a filter: Spark would move it below the template and work that out twice.
+    hashes = F.when(F.size("template") >= window_words, hashes)
     return (
         texts.select(key, spaced(F.col("text")).alias("spaced"))
         .select(key, "spaced", F.split(template(F.col("spaced")), " ").alias("template"))
-        .where(F.size("template") >= window_words)
         .select(key, "spaced", "template", F.posexplode(hashes).alias("at", "window"))
     )
 
