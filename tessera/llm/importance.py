@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.text_batches import text_slices
+from tessera.llm.text_batches import python_values, text_slices
 from tessera.session import scratch_folder
 from tessera.sources.snapshots import snapshot
 
@@ -36,7 +36,7 @@ def ngram_buckets(texts: pa.Array, buckets: int = BUCKETS) -> tuple[np.ndarray,
     """The bucket of every word and every pair of words, and the text each belongs to."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
     words = split.flatten().dictionary_encode()
-    distinct = words.dictionary.cast(pa.binary()).to_pylist()
+    distinct = python_values(words.dictionary.cast(pa.binary()))
     hashes = np.fromiter(map(zlib.crc32, distinct), np.uint64, len(distinct))[words.indices.to_numpy(zero_copy_only=False)]
     text_of = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy(zero_copy_only=False))
     real = hashes != 0  # white space at a text's ends leaves empty words

@@ -36,7 +36,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text_batches import text_slices
+from tessera.llm.text_batches import python_values, text_slices
 from tessera.session import scratch_folder
 from tessera.sources.snapshots import snapshot
 
@@ -65,11 +65,20 @@ class Totals:
     words: float  # different words in training
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit integers byte by byte: all first bytes, then all second ones.  Small numbers compress well so."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of all texts in a row: each token's word, each text's number of tokens, and each word's hash and class."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
     found = split.flatten().dictionary_encode()
-    distinct = [b"", *found.dictionary.cast(pa.binary()).to_pylist()]  # the empty word is the end token
+    distinct = [b"", *python_values(found.dictionary.cast(pa.binary()))]  # the empty word is the end token
     hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in distinct), np.uint64, len(distinct))
     classes = np.fromiter((zlib.crc32(w[-3:]) % CONTEXTS for w in distinct), np.int64, len(distinct))
     codes = found.indices.to_numpy(zero_copy_only=False).astype(np.int64) + 1
@@ -99,7 +108,7 @@ def slice_rows(part: pa.RecordBatch, number: int, parts: int) -> list[dict]:
              "contexts": contexts[order[a:b]].tobytes(), "counts": counts[order[a:b]].tobytes()}
             for p, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
     return [*rows, {"slice": number, "doc_ids": part["doc_id"].to_pylist(), "held_out": held_out.tolist(),
-                    "lengths": lengths.astype(np.uint32).tobytes(), "cells": place[of_token].tobytes()}]
+                    "lengths": lengths.astype(np.uint32).tobytes(), "cells": packed(place[of_token])}]
 
 
 def merge_part(rows: pa.Table) -> dict:
@@ -120,7 +129,7 @@ def merge_part(rows: pa.Table) -> dict:
         "counts": np.bincount(cell, weights=counts).astype(np.uint64).tobytes(),
         "slices": rows["slice"].to_pylist(),
         "sizes": [len(x) // 2 for x in rows["contexts"].to_pylist()],
-        "asked": cell.tobytes(),
+        "asked": packed(np.diff(cell, prepend=np.uint32(0))),
     }
 
 
@@ -178,11 +187,10 @@ class Part:
 
 
 def _summed(parts: DataFrame, vector) -> np.ndarray:
-    """The sum over all parts of a vector of fixed length."""
+    """The sum over all parts of a vector of fixed length.  Each task adds up its own parts."""
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield pa.record_batch([pa.array([vector(Part(row)).tolist()], pa.list_(pa.float64()))], ["v"])
+        total = sum((vector(Part(row)) for batch in batches for row in batch.to_pylist()), np.zeros(2 * CONTEXTS + 5))
+        yield pa.record_batch([pa.array([total.tolist()], pa.list_(pa.float64()))], ["v"])
 
     columns = parts.select("part", "words", "word_of", "contexts", "counts")
     rows = columns.mapInArrow(vectors, "v array<double>").select(F.posexplode("v").alias("k", "x")).groupBy("k").agg(
@@ -261,21 +269,21 @@ def score_texts(spark: SparkSession, docs: DataFrame, sweeps: int = SWEEPS, burn
                             CONCENTRATION + at.customers[part.contexts])
                 logs = np.log10(mean / (sweeps - burn_in)).astype(np.float32)
                 known = part.word_counts[part.word_of].astype(np.uint32)
-                asked, at = np.frombuffer(row["asked"], np.uint32), 0
+                asked, at = np.cumsum(unpacked(row["asked"]), dtype=np.uint32), 0
                 for number, size in zip(row["slices"], row["sizes"]):
                     cells = asked[at : at + size]
                     at += size
                     yield pa.record_batch(
                         [pa.array([number]), pa.array([part.number], pa.int32()),
-                         pa.array([logs[cells].tobytes()], binary), pa.array([known[cells].tobytes()], binary)],
+                         pa.array([logs[cells].tobytes()], binary), pa.array([packed(known[cells])], binary)],
                         ["slice", "part", "logs", "known"])
 
     def finish(texts: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("part")
         row = texts.to_pylist()[0]
-        cells, lengths = np.frombuffer(row["cells"], np.uint32), np.frombuffer(row["lengths"], np.uint32).astype(np.int64)
+        cells, lengths = unpacked(row["cells"]), np.frombuffer(row["lengths"], np.uint32).astype(np.int64)
         logs = np.frombuffer(b"".join(answers["logs"].to_pylist()), np.float32).astype(float)[cells]
-        known = np.frombuffer(b"".join(answers["known"].to_pylist()), np.uint32)[cells].astype(float)
+        known = np.concatenate([unpacked(x) for x in answers["known"].to_pylist()])[cells].astype(float)
         starts = np.cumsum(lengths) - lengths
         base = np.log10((known + 0.5) / (train_tokens + 0.5 * (n_words + 1)))
         return pa.table({

@@ -30,6 +30,11 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_
         start = stop
 
 
+def python_values(array: pa.Array) -> list:
+    """The strings or bytes of an array as Python objects, much faster than one by one."""
+    return array.to_numpy(zero_copy_only=False).tolist()
+
+
 def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenated runs ``values[starts[i] : starts[i] + lengths[i]]``."""
     ends = np.cumsum(lengths)

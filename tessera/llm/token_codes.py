@@ -38,6 +38,7 @@ from tessera.session import scratch_folder
 BLOCK_SCHEMA = """shard int, block int, first_token long, doc_ids array<long>, lengths array<long>,
     levels array<struct<chunks: binary, more: binary, ranks: binary>>"""
 RANK_BYTES = 64
+BLOCK_BYTES = 12 << 20
 
 
 def to_levels(ids: np.ndarray) -> list[dict[str, bytes]]:
@@ -94,7 +95,7 @@ def write_token_codes(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         encoder, shard = word_encoder(tokenizer_path), TaskContext.get().partitionId()
         block, written = 0, 0
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=BLOCK_BYTES):
                 ids, offsets = encoder.encode(part["text"])
                 lengths = np.diff(offsets) + 1
                 row = {"shard": shard, "block": block, "first_token": written,

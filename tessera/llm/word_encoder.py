@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tessera.llm.text_batches import ragged_take
+from tessera.llm.text_batches import python_values, ragged_take
 
 #: Words kept at once; the less used half goes when the store is full.
 KEPT_WORDS = 600_000
@@ -112,7 +112,7 @@ class WordEncoder:
             texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])", r"\1 \2")
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = python_values(words.dictionary)
         if len(self._slots) + len(distinct) > self.kept_words:
             self._shrink()
         new = [w for w in distinct if w not in self._slots]
