@@ -23,6 +23,12 @@ CELL_COLUMNS = ("i", "j", "v")
 # measured before the broadcast is planned, so the bound is proven, not estimated.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Products that one join task makes at most on average, pieces its share is cut into, and the
+# fewest products worth a piece of their own.
+PRODUCTS_PER_TASK = 20_000_000
+PIECES_PER_TASK = 16
+MIN_PIECE = 1_000
+
 
 def cells(df: DataFrame) -> DataFrame:
     """Cells with the canonical types ``i BIGINT, j BIGINT, v DOUBLE``."""
@@ -97,14 +103,52 @@ def suggest_join_partitions(m: DataFrame, n: DataFrame, products_per_partition:
     return max(1, -(-total // products_per_partition))
 
 
+def _balanced_join(m: DataFrame, n: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """The join with about as many products in each task.
+
+    An index that makes more than a task's share is cut into a grid: its M rows
+    into ``rows`` groups by row index and its N rows into ``columns`` groups, so
+    that each pair of groups makes a fraction of a share.  Each M row is copied
+    to all column groups and each N row to all row groups, and every pair of
+    rows still meets once.  There are fewer indices with more than a piece than
+    there are pieces, so their table is small enough to broadcast.
+    """
+    fanout = product_join_fanout(m, n)
+    total, most = fanout.agg(F.sum(F.col("products").cast("decimal(38,0)")), F.max("products")).first()
+    total = int(total or 0)
+    tasks = max(int(m.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // PRODUCTS_PER_TASK))
+    piece = max(total // (tasks * PIECES_PER_TASK), MIN_PIECE)
+    if (most or 0) <= piece:
+        return left.repartition(tasks, "k").join(right.repartition(tasks, "k"), "k").select("i", "k", "j", "mv", "nv")
+    pieces = F.col("products") / piece
+    rows = F.least(F.greatest(F.round(F.sqrt(pieces * F.col("m_rows") / F.col("n_rows"))), F.lit(1)), pieces)
+    grid = fanout.where(F.col("products") > piece).select(
+        "k", F.ceil(rows).cast("int").alias("rows"), F.ceil(pieces / rows).cast("int").alias("columns"))
+    grid = F.broadcast(grid)
+
+    def groups(n_groups: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.coalesce(n_groups, F.lit(1)) - 1))
+
+    def group_of(columns: list[str], n_groups: str) -> F.Column:
+        return F.pmod(F.xxhash64(*columns), F.coalesce(n_groups, F.lit(1))).cast("int")
+
+    left = left.join(grid, "k", "left").select(
+        "i", "k", "mv", group_of(["i", "mv"], "rows").alias("row_group"), groups("columns").alias("column_group"))
+    right = right.join(grid, "k", "left").select(
+        "k", "j", "nv", group_of(["j", "nv"], "columns").alias("column_group"), groups("rows").alias("row_group"))
+    keys = ["k", "row_group", "column_group"]
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys).select("i", "k", "j", "mv", "nv")
+
+
 def join_cells(m: DataFrame, n: DataFrame, strategy: str | None = None,
                salted_buckets: int = 0, hot_min_products: int = 1 << 24,
                join_partitions: int | None = None) -> DataFrame:
     """Many-to-many inner join of M's columns to N's rows: ``(i, k, j, mv, nv)``.
 
-    ``strategy`` is an optional join hint (``"merge"``, ``"shuffle_hash"``).
-    Without salting, adaptive execution splits join partitions that a hot
-    index makes too large.  ``salted_buckets`` > 1 splits every index with at
+    By default the join is balanced by the products it makes: they are counted
+    first, and indices that make many are split over several tasks.  Any of the
+    options replaces that.  ``strategy`` is a join hint (``"merge"``,
+    ``"shuffle_hash"``).  ``salted_buckets`` > 1 splits every index with at
     least ``hot_min_products`` pairs (see ``hot_indices``) over that many
     join keys, whatever the partition sizes.  ``join_partitions`` fixes the
     number of join tasks (see ``suggest_join_partitions``); both operands are
@@ -112,6 +156,8 @@ def join_cells(m: DataFrame, n: DataFrame, strategy: str | None = None,
     """
     left, right = _operands(m, n)
     keys = ["k"]
+    if not (salted_buckets or join_partitions or strategy):
+        return _balanced_join(m, n, left, right)
     if salted_buckets > 1:
         left, right = _salt_hot_indices(left, right, hot_indices(m, n, hot_min_products), salted_buckets)
         keys = ["k", "salt"]

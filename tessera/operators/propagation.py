@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tessera.session import scratch_folder
-from tessera.sources.snapshots import RoundStore
+from tessera.sources.snapshots import RoundStore, path_exists
 
 # Frontier rows that may be broadcast; the frontier is counted before it is used.
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -80,11 +80,10 @@ EDGES_PER_PARTITION = 1_000_000
 
 
 def edge_partitions(spark: SparkSession, n_edges: int) -> int:
-    """Partitions for the edge cache: about ``EDGES_PER_PARTITION`` edges each, at
-    least the cluster's parallelism and at most ``spark.sql.shuffle.partitions``."""
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    floor = min(spark.sparkContext.defaultParallelism, ceiling)
-    return max(floor, min(ceiling, -(-n_edges // EDGES_PER_PARTITION)))
+    """Partitions for the edge cache: at most ``EDGES_PER_PARTITION`` edges each on average, and
+    at least as many as the cluster runs at once or the session shuffles into, whichever is less."""
+    floor = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(floor, -(-n_edges // EDGES_PER_PARTITION))
 
 
 def prepare_edges(edges: DataFrame, combine: str, partitions: int | None) -> tuple[DataFrame, list[int], int]:
@@ -147,10 +146,16 @@ def _frontier_offers(frontier: DataFrame, edges: DataFrame, hubs: list[int], n_f
 
 
 def _merge(state: DataFrame, offers: DataFrame, shortcut: bool, track_parents: bool) -> DataFrame:
-    # One hash aggregation per vertex over the state and the offers together:
-    # both sides are reduced map-side before a single shuffle, and no sort is
-    # needed (an outer join would shuffle and sort both sides).
+    # One aggregation per vertex over the state and the offers together: both
+    # sides are reduced map-side before a single shuffle.
     none = F.lit(None).cast("bigint")
+    if not track_parents:
+        # Plain numbers, so that Spark keeps the minimum in a hash table; for a struct it would sort.
+        both = state.select("id", F.col("value").alias("old"), none.alias("offer")).unionByName(
+            offers.select("id", none.alias("old"), "offer"))
+        merged = both.groupBy("id").agg(F.min("old").alias("old"), F.min("offer").alias("offer")).select(
+            "id", "old", none.alias("parent"), F.least("old", "offer").alias("value"), none.alias("sender"))
+        return _settled(state, merged, shortcut, track_parents)
     parent = F.col("parent") if track_parents else none
     no_offer = F.lit(None).cast("struct<offer:bigint,src:bigint>")
     both = state.select(
@@ -160,6 +165,11 @@ def _merge(state: DataFrame, offers: DataFrame, shortcut: bool, track_parents: b
     merged = both.groupBy("id").agg(
         F.min("old").alias("old"), F.max("parent").alias("parent"), F.min("best").alias("best"),
     ).select("id", "old", "parent", F.least("old", "best.offer").alias("value"), F.col("best.src").alias("sender"))
+    return _settled(state, merged, shortcut, track_parents)
+
+
+def _settled(state: DataFrame, merged: DataFrame, shortcut: bool, track_parents: bool) -> DataFrame:
+    """The next state from each vertex's old value and best offer, with the shortcuts for components."""
     if shortcut:
         # Hooking: an offer that improves a vertex is also offered to the
         # vertex its old label names (the root of its label tree), so whole
@@ -213,6 +223,27 @@ def _parents_form_a_cycle(spark: SparkSession, state: DataFrame, reached: int, f
     return stuck.limit(1).count() > 0
 
 
+def _same_run(spark: SparkSession, edges: DataFrame, start: DataFrame, root: str, **options) -> None:
+    """Note what a folder's rounds were computed from, or refuse to go on from rounds of another run.
+
+    Inputs are told apart by their row count and the sum of their rows' hashes, whatever the rows' order.
+    """
+    def print_of(df: DataFrame) -> str:
+        rows = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+        return f"{rows[0]} rows, {rows[1] or 0}"
+
+    own = [(name, str(value)) for name, value in
+           {"edges": print_of(edges), "start": print_of(start), **options}.items()]
+    folder = f"{root}/run"
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        spark.createDataFrame(own, "name string, value string").coalesce(1).write.mode("append").parquet(folder)
+        return
+    before = {(row.name, row.value) for row in spark.read.parquet(folder).collect()}
+    other = sorted(name for name, value in own if (name, value) not in before)
+    if other:
+        raise ValueError(f"{root} holds rounds of another run: {', '.join(other)} differ; choose a new folder")
+
+
 def _write_round(store: RoundStore, round_no: int, state: DataFrame) -> tuple[DataFrame, RoundInfo]:
     """Store a round and collect its statistics in the same job."""
     observation = Observation(f"round-{round_no}")
@@ -251,7 +282,8 @@ def propagate_minimum(
     only the touched vertices marked.
     ``max_rounds``: stop after that many rounds (None: until nothing changes).
     ``state_folder``: where rounds are stored; a run with the same folder
-    resumes after the last finished round.  Defaults to a new folder under the
+    resumes after the last finished round within ``max_rounds``.  It must have the
+    same input and options, but for the limits.  Defaults to a new folder under the
     session's checkpoint folder.
     ``detect_negative_cycles``: raise ``NegativeCycleError`` when values are
     still falling after more rounds than there are reached vertices, fall
@@ -265,7 +297,9 @@ def propagate_minimum(
     return None, as a stopped job would; a later call resumes.
     """
     store = RoundStore(spark, state_folder or scratch_folder(spark, "rounds"))
-    resumed = store.latest()
+    if state_folder is not None:
+        _same_run(spark, edges, start, store.root, combine=combine, cycles=detect_negative_cycles, shortcut=shortcut)
+    resumed = store.latest() if max_rounds is None else store.latest_before(max_rounds + 1)
     if resumed is None:
         sends = F.max("changed") if "changed" in start.columns else F.lit(True)
         seed = start.groupBy("id").agg(F.min("value").alias("value"), sends.alias("changed"))
@@ -282,7 +316,7 @@ def propagate_minimum(
     cached, hubs, partitions = prepare_edges(edges, combine, partitions)
     floor = None
     if detect_negative_cycles:
-        floor = cached.agg(F.sum(F.least(F.col("w"), F.lit(0)))).first()[0] or 0
+        floor = cached.agg(F.sum(F.least(F.col("w"), F.lit(0)).cast("decimal(38,0)"))).first()[0] or 0
     rounds_this_call = 0
     try:
         while info.changed > 0 and (max_rounds is None or round_no < max_rounds):

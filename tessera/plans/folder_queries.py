@@ -110,11 +110,7 @@ def create_product_table(spark: SparkSession, data_dir: str, name: str = "matrix
     """M x N stored as a catalog table from the operands registered as views, read back by name."""
     _m(spark, data_dir).createOrReplaceTempView("m_cells")
     _n(spark, data_dir).createOrReplaceTempView("n_cells")
-    folder = scratch_folder(spark, "tables")
-    catalog.create_product_table(spark, name, "m_cells", "n_cells", f"{folder}/first")
-    # Creating it again replaces the table.
-    catalog.create_product_table(spark, name, "m_cells", "n_cells", f"{folder}/second")
-    return spark.table(name)
+    return catalog.create_product_table(spark, name, "m_cells", "n_cells", scratch_folder(spark, "tables"))
 
 
 def export_product_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,11 +122,9 @@ def export_product_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_matrix_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """M written as ``i,j,v`` text (twice, the second write replacing the first), read back."""
+    """M written as ``i,j,v`` text, read back."""
     folder = scratch_folder(spark, "matrix-text")
-    m = _m(spark, data_dir)
-    text_files.write_matrix(m, folder)
-    text_files.write_matrix(m, folder, mode="overwrite")
+    text_files.write_matrix(_m(spark, data_dir), folder)
     return text_files.read_matrix_text(spark, folder)
 
 
@@ -290,9 +284,11 @@ def approx_distinct_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     links = _links(spark, data_dir)
     # One pass: each row contributes its src and its dst to the vertex sketch.
     ends = links.select("src", F.explode(F.array("src", "dst")).alias("vertex"))
+    # An estimate may exceed the number of values it was made from; the count of those bounds it.
+    n_ends = F.count(F.lit(1))
     return ends.agg(
-        F.approx_count_distinct("vertex", 0.01).cast("bigint").alias("n_vertices"),
-        F.approx_count_distinct("src", 0.01).cast("bigint").alias("n_sources"),
+        F.least(F.approx_count_distinct("vertex", 0.01), n_ends).cast("bigint").alias("n_vertices"),
+        F.least(F.approx_count_distinct("src", 0.01), n_ends / 2).cast("bigint").alias("n_sources"),
     )
 
 
@@ -375,18 +371,15 @@ def landing_line_counts_batch(raw: DataFrame) -> DataFrame:
 
 
 def load_matrix_tables(spark: SparkSession, data_dir: str, m_table: str = "m", n_table: str = "n") -> DataFrame:
-    """Valid M and N lines loaded (twice, replacing) into typed text tables, read back."""
+    """Valid M and N lines loaded into typed text tables, read back; bad lines quarantined."""
     lines = _raw(spark, data_dir, "m", "n")
-    quarantine = scratch_folder(spark, "quarantine")
     folder = scratch_folder(spark, "tables")
-    for attempt in range(2):
-        m, n = jobs.matrix_operands(lines.where(F.col("dataset") == "m").drop("dataset"),
-                                    lines.where(F.col("dataset") == "n").drop("dataset"),
-                                    strict=False, quarantine_path=None)
-        for name, cells in ((m_table, m), (n_table, n)):
-            catalog.create_matrix_table(spark, name, f"{folder}/{name}-{attempt}")
-            catalog.load_matrix_table(spark, name, cells)
-    text_files.malformed_lines(lines).write.parquet(quarantine)
+    m, n = jobs.matrix_operands(lines.where(F.col("dataset") == "m").drop("dataset"),
+                                lines.where(F.col("dataset") == "n").drop("dataset"),
+                                strict=False, quarantine_path=scratch_folder(spark, "quarantine"))
+    for name, cells in ((m_table, m), (n_table, n)):
+        catalog.create_matrix_table(spark, name, f"{folder}/{name}")
+        catalog.load_matrix_table(spark, name, cells)
     return spark.table(m_table).select(F.lit("m").alias("matrix"), "*").unionByName(
         spark.table(n_table).select(F.lit("n").alias("matrix"), "*")
     )
@@ -415,14 +408,14 @@ def multiply_matrix_files_strict(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def product_table_and_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table flow on the landed M and N lines, run twice; the product's count and mean."""
+    """The table flow on the landed M and N lines; the product's count and mean."""
     raw = _raw(spark, data_dir, "m", "n")
     m_lines = raw.where(F.col("dataset") == "m").drop("dataset")
     n_lines = raw.where(F.col("dataset") == "n").drop("dataset")
     folder = scratch_folder(spark, "tables")
-    jobs.product_table_from_lines(spark, m_lines, n_lines, "landed_m", "landed_n", "landed_mn", table_folder=folder)
-    return jobs.product_table_from_lines(spark, m_lines, n_lines, "landed_m", "landed_n", "landed_mn",
-                                         table_folder=folder)
+    return jobs.product_table_from_lines(
+        spark, m_lines, n_lines, "landed_m", "landed_n", "landed_mn", strict=False,
+        quarantine_path=scratch_folder(spark, "quarantine"), table_folder=folder)
 
 
 def component_sizes_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,10 +423,10 @@ def component_sizes_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _raw(spark, data_dir, "adjacency").drop("dataset")
     state, output = scratch_folder(spark, "component-rounds"), scratch_folder(spark, "component-sizes")
     quarantine = scratch_folder(spark, "quarantine")
-    stopped = jobs.component_sizes_lines(spark, lines, output, state, rounds=5, quarantine_path=quarantine,
+    stopped = jobs.component_sizes_lines(spark, lines, output, state, rounds=5, strict=False, quarantine_path=quarantine,
                                          stop_after_rounds=2) is None
     if stopped:
-        jobs.component_sizes_lines(spark, lines, output, state, rounds=5)
+        jobs.component_sizes_lines(spark, lines, output, state, rounds=5, strict=False)
     return text_files.read_vertex_values(spark, output, "\t", "component", "size")
 
 
@@ -442,8 +435,8 @@ def shortest_paths_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _raw(spark, data_dir, "links").drop("dataset")
     state, output = scratch_folder(spark, "distance-rounds"), scratch_folder(spark, "distances")
     quarantine = scratch_folder(spark, "quarantine")
-    stopped = jobs.shortest_paths_lines(spark, lines, output, state, max_hops=4, quarantine_path=quarantine,
+    stopped = jobs.shortest_paths_lines(spark, lines, output, state, max_hops=4, strict=False, quarantine_path=quarantine,
                                         stop_after_rounds=2) is None
     if stopped:
-        jobs.shortest_paths_lines(spark, lines, output, state, max_hops=4)
+        jobs.shortest_paths_lines(spark, lines, output, state, max_hops=4, strict=False)
     return text_files.read_vertex_values(spark, output, " ", "id", "distance")

@@ -68,20 +68,20 @@ def multiply_lines(m_lines: DataFrame, n_lines: DataFrame, output_path: str, str
     """Multiply M and N given as lines tables and write the product file."""
     m, n = matrix_operands(m_lines, n_lines, strict, quarantine_path)
     product = matrix.matrix_multiply(m, n)
-    write_matrix(product, output_path, mode=mode, single_file=True)
+    write_matrix(product, output_path, mode=mode)
     return product
 
 
 def multiply_matrix_files(spark: SparkSession, m_path: str, n_path: str, output_path: str,
                           strict: bool = True, quarantine_path: str | None = None,
                           mode: str = "errorifexists") -> None:
-    """Read M and N text, multiply, and write one ordered header-less ``i,j,v`` file."""
+    """Read M and N text, multiply, and write ordered header-less ``i,j,v`` lines."""
     multiply_lines(read_lines(spark, m_path), read_lines(spark, n_path), output_path,
                    strict=strict, quarantine_path=quarantine_path, mode=mode)
 
 
 def product_table_and_stats(spark: SparkSession, m_path: str, n_path: str, m_table: str = "m",
-                            n_table: str = "n", product_table: str = "mn", strict: bool = False,
+                            n_table: str = "n", product_table: str = "mn", strict: bool = True,
                             quarantine_path: str | None = None, table_folder: str | None = None) -> DataFrame:
     """Load M and N text into tables, store their product, and report ``(n_cells, avg_value)``.
 
@@ -95,7 +95,7 @@ def product_table_and_stats(spark: SparkSession, m_path: str, n_path: str, m_tab
 
 
 def product_table_from_lines(spark: SparkSession, m_lines: DataFrame, n_lines: DataFrame, m_table: str = "m",
-                             n_table: str = "n", product_table: str = "mn", strict: bool = False,
+                             n_table: str = "n", product_table: str = "mn", strict: bool = True,
                              quarantine_path: str | None = None, table_folder: str | None = None) -> DataFrame:
     """The table flow on lines tables; see ``product_table_and_stats``."""
     m, n = matrix_operands(m_lines, n_lines, strict, quarantine_path)
@@ -111,7 +111,7 @@ def product_table_from_lines(spark: SparkSession, m_lines: DataFrame, n_lines: D
 
 
 def component_sizes_lines(spark: SparkSession, lines: DataFrame, output_path: str, state_folder: str,
-                          rounds: int | None = 5, strict: bool = False, quarantine_path: str | None = None,
+                          rounds: int | None = 5, strict: bool = True, quarantine_path: str | None = None,
                           mode: str = "errorifexists", stop_after_rounds: int | None = None) -> DataFrame | None:
     """Component sizes from adjacency lines; see ``component_sizes_file_job``."""
     _valid_lines(lines.withColumn("dataset", F.lit("adjacency")), strict, quarantine_path)
@@ -123,12 +123,12 @@ def component_sizes_lines(spark: SparkSession, lines: DataFrame, output_path: st
     if labels is None:
         return None
     sizes = graph.count_by_label(labels)
-    write_vertex_values(sizes, "component", "size", output_path, sep="\t", mode=mode, single_file=True)
+    write_vertex_values(sizes, "component", "size", output_path, sep="\t", mode=mode)
     return sizes
 
 
 def component_sizes_file_job(spark: SparkSession, graph_path: str, output_path: str,
-                             state_folder: str | None = None, rounds: int | None = 5, strict: bool = False,
+                             state_folder: str | None = None, rounds: int | None = 5, strict: bool = True,
                              quarantine_path: str | None = None, mode: str = "errorifexists",
                              stop_after_rounds: int | None = None) -> DataFrame | None:
     """Adjacency text to ``label<TAB>size`` lines ordered by label.
@@ -144,7 +144,7 @@ def component_sizes_file_job(spark: SparkSession, graph_path: str, output_path:
 
 
 def shortest_paths_lines(spark: SparkSession, lines: DataFrame, output_path: str, state_folder: str,
-                         max_hops: int | None = 4, source: int = 0, strict: bool = False,
+                         max_hops: int | None = 4, source: int = 0, strict: bool = True,
                          quarantine_path: str | None = None, mode: str = "errorifexists",
                          stop_after_rounds: int | None = None) -> DataFrame | None:
     """Distances from edge lines; see ``shortest_paths_file_job``."""
@@ -160,7 +160,7 @@ def shortest_paths_lines(spark: SparkSession, lines: DataFrame, output_path: str
 
 def shortest_paths_file_job(spark: SparkSession, edges_path: str, output_path: str,
                             state_folder: str | None = None, max_hops: int | None = 4, source: int = 0,
-                            strict: bool = False, quarantine_path: str | None = None,
+                            strict: bool = True, quarantine_path: str | None = None,
                             mode: str = "errorifexists", stop_after_rounds: int | None = None) -> DataFrame | None:
     """``src,weight,dst`` text to ``vertex distance`` lines in one file ordered by vertex.
 

@@ -37,13 +37,18 @@ class MalformedLineError(ValueError):
 # ---------------------------------------------------------------- lines
 
 
+def _text(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines end at LF alone; a carriage return is part of the line and for the line checks to judge."""
+    return spark.read.text(path, lineSep="\n")
+
+
 def read_lines(spark: SparkSession, path: str | list[str], dataset: str | None = None) -> DataFrame:
     """Text files as a lines table ``(line_id, file, line[, dataset])``.
 
     ``line_id`` is unique within the read and stable for the same files.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    df = spark.read.text(paths).select(
+    df = _text(spark, paths).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file"),
         F.col("value").alias("line"),
@@ -151,42 +156,41 @@ def read_weighted_edges(spark: SparkSession, path: str | list[str], strict: bool
 def read_untyped(spark: SparkSession, path: str | list[str], names: tuple[str, ...] = ("x", "y", "z")) -> DataFrame:
     """Comma-separated text with named string fields, to be cast where used."""
     parts = F.split(strip_one_cr("value"), ",", -1)
-    return spark.read.text(path).select(*[F.get(parts, k).alias(name) for k, name in enumerate(names)])
+    return _text(spark, path).select(*[F.get(parts, k).alias(name) for k, name in enumerate(names)])
 
 
 # ---------------------------------------------------------------- writers
 
 
-def _write_lines(lines: DataFrame, path: str, mode: str, single_file: bool, order: list[str] | None) -> None:
+def _write_lines(lines: DataFrame, path: str, mode: str, single_file: bool, order: list[str]) -> None:
+    """One sorted file, or part files that are sorted when read in the order of their names."""
     if single_file:
-        # The sort runs in parallel over range partitions; only the final
-        # write of the one file runs in a single task, reading them in order.
-        if order:
-            lines = lines.orderBy(*order)
-        lines = lines.coalesce(1)
-    lines.select("line").write.mode(mode).text(path)
+        ordered = lines.repartition(1).sortWithinPartitions(*order)
+    else:
+        ordered = lines.orderBy(*order)
+    ordered.select("line").write.mode(mode).text(path)
 
 
 def write_matrix(m: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
-    """Cells as ``i,j,v`` lines, no header; a NULL value is an empty field.
+    """Cells as ``i,j,v`` lines, no header, ordered by ``i`` then ``j``; a NULL value is an empty field.
 
-    ``single_file`` writes one part file ordered by ``i`` then ``j``.
+    ``single_file`` writes one part file, in a single task.
     """
     lines = m.select("i", "j", delimited_line("i", "j", "v").alias("line"))
-    _write_lines(lines, path, mode, single_file, ["i", "j"] if single_file else None)
+    _write_lines(lines, path, mode, single_file, ["i", "j"])
 
 
 def write_vertex_values(df: DataFrame, key: str, value: str, path: str, sep: str,
                         mode: str = "errorifexists", single_file: bool = False) -> None:
-    """Two-column ``key<sep>value`` lines: TAB for component sizes, space for distances."""
+    """Two-column ``key<sep>value`` lines: TAB for component sizes, space for distances.  Ordered by ``key``."""
     lines = df.select(key, delimited_line(key, value, sep=sep).alias("line"))
-    _write_lines(lines, path, mode, single_file, [key] if single_file else None)
+    _write_lines(lines, path, mode, single_file, [key])
 
 
 def read_vertex_values(spark: SparkSession, path: str, sep: str, key: str, value: str) -> DataFrame:
     """Read back ``key<sep>value`` lines as two BIGINT columns."""
     parts = F.split(F.col("value"), sep, -1)
-    return spark.read.text(path).select(
+    return _text(spark, path).select(
         F.get(parts, 0).cast("bigint").alias(key), F.get(parts, 1).cast("bigint").alias(value)
     )
 
@@ -204,7 +208,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     into starting offsets, and every line adds its position within its split.
     Files are numbered one after another in path order.
     """
-    raw = spark.read.text(path).select(
+    raw = _text(spark, path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.spark_partition_id().alias("part"),

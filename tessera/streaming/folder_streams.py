@@ -21,11 +21,13 @@ from tessera.streaming.incremental import (
 )
 from tessera.streaming.ingest import await_all, ingest_lines, landed_lines_stream
 
-LANDED_LINES_FILE = "raw_lines.parquet"
+# A pattern that matches the table alone, as one file or as a folder of part files.  A plain
+# path to a single file is not accepted as the source of a stream.
+LANDED_LINES_TABLE = "raw_lines.parque[t]"
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed_lines_stream(spark, data_dir, LANDED_LINES_FILE)
+    return landed_lines_stream(spark, f"{data_dir}/{LANDED_LINES_TABLE}")
 
 
 def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

@@ -149,13 +149,14 @@ class IncrementalProduct:
         change = matrix.sum_cells(_union(*parts))
         self.versions.append("product_change", batch_id, change, combine=matrix.sum_cells)
 
-    def product(self) -> DataFrame | None:
+    def product(self) -> DataFrame:
         changes = self.versions.union_all("product_change")
-        return None if changes is None else matrix.sum_cells(changes)
+        if changes is None:
+            return self.versions.spark.createDataFrame([], "i BIGINT, j BIGINT, v DOUBLE")
+        return matrix.sum_cells(changes)
 
-    def stats(self) -> DataFrame | None:
-        product = self.product()
-        return None if product is None else matrix.matrix_stats(product)
+    def stats(self) -> DataFrame:
+        return matrix.matrix_stats(self.product())
 
 
 # ---------------------------------------------------------------- components
@@ -203,13 +204,14 @@ class IncrementalComponents:
             return self.spark.createDataFrame([], "id BIGINT, component BIGINT")
         return _least_label(changes)
 
-    def labels(self) -> DataFrame | None:
+    def labels(self) -> DataFrame:
         changes = self.versions.union_all("label_changes")
-        return None if changes is None else _least_label(changes)
+        if changes is None:
+            return self.spark.createDataFrame([], "id BIGINT, component BIGINT")
+        return _least_label(changes)
 
-    def sizes(self) -> DataFrame | None:
-        labels = self.labels()
-        return None if labels is None else graph.count_by_label(labels)
+    def sizes(self) -> DataFrame:
+        return graph.count_by_label(self.labels())
 
 
 # ---------------------------------------------------------------- distances
@@ -244,8 +246,9 @@ class IncrementalDistances:
         )
         self.versions.store("distances").write(batch_id, out.select("id", F.col("value").alias("distance")))
 
-    def distances(self) -> DataFrame | None:
-        return self.versions.latest("distances")
+    def distances(self) -> DataFrame:
+        found = self.versions.latest("distances")
+        return self.spark.createDataFrame([], "id BIGINT, distance BIGINT") if found is None else found
 
 
 # ---------------------------------------------------------------- landing counts
@@ -269,10 +272,11 @@ class LandingCounts:
         )
         self.versions.store("per_file").write(batch_id, merged)
 
-    def counts(self) -> DataFrame | None:
+    def counts(self) -> DataFrame:
         per_file = self.versions.latest("per_file")
         if per_file is None:
-            return None
+            per_file = self.versions.spark.createDataFrame(
+                [], "dataset STRING, day DATE, file STRING, n_lines BIGINT, n_malformed BIGINT")
         return per_file.groupBy("dataset", "day").agg(
             F.sum("n_lines").cast("bigint").alias("n_lines"),
             F.count(F.lit(1)).alias("n_files"),

@@ -27,12 +27,10 @@ _PARSERS = {
 }
 
 
-def landed_lines_stream(spark: SparkSession, folder: str, file_pattern: str | None = None,
+def landed_lines_stream(spark: SparkSession, folder: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files of landed lines in ``folder`` as a stream, each new file picked up once."""
     reader = spark.readStream.schema(LANDED_LINES_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
