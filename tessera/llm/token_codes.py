@@ -163,7 +163,8 @@ def look_up_tokens(spark: SparkSession, folder: str, wanted: DataFrame) -> DataF
         tokens = [token_at(levels, at) for at in asked["at"].to_pylist()]
         return pa.table([asked["doc_id"], asked["place"], pa.array(tokens, pa.int64())], ["doc_id", "place", "token"])
 
-    return codes.select("shard", "block", "levels").groupBy("shard", "block").cogroup(
+    levels = spark.read.schema(BLOCK_SCHEMA).parquet(folder).select("shard", "block", "levels")
+    return levels.groupBy("shard", "block").cogroup(
         places.groupBy("shard", "block")).applyInArrow(pick, "doc_id long, place long, token long")
 
 
