@@ -26,6 +26,10 @@ from tessera.llm.word_encoder import load_tokenizer, word_encoder
 
 PIECE_CHARS = 32_768
 FIRST_WINDOW_CHARS = 32
+#: Bytes of text encoded at once.
+ENCODED_BYTES = 2 << 20
+#: Bytes of ids decoded at once; as Python objects they take about ten times as much.
+DECODED_BYTES = 1 << 20
 #: So many tokens in a row must be alike where a window meets a piece.
 AGREEING_TOKENS = 4
 
@@ -113,7 +117,7 @@ def encode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=ENCODED_BYTES):
                 ids, offsets = encoder.encode(part["text"])
                 found = [ids[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
                 yield pa.record_batch([part["id"], pa.array(found, pa.binary())], ["id", "token_ids"])
@@ -166,7 +170,7 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_column: str = "token_ids
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
         for batch in batches:
-            for part in text_slices(batch, ids_column):
+            for part in text_slices(batch, ids_column, DECODED_BYTES):
                 ids = [np.frombuffer(x or b"", np.uint32).tolist() for x in part[ids_column].to_pylist()]
                 found = tokenizer.decode_batch(ids, skip_special_tokens=False)
                 yield pa.record_batch([*part.columns, pa.array(found, pa.string())],

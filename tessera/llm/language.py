@@ -40,7 +40,7 @@ def _letters() -> np.ndarray:
 class SequenceVectors:
     """The bound vectors of letter triples, made when first met and then kept."""
 
-    MOST_KEPT = 50_000
+    MOST_KEPT = 40_000
 
     def __init__(self, dimensions: int):
         self.dimensions = dimensions
@@ -49,12 +49,12 @@ class SequenceVectors:
     def _forget(self) -> None:
         self._letter: dict[int, np.ndarray] = {}
         self._place: dict[int, int] = {}
-        self._bound = np.empty((1024, self.dimensions), np.float32)
+        self._bound = np.empty((1024, self.dimensions), np.int8)
 
     def letter(self, code: int) -> np.ndarray:
         if code not in self._letter:
             bits = np.random.default_rng([SEED, code]).integers(0, 2, self.dimensions)
-            self._letter[code] = (2 * bits - 1).astype(np.float32)
+            self._letter[code] = (2 * bits - 1).astype(np.int8)
         return self._letter[code]
 
     def of(self, triples: np.ndarray) -> np.ndarray:
@@ -69,7 +69,7 @@ class SequenceVectors:
                     self._bound = np.concatenate([self._bound, np.empty_like(self._bound)])
                 a, b, c = (self.letter(t >> s & 0x1FFFFF) for s in (42, 21, 0))
                 self._bound[k] = np.roll(a, 2) * np.roll(b, 1) * c
-        return self._bound[[self._place[t] for t in triples]]
+        return self._bound[[self._place[t] for t in triples]].astype(np.float32)
 
 
 @lru_cache(maxsize=2)
@@ -92,8 +92,8 @@ def bundle(text: str, dimensions: int) -> np.ndarray | None:
         return None
     vectors = _vectors(dimensions)
     total = np.zeros(dimensions, np.float64)
-    for k in range(0, len(triples), 4096):
-        total += counts[k : k + 4096].astype(np.float32) @ vectors.of(triples[k : k + 4096])
+    for k in range(0, len(triples), 1024):
+        total += counts[k : k + 1024].astype(np.float32) @ vectors.of(triples[k : k + 1024])
     return total
 
 

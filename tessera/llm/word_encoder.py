@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tessera.llm.text_batches import python_values, ragged_take
 
 #: Words kept at once; the less used half goes when the store is full.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 400_000
 #: Longer words are encoded each time they occur in a new slice of text.
 KEPT_WORD_CHARS = 64
 #: Words of letters only are encoded so many at a time.
