@@ -253,6 +253,21 @@ def product_join_fanout(m: DataFrame, n: DataFrame) -> DataFrame:
     )
 
 
+def product_skew(m: DataFrame, n: DataFrame) -> DataFrame:
+    """Per row ``i`` of the product: its partial products, and how many are left after summing early.
+
+    ``summed_per_index`` counts one per shared index and column, ``summed_per_cell`` one per column.  The first two
+    follow from row counts; only the product itself tells the third.
+    """
+    left = m.groupBy("i", F.col("j").alias("k")).agg(F.count(F.lit(1)).alias("m_rows"))
+    right = n.groupBy(F.col("i").alias("k"), "j").agg(F.count(F.lit(1)).alias("copies")).groupBy("k").agg(
+        F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_columns"))
+    before = left.join(right, "k").groupBy("i").agg(
+        F.sum(F.col("m_rows") * F.col("n_rows")).alias("products"), F.sum("n_columns").alias("summed_per_index"))
+    after = matrix_multiply(m, n).groupBy("i").agg(F.count(F.lit(1)).alias("summed_per_cell"))
+    return before.join(after, "i")
+
+
 def _profile(df: DataFrame, name: str) -> DataFrame:
     return df.agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -100,6 +100,11 @@ def product_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.product_join_fanout(_m(spark, data_dir), _n(spark, data_dir))
 
 
+def matrix_product_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per row of M x N, its partial products before and after early summing, to size the final shuffle."""
+    return matrix.product_skew(_m(spark, data_dir), _n(spark, data_dir))
+
+
 def approx_product_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """1st, 50th and 99th percentiles of the product's cell values."""
     product = matrix.matrix_multiply(_m(spark, data_dir), _n(spark, data_dir))

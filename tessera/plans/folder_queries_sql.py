@@ -374,3 +374,10 @@ SELECT dataset, CAST(timezone('UTC', landed_at) AS DATE) AS day, count(*) AS n_l
        count(DISTINCT file) AS n_files, count(*) FILTER (WHERE NOT ({_LINE_OK})) AS n_malformed
 FROM ({_LINE_FIELDS}) GROUP BY ALL
 """
+
+PRODUCT_SKEW_SQL = """
+SELECT m.i, count(*) AS products, count(DISTINCT (m.j, n.j)) AS summed_per_index,
+       count(DISTINCT n.j) AS summed_per_cell
+FROM m_cells m JOIN n_cells n ON m.j = n.i
+GROUP BY m.i
+"""

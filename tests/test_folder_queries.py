@@ -20,6 +20,7 @@ CASES = [
     (q.duplicate_coordinates, sql.DUPLICATE_COORDINATES_SQL),
     (q.matrix_profile, sql.MATRIX_PROFILE_SQL),
     (q.product_join_fanout, sql.JOIN_FANOUT_SQL),
+    (q.matrix_product_skew_report, sql.PRODUCT_SKEW_SQL),
     (q.connected_components, sql.UNDIRECTED_COMPONENTS_SQL),
     (q.component_labels_5_rounds, sql.DIRECTED_LABELS_5_ROUNDS_SQL),
     (q.component_labels_directed_converged, sql.DIRECTED_LABELS_CONVERGED_SQL),
