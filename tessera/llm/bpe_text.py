@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tessera.llm.text_batches import text_slices
+from tessera.llm.text_batches import map_texts, text_slices
 from tessera.llm.word_encoder import load_tokenizer, word_encoder
 
 PIECE_CHARS = 32_768
@@ -152,7 +152,7 @@ def encode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text
         ids = join_all(load_tokenizer(tokenizer_path), pieces, whole_text).ids
         return pa.table([rows["id"][:1], pa.array([ids.tobytes()], pa.binary())], ["id", "token_ids"])
 
-    short = texts.where(~long).mapInArrow(whole, f"id {id_type}, token_ids binary")
+    short = map_texts(texts.where(~long), whole, f"id {id_type}, token_ids binary")
     pieces = (
         texts.where(long).withColumn("text_no", F.monotonically_increasing_id())
         .mapInArrow(cut, f"id {id_type}, text string, text_no long, piece long")
@@ -176,7 +176,7 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_column: str = "token_ids
                 yield pa.record_batch([*part.columns, pa.array(found, pa.string())],
                                       [*part.schema.names, "decoded_text"])
 
-    return kept.mapInArrow(texts, StructType([*kept.schema.fields]).add("decoded_text", StringType()))
+    return map_texts(kept, texts, StructType([*kept.schema.fields]).add("decoded_text", StringType()))
 
 
 def encoding_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.text_batches import python_values, text_slices
+from tessera.llm.text_batches import map_texts, python_values, text_slices
 from tessera.session import scratch_folder
 from tessera.sources.snapshots import snapshot
 
@@ -59,7 +59,7 @@ def log_ratios(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
         used = np.flatnonzero(totals[0])
         yield pa.record_batch([pa.array(used), *map(pa.array, totals[:, used])], ["bucket", "everything", "target"])
 
-    rows = docs.select("text", "is_target").mapInArrow(count, "bucket long, everything long, target long").groupBy(
+    rows = map_texts(docs.select("text", "is_target"), count, "bucket long, everything long, target long").groupBy(
         "bucket").agg(F.sum("everything").alias("everything"), F.sum("target").alias("target")).toPandas()
     counts = np.full((2, buckets), 1.0)  # one more than seen, so that nothing is impossible
     counts[:, rows["bucket"].to_numpy(np.int64)] += rows[["everything", "target"]].to_numpy(float).T
@@ -78,7 +78,7 @@ def weigh(docs: DataFrame, ratios: np.ndarray, sharpness: float = SHARPNESS) ->
                 yield pa.record_batch([part["doc_id"], pa.array(sharpness * sums / np.maximum(sizes, 1))],
                                       ["doc_id", "log_weight"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, log_weight double")
+    return map_texts(docs.select("doc_id", "text"), score, "doc_id long, log_weight double")
 
 
 def gumbel_top(spark: SparkSession, weights: DataFrame, share: float, seed: int = SEED) -> DataFrame:

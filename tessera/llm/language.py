@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from tessera.llm.text_batches import text_slices
+from tessera.llm.text_batches import map_texts, text_slices
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
@@ -49,7 +49,7 @@ class SequenceVectors:
     def _forget(self) -> None:
         self._letter: dict[int, np.ndarray] = {}
         self._place: dict[int, int] = {}
-        self._bound = np.empty((1024, self.dimensions), np.int8)
+        self._bound = np.empty((self.MOST_KEPT, self.dimensions), np.int8)  # takes memory as rows are filled
 
     def letter(self, code: int) -> np.ndarray:
         if code not in self._letter:
@@ -65,8 +65,6 @@ class SequenceVectors:
         for t in triples:
             if t not in self._place:
                 k = self._place[t] = len(self._place)
-                if k == len(self._bound):
-                    self._bound = np.concatenate([self._bound, np.empty_like(self._bound)])
                 a, b, c = (self.letter(t >> s & 0x1FFFFF) for s in (42, 21, 0))
                 self._bound[k] = np.roll(a, 2) * np.roll(b, 1) * c
         return self._bound[[self._place[t] for t in triples]].astype(np.float32)
@@ -117,7 +115,7 @@ def learn_profiles(docs: DataFrame, text_column: str = "text", lang_column: str
             yield pa.record_batch([pa.array([lang]), pa.array([total.tolist()])], ["lang", "total"])
 
     rows = (
-        known.mapInArrow(partial, "lang string, total array<double>")
+        map_texts(known, partial, "lang string, total array<double>")
         .select("lang", F.posexplode("total").alias("place", "value"))
         .groupBy("lang", "place").agg(F.sum("value").alias("value")).collect()
     )
@@ -154,7 +152,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], text_col
                     [*part.schema.names, "lang_pred", "score"])
 
     schema = StructType([*kept.schema.fields]).add("lang_pred", StringType()).add("score", DoubleType())
-    return kept.mapInArrow(predict, schema)
+    return map_texts(kept, predict, schema)
 
 
 def held_out(id_column: str = "doc_id", folds: int = 3, fold: int = 1) -> F.Column:

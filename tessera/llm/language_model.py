@@ -36,7 +36,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text_batches import python_values, text_slices
+from tessera.llm.text_batches import map_texts, python_values, text_slices
 from tessera.session import scratch_folder
 from tessera.sources.snapshots import snapshot
 
@@ -237,7 +237,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, sweeps: int = SWEEPS, burn
                               ("lengths", binary), ("cells", binary)])
     part_schema = pa.schema([("part", pa.int32()), ("words", binary), ("word_of", binary), ("contexts", binary),
                              ("counts", binary), ("slices", longs), ("sizes", longs), ("asked", binary)])
-    slices = snapshot(texts.mapInArrow(cut, SLICE_SCHEMA), f"{folder}/slices")
+    slices = snapshot(map_texts(texts, cut, SLICE_SCHEMA), f"{folder}/slices")
     parts = snapshot(
         slices.where("part IS NOT NULL").select("slice", "part", "words", "contexts", "counts").groupBy("part")
         .applyInArrow(lambda rows: pa.Table.from_pylist([merge_part(rows)], part_schema), PART_SCHEMA),

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from tessera.llm.text_batches import text_slices
+from tessera.llm.text_batches import map_texts, text_slices
 
 WINDOW_LINES = 3
 
@@ -66,7 +66,7 @@ def repeated_windows(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataF
                      pa.array(firsts, pa.int64()), pa.array(lasts, pa.int64())],
                     ["doc_id", "text_hash", "window", "first", "last"])
 
-    found = keyed.mapInArrow(windows, "doc_id long, text_hash long, window binary, first long, last long")
+    found = map_texts(keyed, windows, "doc_id long, text_hash long, window binary, first long, last long")
     place = F.struct("doc_id", "text_hash", "first", "last")
     origins = found.groupBy("window").agg(F.min(place).alias("origin"), F.max(place).alias("end")).where("origin <> end")
     same_text = F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("text_hash") == F.col("origin.text_hash"))
@@ -101,4 +101,4 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
                 columns[text_at] = pa.array(texts, pa.string())
                 yield pa.record_batch(columns, part.schema.names)
 
-    return paired.mapInArrow(cut, StructType([*kept.schema.fields]).add("removed_lines", LongType()))
+    return map_texts(paired, cut, StructType([*kept.schema.fields]).add("removed_lines", LongType()))

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text_batches import text_slices
+from tessera.llm.text_batches import map_texts, text_slices
 from tessera.operators.graph import connected_components
 from tessera.session import scratch_folder
 from tessera.sources.snapshots import snapshot
@@ -65,7 +65,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_column:
                 found = np.array([fingerprint(t, shingle_words) for t in part["text"].to_pylist()], np.uint64)
                 yield pa.record_batch([part["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return texts.mapInArrow(mark, "doc_id long, fingerprint long")
+    return map_texts(texts, mark, "doc_id long, fingerprint long")
 
 
 def _positional_bytes(max_bits: int) -> F.Column:

@@ -1,21 +1,35 @@
-"""Cutting Arrow batches of texts into slices of bounded size.
+"""Arrow batches of texts with a bounded size.
 
-Spark hands Python batches with a bounded number of rows, but single texts
-may be very long.  Operators work on slices of a few megabytes, so their
-memory follows the slice and the longest text, not the batch.
+By default Spark hands Python up to 64 MB of rows at once, and holds as much
+itself.  Texts fill that, so ``map_texts`` asks for smaller batches.  Operators
+work on slices of a few megabytes within them, so their memory follows the
+slice and the longest text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+BATCH_BYTES = 8 << 20
 SLICE_BYTES = 4 << 20
 
 
+def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema: StructType | str) -> DataFrame:
+    """``rows.mapInArrow`` in batches of about ``BATCH_BYTES``.
+
+    Spark has no such bound for a single call, so it is set for the session; results do not depend on it.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return rows.mapInArrow(function, schema)
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of ``batch`` with at most ``limit`` bytes of text, one row at least."""
     if not batch.num_rows:

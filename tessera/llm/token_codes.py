@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.text_batches import text_slices
+from tessera.llm.text_batches import map_texts, text_slices
 from tessera.llm.word_encoder import word_encoder
 from tessera.session import scratch_folder
 
@@ -108,7 +108,7 @@ def write_token_codes(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("first_token", pa.int64()),
                         ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
                         ("levels", pa.list_(level))])
-    ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(folder)
+    map_texts(ordered, blocks, BLOCK_SCHEMA).write.parquet(folder)
 
 
 def _shard_starts(codes: DataFrame) -> DataFrame:

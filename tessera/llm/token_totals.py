@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text_batches import text_slices
+from tessera.llm.text_batches import map_texts, text_slices
 from tessera.llm.word_encoder import word_encoder
 from tessera.session import scratch_folder
 from tessera.sources.snapshots import path_exists, snapshot
@@ -44,7 +44,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, tokenizer: str) -> DataFr
                 _, offsets = encoder.encode(part["text"])
                 yield pa.record_batch([*part.columns[:3], pa.array(np.diff(offsets))], ["doc_id", "source", "lang", "tokens"])
 
-    counted = columns.mapInArrow(count, "doc_id long, source string, lang string, tokens long")
+    counted = map_texts(columns, count, "doc_id long, source string, lang string, tokens long")
     return counted.withColumn("tokenizer", F.lit(tokenizer))
 
 
