@@ -231,6 +231,24 @@ def matrix_product_stats(m: DataFrame, n: DataFrame, **options) -> DataFrame:
     return matrix_stats(matrix_multiply(m, n, **options))
 
 
+def row_cosine_similarity(m: DataFrame, least_length: float = 1e-9) -> DataFrame:
+    """``(i1, i2, n_shared, cosine)`` for every two rows ``i1 < i2`` with a cell in a common column.
+
+    Rows are first scaled to length 1; then the cosines are the cells of the product of M with its transpose.
+    Rows shorter than ``least_length`` have no direction and are left out.
+    """
+    merged = sum_cells(cells(m).where(F.col("v").isNotNull()))
+    lengths = merged.groupBy("i").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("length"))
+    scaled = merged.join(lengths.where(F.col("length") >= least_length), "i").select(
+        "i", "j", (F.col("v") / F.col("length")).alias("v"))
+    transposed = scaled.select(F.col("j").alias("i"), F.col("i").alias("j"), "v")
+    return (
+        join_cells(scaled, transposed).where(F.col("i") < F.col("j"))
+        .groupBy(F.col("i").alias("i1"), F.col("j").alias("i2"))
+        .agg(F.count(F.lit(1)).alias("n_shared"), F.sum(F.col("mv") * F.col("nv")).alias("cosine"))
+    )
+
+
 def union_tagged(m: DataFrame, n: DataFrame) -> DataFrame:
     """Both operands in one table, ``tag`` 0 for M rows and 1 for N rows."""
     def tagged(df: DataFrame, tag: int) -> DataFrame:

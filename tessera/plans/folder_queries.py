@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import utc_day
 from tessera.functions.text import line_is_valid
-from tessera.operators import graph, matrix
+from tessera.operators import graph, matrix, network
 from tessera.plans import jobs
 from tessera.session import scratch_folder
 from tessera.sources import catalog, text_files
@@ -111,6 +111,11 @@ def approx_product_value_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     return matrix.approx_value_quantiles(product, {"p01": 0.01, "p50": 0.5, "p99": 0.99})
 
 
+def row_cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine of every two rows of M that share a column, to find rows that behave alike."""
+    return matrix.row_cosine_similarity(_m(spark, data_dir))
+
+
 def create_product_table(spark: SparkSession, data_dir: str, name: str = "matrix_product") -> DataFrame:
     """M x N stored as a catalog table from the operands registered as views, read back by name."""
     _m(spark, data_dir).createOrReplaceTempView("m_cells")
@@ -321,6 +326,29 @@ def resumable_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.shortest_paths(spark, links, state_folder=folder)
 
 
+def shortest_path_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest route from vertex 0 to every reachable vertex, with its weight and number of edges."""
+    return network.shortest_path_routes(spark, _links(spark, data_dir), source=0)
+
+
+def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triangles and clustering coefficient per vertex, to find tightly knit neighbourhoods."""
+    return network.triangle_counts(_links(spark, data_dir))
+
+
+def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertices of the adjacency graph by importance."""
+    adjacency = _adjacency(spark, data_dir)
+    edges = graph.adjacency_to_edges(adjacency)
+    return network.page_rank(spark, edges, graph.all_vertices(edges, adjacency))
+
+
+def component_diameter_bound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds of label spreading per component and the diameter bound they give, to choose a method for a graph."""
+    adjacency = _adjacency(spark, data_dir)
+    return network.component_reach(spark, graph.adjacency_to_edges(adjacency), adjacency.select("id"))
+
+
 # ---------------------------------------------------------------- landed lines
 
 

@@ -290,6 +290,42 @@ r(id, component) USING KEY (id) AS (
 SELECT id, component FROM r
 """
 
+_TIGHT_LINKS = f"""
+SELECT l.src, l.weight, l.dst FROM links AS l
+JOIN ({SHORTEST_PATHS_SQL}) AS a ON a.id = l.src JOIN ({SHORTEST_PATHS_SQL}) AS b ON b.id = l.dst
+WHERE a.distance + l.weight = b.distance
+"""
+
+_TIGHT_HOPS = _distances(_TIGHT_LINKS, None, step="1", usable="true")
+
+ROUTES_SQL = f"""
+SELECT d.id, d.distance, h.distance AS n_edges, min(g.src) AS parent
+FROM ({SHORTEST_PATHS_SQL}) AS d JOIN ({_TIGHT_HOPS}) AS h ON h.id = d.id
+LEFT JOIN (SELECT t.dst, t.src, s.distance + 1 AS n
+           FROM ({_TIGHT_LINKS}) AS t JOIN ({_TIGHT_HOPS}) AS s ON s.id = t.src) AS g
+  ON g.dst = d.id AND g.n = h.distance
+GROUP BY d.id, d.distance, h.distance
+"""
+
+TRIANGLES_SQL = """
+WITH v AS (SELECT src AS id FROM links UNION SELECT dst FROM links),
+e AS (SELECT src AS a, dst AS b FROM links WHERE src <> dst UNION SELECT dst, src FROM links WHERE src <> dst),
+d AS (SELECT a AS id, count(*) AS degree FROM e GROUP BY a),
+t AS (SELECT x.a AS id, count(*) AS triangles FROM e AS x JOIN e AS y ON x.a = y.a AND x.b < y.b
+      JOIN e AS z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT v.id, coalesce(degree, 0) AS degree, coalesce(triangles, 0) AS triangles,
+       CASE WHEN degree >= 2 THEN coalesce(triangles, 0) / (degree * (degree - 1) / 2) END AS clustering
+FROM v LEFT JOIN d ON d.id = v.id LEFT JOIN t ON t.id = v.id
+"""
+
+ROW_COSINES_SQL = """
+WITH c AS (SELECT i, j, sum(v) AS v FROM m_cells WHERE v IS NOT NULL GROUP BY i, j),
+l AS (SELECT i, sqrt(sum(v * v)) AS length FROM c GROUP BY i HAVING sqrt(sum(v * v)) >= 1e-9)
+SELECT a.i AS i1, b.i AS i2, count(*) AS n_shared, sum(a.v * b.v) / (min(p.length) * min(q.length)) AS cosine
+FROM c AS a JOIN c AS b ON a.j = b.j AND a.i < b.i JOIN l AS p ON p.i = a.i JOIN l AS q ON q.i = b.i
+GROUP BY a.i, b.i
+"""
+
 VERTEX_DEGREES_SQL = """
 WITH o AS (SELECT src AS id, count(*) AS out_degree, sum(weight) AS out_weight FROM links GROUP BY src),
 i AS (SELECT dst AS id, count(*) AS in_degree FROM links GROUP BY dst)

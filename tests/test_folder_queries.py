@@ -34,6 +34,9 @@ CASES = [
     (q.link_components, sql.LINK_COMPONENTS_SQL),
     (q.vertex_degrees, sql.VERTEX_DEGREES_SQL),
     (q.negative_cycle_check, sql.NEGATIVE_CYCLE_SQL),
+    (q.shortest_path_routes, sql.ROUTES_SQL),
+    (q.triangle_counts, sql.TRIANGLES_SQL),
+    (q.row_cosine_similarity, sql.ROW_COSINES_SQL),
     (q.quarantine_malformed_lines, sql.MALFORMED_LINES_SQL),
     (q.parse_adjacency_lines, sql.PARSED_ADJACENCY_SQL),
     (q.read_untyped_cells, sql.UNTYPED_CELLS_SQL),
