@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph
-from tessera.operators.propagation import propagate_minimum
+from tessera.operators.propagation import DEFAULT_BROADCAST_ROWS, propagate_minimum
 from tessera.session import scratch_folder
 from tessera.sources.snapshots import RoundStore, snapshot
 
@@ -26,7 +26,7 @@ def page_rank(spark: SparkSession, edges: DataFrame, vertices: DataFrame, tolera
     ``edges`` may repeat; ``vertices`` is ``(id)`` without repeats.  A vertex that no link leaves passes its
     rank on to all vertices alike.  That adds the same amount to every vertex, so the ranks are first worked
     out without it and then scaled to add up to 1: a round is one join and one sum.  Rounds go on until
-    no rank grows by more than a small part of ``tolerance``, as a share of the rank.
+    no rank grows by more than ``tolerance``, as a share of the rank, from one stored table to the next.
     """
     folder = scratch_folder(spark, "ranks")
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n_out"))
@@ -35,12 +35,13 @@ def page_rank(spark: SparkSession, edges: DataFrame, vertices: DataFrame, tolera
         .select("src", "dst", (DAMPING * F.col("n") / F.col("n_out")).alias("share")), f"{folder}/shares")
     # What a vertex receives from others, in units of what every vertex has of its own.
     received = spark.createDataFrame([], "id long, received double")
-    store, growth = RoundStore(spark, folder), 1.0
-    table = 0
-    while growth > tolerance * (1 - DAMPING):
+    # No more vertices than this receive anything; so few can go to every task, and the links stay where they are.
+    small = vertices.count() <= DEFAULT_BROADCAST_ROWS
+    store, growth, table = RoundStore(spark, folder), 1.0, 0
+    while growth > tolerance:
         for _ in range(ROUNDS_PER_TABLE):
             senders = received.select(F.col("id").alias("src"), F.col("received").alias("had"))
-            received = shares.join(senders, "src", "left").groupBy(F.col("dst").alias("id")).agg(
+            received = shares.join(F.broadcast(senders) if small else senders, "src", "left").groupBy(F.col("dst").alias("id")).agg(
                 F.sum(F.col("share") * (1 + F.coalesce("had", F.lit(0.0)))).alias("received"))
         table += 1
         stored = store.write(table, received)
