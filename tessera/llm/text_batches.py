@@ -27,7 +27,15 @@ def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     Spark has no such bound for a single call, so it is set for the session; results do not depend on it.
     """
     rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return rows.mapInArrow(function, schema)
+
+    def returning_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers outlive their tasks, and Arrow keeps what it has freed until told to return it.
+        for batch in batches:
+            yield batch
+            del batch
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(lambda batches: function(returning_memory(batches)), schema)
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
