@@ -3,9 +3,10 @@
 Numbers, names and units of measure are replaced by typed placeholders, which
 turns a text into its template.  Every few template words in a row form a
 window.  Windows of the documents are joined by hash with those of the
-benchmark.  Where they meet, the placeholders' values are compared: in a
+benchmark.  Where they meet, the placeholders' values are compared, without
+punctuation and case.  Windows with the original's values always count.  In a
 question asked with other values, each value of the original always becomes
-the same new one.  Places where that fails do not count.
+the same new one; windows with other values do not count where that fails.
 
 A document holds a benchmark item if at least ``min_coverage`` of the item's
 windows occur in it, with consistent values.  Items with too few words for one
@@ -65,9 +66,10 @@ def template_windows(texts: DataFrame, key: str, window_words: int) -> DataFrame
 
 
 def _slots(words: Column, shape: Column, at: Column, window_words: int) -> Column:
-    """A window's words where the template has placeholders, and null elsewhere."""
+    """A window's words where the template has placeholders, in lower case and without punctuation, and null elsewhere."""
     return F.array(*[
-        F.when(F.get(shape, at + j).isin(NUMBER, NAME, UNIT), F.get(words, at + j)) for j in range(window_words)])
+        F.when(F.get(shape, at + j).isin(NUMBER, NAME, UNIT),
+               F.regexp_replace(F.lower(F.get(words, at + j)), PUNCTUATION, "")) for j in range(window_words)])
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS, plain_words: int = PLAIN_WORDS) -> DataFrame:
@@ -97,16 +99,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = W
             "doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
             F.arrays_zip("item_slots", slots.alias("doc_slots")).alias("slots"))
         met = found if met is None else met.unionByName(found)
-    # One alignment of an item within a document; its values must map one to one.
-    values = F.array_distinct(F.filter(F.flatten(F.collect_set("slots")), lambda s: s.item_slots.isNotNull()))
-    aligned = met.groupBy("doc_id", "item_id", "shift").agg(
-        F.collect_set("item_at").alias("places"), values.alias("values"))
+    # One alignment of an item within a document; where values differ, each must always become the same new one.
+    differs = F.exists("slots", lambda s: ~s.item_slots.eqNullSafe(s.doc_slots))
+    values = F.array_distinct(F.filter(F.flatten(F.collect_set(F.when(F.col("differs"), F.col("slots")))),
+                                       lambda s: s.item_slots.isNotNull()))
+    aligned = met.withColumn("differs", differs).groupBy("doc_id", "item_id", "shift").agg(
+        F.collect_set(F.when(~F.col("differs"), F.col("item_at"))).alias("same"),
+        F.collect_set(F.when(F.col("differs"), F.col("item_at"))).alias("changed"), values.alias("values"))
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda s: s.item_slots)))
+    counted = aligned.select(
+        "doc_id", "item_id", F.when(consistent, F.concat("same", "changed")).otherwise(F.col("same")).alias("places"),
+        (consistent & (F.size("changed") > 0)).alias("changed"))
     return (
-        aligned.where(consistent)
+        counted.where(F.size("places") > 0)
         .groupBy("doc_id", "item_id").agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_found"),
-            F.max(F.exists("values", lambda s: ~s.item_slots.eqNullSafe(s.doc_slots))).alias("other_values"))
+            F.max("changed").alias("other_values"))
         .join(sizes, "item_id")
         .select("doc_id", "item_id", (F.col("n_found") / F.col("n_windows")).alias("coverage"), "other_values")
         .where(F.col("coverage") >= min_coverage)

@@ -139,12 +139,21 @@ def test_benchmark_questions_with_other_values(spark):
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short"), (None, item)], "item_id long, text string")
     docs = frame(spark, [f"so then. {item}", f"{other} and so on", mixed, "Nothing of the kind is asked in this text at all", None, ""])
     found = {(r.doc_id, r.item_id): r.other_values for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
-    assert found == {(0, 1): False, (1, 1): True}
-    assert sorted(r.doc_id for r in decontamination.remove_leaks(docs, benchmark).collect()) == [2, 3, 4, 5]
+    assert found == {(0, 1): False, (1, 1): True, (2, 1): True}
+    assert sorted(r.doc_id for r in decontamination.remove_leaks(docs, benchmark).collect()) == [3, 4, 5]
     plan = decontamination.benchmark_leaks(docs, benchmark)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan.replace("ArrowEval", "")
 
 
+def test_benchmark_copies_with_other_punctuation_or_one_changed_value(spark):
+    # Made-up questions.
+    item = "The old baker told Anna that Anna could take twenty warm rolls home if she came back before the shop was closed"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = frame(spark, [item.replace("Anna", "Anna,", 1), item.replace("Anna", "Peter", 1)])
+    found = {r.doc_id: (r.other_values, r.coverage) for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
+    assert found[0] == (False, 1) and not found[1][0] and 0.5 < found[1][1] < 1
+
+
 def test_token_totals_count_each_batch_once(spark, folder):
     schema = "doc_id long, source string, lang string, tokenizer string, tokens long"
     first = spark.createDataFrame([(1, "a", "en", "t1", 10), (2, "a", None, "t1", 5), (3, "b", "en", "t1", None)], schema)
