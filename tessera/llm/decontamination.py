@@ -9,7 +9,8 @@ question asked with other values, each value of the original always becomes
 the same new one; windows with other values do not count where that fails.
 
 A document holds a benchmark item if at least ``min_coverage`` of the item's
-windows occur in it, with consistent values.  Items with too few words for one
+windows occur in it, with consistent values, or if it holds ``passage_words`` of
+the item's words in a row, whatever share of the item that is.  Items with too few words for one
 window, or with hardly any words besides placeholders, cannot be told apart
 and are never reported; null texts and null ids of items neither.
 
@@ -25,6 +26,8 @@ WINDOW_WORDS = 8
 #: Words besides placeholders that a window needs.
 PLAIN_WORDS = 5
 MIN_COVERAGE = 0.5
+#: So many words of an item in a row are a leak, however long the item is.
+PASSAGE_WORDS = 13
 #: Benchmark windows sent to every task at once; larger benchmarks take several passes.
 WINDOWS_PER_PASS = 200_000
 
@@ -83,9 +86,20 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS, pl
         "window", "item_id", F.col("at").alias("item_at"), slots.alias("item_slots"))
 
 
+def _longest_passage(places: Column, window_words: int) -> Column:
+    """Words in the longest stretch that windows at these places cover without a gap."""
+    def extend(seen: Column, at: Column) -> Column:
+        start = F.when(at <= seen.end, seen.start).otherwise(at)
+        end = at + window_words
+        return F.struct(start.alias("start"), end.alias("end"), F.greatest(seen.longest, end - start).alias("longest"))
+
+    none = F.struct(F.lit(0).alias("start"), F.lit(-1).alias("end"), F.lit(0).alias("longest"))
+    return F.aggregate(F.array_sort(places), none, extend, lambda seen: seen.longest)
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
-                    min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """One row per document and item it holds: ``doc_id``, ``item_id``, ``coverage`` (the share of the
+                    min_coverage: float = MIN_COVERAGE, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """One row per document and item it holds, whole or in part: ``doc_id``, ``item_id``, ``coverage`` (the share of the
     item's windows found) and ``other_values`` (whether numbers, names or units differ)."""
     wanted = benchmark_windows(benchmark, window_words)
     sizes = wanted.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
@@ -114,10 +128,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = W
         counted.where(F.size("places") > 0)
         .groupBy("doc_id", "item_id").agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_found"),
+            F.max(_longest_passage(F.col("places"), window_words)).alias("passage"),
             F.max("changed").alias("other_values"))
         .join(sizes, "item_id")
-        .select("doc_id", "item_id", (F.col("n_found") / F.col("n_windows")).alias("coverage"), "other_values")
-        .where(F.col("coverage") >= min_coverage)
+        .withColumn("coverage", F.col("n_found") / F.col("n_windows"))
+        .where((F.col("coverage") >= min_coverage) | (F.col("passage") >= passage_words))
+        .select("doc_id", "item_id", "coverage", "other_values")
     )
 
 

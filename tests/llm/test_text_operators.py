@@ -154,6 +154,14 @@ def test_benchmark_copies_with_other_punctuation_or_one_changed_value(spark):
     assert found[0] == (False, 1) and not found[1][0] and 0.5 < found[1][1] < 1
 
 
+def test_long_passages_of_benchmark_items(spark):
+    words = [f"w{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(59)]  # a made-up item
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = frame(spark, ["so " + " ".join(words[20:45]) + " then", " ".join(words[:12]) + " and " + " ".join(words[40:52])])
+    found = {r.doc_id: r.coverage for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
+    assert found == {0: 18 / 52}
+
+
 def test_token_totals_count_each_batch_once(spark, folder):
     schema = "doc_id long, source string, lang string, tokenizer string, tokens long"
     first = spark.createDataFrame([(1, "a", "en", "t1", 10), (2, "a", None, "t1", 5), (3, "b", "en", "t1", None)], schema)
