@@ -35,7 +35,7 @@ def word_tokenizer() -> str:
 
 
 def token_totals_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens by source, language and tokenizer, without the documents that reviewers called toxic."""
+    """Tokens by source, language and tokenizer, of all documents and of those not labelled toxic."""
     toxic = _table(spark, folder, "labels").where("toxic = 1")
     path = word_tokenizer()
     name = os.path.basename(path).removesuffix(".json")

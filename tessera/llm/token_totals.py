@@ -100,8 +100,10 @@ class TokenTotals:
 
 def corpus_token_totals(spark: SparkSession, docs: DataFrame, withdrawn: DataFrame, tokenizer_path: str,
                         tokenizer: str) -> DataFrame:
-    """Totals of a corpus: first estimated from text lengths, then revised to exact counts, then without the
-    ``withdrawn`` documents (``doc_id``)."""
+    """Totals of a whole corpus, first estimated from text lengths, then revised to exact counts.
+
+    ``kept_documents`` and ``kept_tokens`` are what is left of them once the ``withdrawn`` documents (``doc_id``) are
+    taken away."""
     folder = scratch_folder(spark, "token-totals")
     totals = TokenTotals(spark, f"{folder}/totals")
     length = F.coalesce("n_chars", F.length("text"), F.lit(0))
@@ -110,5 +112,9 @@ def corpus_token_totals(spark: SparkSession, docs: DataFrame, withdrawn: DataFra
     totals.commit("estimates", added(estimates))
     counts = snapshot(count_tokens(docs, tokenizer_path, tokenizer), f"{folder}/counts")
     totals.commit("exact counts", revised(estimates, counts))
+    whole = snapshot(totals.totals(), f"{folder}/whole")
     totals.commit("withdrawn", removed(counts.join(withdrawn.select("doc_id").distinct(), "doc_id", "left_semi")))
-    return totals.totals()
+    kept = totals.totals().withColumnsRenamed({"documents": "kept_documents", "tokens": "kept_tokens"})
+    sums = ["documents", "tokens", "kept_documents", "kept_tokens"]
+    return whole.unionByName(kept, allowMissingColumns=True).groupBy(GROUP).agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums])

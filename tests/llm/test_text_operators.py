@@ -178,6 +178,14 @@ def test_token_totals_count_each_batch_once(spark, folder):
     assert {tuple(r) for r in totals.totals().collect()} == {("a", "en", "t2", 1, 12), ("a", None, "t1", 1, 5)}
 
 
+def test_corpus_totals_are_those_of_all_documents(spark, tokenizer_path):
+    rows = [(1, "the cat", "en", "a", 7), (2, "the cat", "en", "a", 7), (3, "the cat", None, "b", None), (4, None, None, "b", 0)]
+    withdrawn = spark.createDataFrame([(2,), (3,), (3,), (4,), (9,)], "doc_id long")
+    found = token_totals.corpus_token_totals(spark, spark.createDataFrame(rows, DOCS), withdrawn, tokenizer_path, "t")
+    n = len(load_tokenizer(tokenizer_path).encode("the cat", add_special_tokens=False).ids)
+    assert {tuple(r) for r in found.collect()} == {("a", "en", "t", 2, 2 * n, 1, n), ("b", None, "t", 2, n, 0, 0)}
+
+
 def test_resampling_prefers_the_target_and_draws_exactly(spark):
     rows = [(k, "good plain words here" if k % 2 else "spam | spam | spam", None, None, 0) for k in range(200)]
     labels = spark.createDataFrame([(k, k % 2, 0) for k in range(60)] + [(61, None, 1)], "doc_id long, quality int, toxic int")
