@@ -235,19 +235,37 @@ def test_language_model_probabilities(spark):
 
 def test_seating_leaves_probabilities_whole():
     counts = np.array([5, 1, 40, 3], np.uint64)
-    part = language_model.Part({"part": 0, "words": np.arange(3, dtype=np.uint64).tobytes(),
-                                "word_of": np.array([0, 0, 1, 2], np.uint32).tobytes(),
-                                "contexts": np.array([0, 1, 0, 1], np.uint16).tobytes(), "counts": counts.tobytes()})
-    ones = np.ones(4, np.int64), np.ones(3, np.int64)
-    history = [language_model._as_totals(language_model._restaurant_totals(part, *ones))]
-    for _ in range(3):
-        *_, seating = part.seatings(history, 0.6)
+    # Two contexts of different classes.
+    contexts = np.array([0, 1 << language_model.CLASS_SHIFT], np.uint64)
+    part = language_model.Part({"part": 0, "word_cells": language_model.packed(np.array([2, 1, 1])),
+                                "contexts": contexts.tobytes(), "context_of": language_model.packed(np.array([0, 1, 0, 1])),
+                                "counts": counts.tobytes()})
+    seating = part.start()
+    history, taken = [], {}
+    for sweep in range(4):
         history.append(language_model._as_totals(language_model._restaurant_totals(part, *seating)))
+        taken[sweep] = np.bincount(part.context_of, weights=seating[0])
+        if sweep < 3:
+            *_, seating = part.seatings(history, taken, 0.6, 0.8)
     at = history[-1]
-    root = part.probabilities(*seating, at, 0.6)
+    root = part.probabilities(*seating[1:], at, 0.6)
     unknown = (1 + 0.6 * at.root_tables) / (at.words + 1) / (1 + at.root_customers)
     assert root.sum() + unknown == pytest.approx(1)
     assert (seating[0] >= 1).all() and (seating[0] <= part.counts).all()
+    parent = part.class_probabilities(*seating[:2], root, at, 0.8)
+    for k in (0, 1):
+        unseen = 1 - root[part.word_of[part.classes == k]].sum()
+        inherited = (1 + 0.8 * at.tables[k]) * unseen / (1 + at.customers[k])
+        assert parent[part.classes == k].sum() + inherited == pytest.approx(1)
+
+
+def test_each_preceding_word_is_a_context_of_its_own(spark):
+    # Made-up words: both preceding words end alike, but different words follow them.
+    rows = [(k, "xtion red" if k % 2 else "ytion blue", False) for k in range(80)]
+    rows += [(100, "xtion red", True), (101, "xtion blue", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    got = {r.doc_id: r.score for r in language_model.score_texts(spark, docs).collect()}
+    assert got[100] > got[101] + 1
 
 
 def test_digests_name_the_ids(spark, tokenizer_path):
