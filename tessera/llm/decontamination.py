@@ -10,9 +10,12 @@ the same new one; windows with other values do not count where that fails.
 
 A document holds a benchmark item if at least ``min_coverage`` of the item's
 windows occur in it, with consistent values, or if it holds ``passage_words`` of
-the item's words in a row, whatever share of the item that is.  Items with too few words for one
-window, or with hardly any words besides placeholders, cannot be told apart
-and are never reported; null texts and null ids of items neither.
+the item's words in a row, whatever share of the item that is.
+
+Templates of items with too few words for one window, or with hardly any words
+besides placeholders, cannot be told apart.  Such items are found by their exact
+words; a short one is a window as a whole.  Null texts and null ids of items are
+never reported, nor are items without words.
 
 Everything runs in Spark's own expressions.
 """
@@ -86,6 +89,20 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS, pl
         "window", "item_id", F.col("at").alias("item_at"), slots.alias("item_slots"))
 
 
+def _exact_words(text: Column) -> Column:
+    """A text's words in lower case, without the marks around them; signs such as + and = are words."""
+    marks = r"""[.,;:!?"'()]+"""
+    bare = F.regexp_replace(F.lower(spaced(text)), rf"(?<![^ ]){marks}|{marks}(?![^ ])", "")
+    return F.filter(F.split(bare, " "), lambda w: w != "")
+
+
+def _exact_windows(texts: DataFrame, key: str, window_words: int) -> DataFrame:
+    """``(key, at, window)`` for every so many exact words in a row."""
+    starts = F.sequence(F.lit(0), F.size("exact") - window_words)
+    hashes = F.transform(starts, lambda k: F.xxhash64(*[F.get("exact", k + j) for j in range(window_words)]))
+    return texts.select(key, F.posexplode(F.when(F.size("exact") >= window_words, hashes)).alias("at", "window"))
+
+
 def _longest_passage(places: Column, window_words: int) -> Column:
     """Words in the longest stretch that windows at these places cover without a gap."""
     def extend(seen: Column, at: Column) -> Column:
@@ -102,7 +119,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = W
     """One row per document and item it holds, whole or in part: ``doc_id``, ``item_id``, ``coverage`` (the share of the
     item's windows found) and ``other_values`` (whether numbers, names or units differ)."""
     wanted = benchmark_windows(benchmark, window_words)
-    sizes = wanted.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
+    terse = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").dropDuplicates(["item_id"]).join(
+        wanted.select("item_id").distinct(), "item_id", "left_anti").select("item_id", _exact_words(F.col("text")).alias("exact"))
+    length = F.least(F.size("exact"), F.lit(window_words))
+    # At most one length for each number of words up to that of a window.
+    exact = {r.n: _exact_windows(terse.where(length == r.n), "item_id", r.n).withColumnRenamed("at", "item_at")
+             for r in terse.select(length.alias("n")).where("n > 0").distinct().collect()}
+    sizes = wanted.select("item_id")
+    for windows in exact.values():
+        sizes = sizes.unionByName(windows.select("item_id"))
+    sizes = sizes.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
     passes = -(-wanted.count() // WINDOWS_PER_PASS) or 1
     doc_windows = template_windows(docs.where("text IS NOT NULL"), "doc_id", window_words)
     slots = _slots(F.split("spaced", " "), F.col("template"), F.col("at"), window_words)
@@ -113,6 +139,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = W
             "doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
             F.arrays_zip("item_slots", slots.alias("doc_slots")).alias("slots"))
         met = found if met is None else met.unionByName(found)
+    nothing = F.array(F.lit(None).cast("string"))
+    doc_words = docs.where("text IS NOT NULL").select("doc_id", _exact_words(F.col("text")).alias("exact"))
+    for n, windows in exact.items():
+        met = met.unionByName(_exact_windows(doc_words, "doc_id", n).join(windows, "window").select(
+            "doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
+            F.arrays_zip(nothing.alias("item_slots"), nothing.alias("doc_slots")).alias("slots")))
     # One alignment of an item within a document; where values differ, each must always become the same new one.
     differs = F.exists("slots", lambda s: ~s.item_slots.eqNullSafe(s.doc_slots))
     values = F.array_distinct(F.filter(F.flatten(F.collect_set(F.when(F.col("differs"), F.col("slots")))),

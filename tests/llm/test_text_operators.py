@@ -162,6 +162,14 @@ def test_long_passages_of_benchmark_items(spark):
     assert found == {0: 18 / 52}
 
 
+def test_short_benchmark_items_and_sums_are_found_by_their_words(spark):
+    # Made-up questions.
+    items = [(1, "Who wrote Hamlet?"), (2, "12 + 7 + 9 + 30 + 5 + 8 ="), (3, " ?! ")]
+    docs = frame(spark, ["They ask: who wrote Hamlet", "so 12 + 7 + 9 + 30 + 5 + 8 = 71", "12 + 7 + 9 + 31 + 5 + 8 =", "who wrote it ?!"])
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(0, 1, 1.0, False), (1, 2, 1.0, False)}
+
+
 def test_token_totals_count_each_batch_once(spark, folder):
     schema = "doc_id long, source string, lang string, tokenizer string, tokens long"
     first = spark.createDataFrame([(1, "a", "en", "t1", 10), (2, "a", None, "t1", 5), (3, "b", "en", "t1", None)], schema)
