@@ -118,7 +118,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           max_bits: int = MAX_BITS) -> DataFrame:
-    """Every row's ``doc_id``, ``fingerprint`` (long) and ``component_id``, the smallest id in its group."""
+    """Every row's ``doc_id``, ``fingerprint`` (long), ``component_id``, the smallest id in its group, and ``group``.
+
+    ``group`` is a fingerprint of the group, and tells groups apart also where different texts share an id.
+    """
     folder = scratch_folder(spark, "simhash")
     prints = snapshot(fingerprints(docs, shingle_words), f"{folder}/prints")
     links = snapshot(fingerprint_links(prints, max_bits), f"{folder}/links")
@@ -126,10 +129,11 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: i
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     grouped = firsts.join(groups, "fingerprint")
     component_firsts = grouped.groupBy("component").agg(F.min("first").alias("component_first"))
-    known = grouped.join(component_firsts, "component").select("fingerprint", "component_first")
+    known = grouped.join(component_firsts, "component").select("fingerprint", "component", "component_first")
     ids = firsts.join(known, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_first", "first").alias("component_id"))
-    return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+        "fingerprint", F.coalesce("component_first", "first").alias("component_id"),
+        F.coalesce("component", "fingerprint").alias("group"))
+    return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id", "group")
 
 
 def near_duplicates_of_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -142,9 +146,17 @@ def near_duplicates_of_documents(spark: SparkSession, docs: DataFrame) -> DataFr
 def first_of_each_group(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One row of ``docs`` per group of near-duplicates: that with the smallest ``doc_id``.
 
-    Documents without an id are each kept; of rows with the same id one is kept.
+    Documents without an id are each kept.  Rows that share an id are told apart by their fingerprints.
     """
-    groups = near_duplicate_groups(spark, docs.where("doc_id IS NOT NULL"))
-    firsts = groups.select(F.col("component_id").alias("doc_id")).distinct()
-    kept = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    groups = snapshot(near_duplicate_groups(spark, docs.where("doc_id IS NOT NULL")),
+                      f"{scratch_folder(spark, 'simhash-groups')}/groups")
+    firsts = groups.where("doc_id = component_id").groupBy("group", "doc_id").agg(F.min("fingerprint").alias("fingerprint"))
+    kept = docs.join(firsts, "doc_id", "left_semi")
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.take(1):
+        shared = kept.join(repeated, "doc_id", "left_semi").withColumn("text_hash", F.xxhash64("text"))
+        prints = fingerprints(shared.dropDuplicates(["text_hash"]), id_column="text_hash").withColumnRenamed("doc_id", "text_hash")
+        told_apart = shared.join(prints, "text_hash").join(firsts, ["doc_id", "fingerprint"], "left_semi")
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(
+            told_apart.dropDuplicates(["doc_id", "fingerprint"]).select(docs.columns))
     return kept.unionByName(docs.where("doc_id IS NULL"))

@@ -103,6 +103,14 @@ def test_simhash_groups_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_different_texts_with_one_id_are_all_kept(spark):
+    one, other = (" ".join(f"{c}{k}" for k in range(200)) for c in "vw")
+    rows = [(1, one), (1, other), (1, other), (2, one), (3, "something else"), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.first_of_each_group(spark, docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (1, other), (3, "something else"), (None, one)], key=str)
+
+
 def test_spanning_links_connect_dense_groups():
     prints = np.unique(np.random.default_rng(0).integers(0, 1 << 16, 3000))
     src, dst = simhash.spanning_links(prints, 2)
