@@ -212,10 +212,10 @@ def adjacency_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_component_sizes_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Component sizes written as ``label<TAB>size`` lines in one ordered file, read back."""
+    """Component sizes written as ``label<TAB>size`` lines in ordered part files, read back."""
     folder = scratch_folder(spark, "component-sizes-text")
     sizes = graph.count_by_label(_undirected_labels(spark, data_dir))
-    text_files.write_vertex_values(sizes, "component", "size", folder, sep="\t", single_file=True)
+    text_files.write_vertex_values(sizes, "component", "size", folder, sep="\t")
     return spark.read.text(folder).select(F.col("value").alias("line"))
 
 

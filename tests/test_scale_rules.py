@@ -54,6 +54,18 @@ def test_ordered_output_is_sorted_by_its_writing_tasks(spark, folder):
         assert len(parts) == 1 or not single
 
 
+def test_component_sizes_are_written_by_several_tasks(spark, monkeypatch):
+    labels = spark.range(2000).select("id", F.col("id").alias("component"))
+    monkeypatch.setattr(folder_queries, "_undirected_labels", lambda *_: labels)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files = sorted(folder_queries.write_component_sizes_text(spark, "").inputFiles())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    written = [int(r.line.split("\t")[0]) for f in files for r in spark.read.text(f).toDF("line").collect()]
+    assert len(files) > 1 and written == list(range(2000))
+
+
 def test_carriage_returns_within_lines_are_malformed(spark, folder):
     os.makedirs(f"{folder}/in")
     with open(f"{folder}/in/a.txt", "wb") as f:
