@@ -188,7 +188,7 @@ def nested_relaxation_round(edges: DataFrame, distances: DataFrame) -> DataFrame
     )
     lists = attach_in_edges(distances, collect_in_edges(edges))
     return lists.join(best, "id", "left").select(
-        "id", F.least("distance", "best").alias("distance"), "in_edges"
+        "id", best_candidate(F.col("distance"), F.array("best")).alias("distance"), "in_edges"
     )
 
 

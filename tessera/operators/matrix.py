@@ -249,6 +249,24 @@ def row_cosine_similarity(m: DataFrame, least_length: float = 1e-9) -> DataFrame
     )
 
 
+def score_rows(m: DataFrame, profiles: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``(i, profile, score)``: every row of M times every profile ``(j, profile, weight)`` it shares a column with.
+
+    NULL cells and weights take no part.  The profiles are few next to M, so they go to M's rows if their counted
+    number allows, and M is not shuffled before its scores are added up.
+    """
+    weights = profiles.select(F.col("j").alias("i"), F.col("profile").alias("j"), F.col("weight").alias("v"))
+    scores = matrix_multiply(m.where("v IS NOT NULL"), weights.where("v IS NOT NULL"),
+                             broadcast_max_rows=broadcast_max_rows)
+    return scores.select("i", F.col("j").alias("profile"), F.col("v").alias("score"))
+
+
+def best_profile(scores: DataFrame) -> DataFrame:
+    """``(i, profile, score)``: each row's profile with the highest score, of equal ones the smallest number."""
+    best = scores.groupBy("i").agg(F.max_by(F.struct("profile", "score"), F.struct("score", -F.col("profile"))).alias("best"))
+    return flatten_key(best, "best").select("i", "profile", "score")
+
+
 def union_tagged(m: DataFrame, n: DataFrame) -> DataFrame:
     """Both operands in one table, ``tag`` 0 for M rows and 1 for N rows."""
     def tagged(df: DataFrame, tag: int) -> DataFrame:

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import utc_day
 from tessera.functions.text import line_is_valid
 from tessera.operators import graph, matrix, network
+from tessera.operators.factors import leading_factors
+from tessera.operators.strong_components import strongly_connected_components as strong_components
 from tessera.plans import jobs
+from tessera.plans.stored_product import StoredProduct
 from tessera.session import scratch_folder
 from tessera.sources import catalog, text_files
 
@@ -138,6 +141,30 @@ def write_matrix_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_files.read_matrix_text(spark, folder)
 
 
+def low_rank_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """M's ten leading singular values; the tables ``m_left_vectors`` and ``m_right_vectors`` hold their vectors."""
+    values, left, right = leading_factors(spark, _m(spark, data_dir), count=10)
+    folder = scratch_folder(spark, "tables")
+    catalog.store_table(left, "m_left_vectors", f"{folder}/left")
+    catalog.store_table(right, "m_right_vectors", f"{folder}/right")
+    return values
+
+
+def score_rows_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best scoring profile of each row of M; the table ``m_row_scores`` holds all scores."""
+    profiles = table(spark, data_dir, "profiles").select("j", "profile", "weight")
+    scores = matrix.score_rows(_m(spark, data_dir), profiles)
+    return matrix.best_profile(catalog.store_table(scores, "m_row_scores", scratch_folder(spark, "tables")))
+
+
+def refresh_product_with_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store M x N, merge the landed N lines into it, and report the changed cells."""
+    m, folder = _m(spark, data_dir), scratch_folder(spark, "stored-product")
+    StoredProduct(spark, folder).create(matrix.matrix_multiply(m, _n(spark, data_dir)))
+    lines = _raw(spark, data_dir, "n").drop("dataset")
+    return jobs.refresh_product(spark, folder, m, lines, strict=False, quarantine_path=f"{folder}/quarantine")
+
+
 # ---------------------------------------------------------------- adjacency graph
 
 
@@ -196,6 +223,18 @@ def component_labels_5_rounds_undirected(spark: SparkSession, data_dir: str) ->
     return _undirected_labels(spark, data_dir, max_rounds=5)
 
 
+def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertices that reach each other along listed edges, labelled by the smallest of their ids."""
+    adjacency = _adjacency(spark, data_dir)
+    return strong_components(spark, graph.adjacency_to_edges(adjacency), adjacency.select("id"))
+
+
+def component_growth_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertices, components and the largest component of all adjacency lines landed by the end of each day."""
+    lines = _raw(spark, data_dir, "adjacency").drop("dataset")
+    return jobs.component_growth_lines(spark, lines, strict=False, quarantine_path=scratch_folder(spark, "quarantine"))
+
+
 def adjacency_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One edge per listed neighbour."""
     return _edges(spark, data_dir)
@@ -242,9 +281,10 @@ def shortest_paths_4_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relax_edges_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One relaxation of every edge from vertex 0 at distance 0."""
-    start = spark.range(1).select(F.lit(0).cast("bigint").alias("id"), F.lit(0).cast("bigint").alias("distance"))
-    return graph.relax_edges(_links(spark, data_dir), start)
+    """One relaxation of every edge from vertex 0 at distance 0 and all others unreached."""
+    links, source = _links(spark, data_dir), spark.range(1).select("id")
+    start = graph.seed_distances(graph.all_vertices(links, source), source=0)
+    return graph.reachable(graph.relax_edges(links, start))
 
 
 def collect_in_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -417,3 +417,36 @@ SELECT m.i, count(*) AS products, count(DISTINCT (m.j, n.j)) AS summed_per_index
 FROM m_cells m JOIN n_cells n ON m.j = n.i
 GROUP BY m.i
 """
+
+ROW_PROFILES_SQL = """
+WITH scores AS (
+    SELECT m.i, p.profile, SUM(m.v * p.weight) AS score
+    FROM m_cells m JOIN profiles p ON m.j = p.j
+    WHERE m.v IS NOT NULL AND p.weight IS NOT NULL
+    GROUP BY m.i, p.profile
+)
+SELECT i, profile, score FROM scores
+QUALIFY row_number() OVER (PARTITION BY i ORDER BY score DESC, profile) = 1
+"""
+
+REFRESHED_CELLS_SQL = f"""
+WITH added AS (
+    SELECT m.i, l.j, SUM(m.v * l.v) AS v
+    FROM m_cells m JOIN ({_PARSED_CELLS}) AS l ON m.j = l.i WHERE l.dataset = 'n' GROUP BY m.i, l.j
+)
+SELECT a.i, a.j, p.i IS NOT NULL AS existed, p.v AS old_v, coalesce(p.v + a.v, p.v, a.v) AS new_v
+FROM added a LEFT JOIN ({SPARSE_PRODUCT_SQL}) AS p ON p.i = a.i AND p.j = a.j
+"""
+
+# Reaching is worked out for every pair, so this suits small graphs only.
+STRONG_COMPONENTS_SQL = """
+WITH RECURSIVE edges AS (
+    SELECT DISTINCT id AS src, dst FROM (SELECT id, unnest(neighbors) AS dst FROM adjacency) WHERE dst IS NOT NULL
+), vertices AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges UNION SELECT id FROM adjacency),
+reach(id, other) AS (
+    SELECT id, id FROM vertices UNION SELECT r.id, e.dst FROM reach r JOIN edges e ON r.other = e.src
+)
+SELECT r.id, min(r.other) AS component
+FROM reach r JOIN reach back ON back.id = r.other AND back.other = r.id
+GROUP BY r.id
+"""

@@ -29,9 +29,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import utc_day
 from tessera.operators import graph, matrix
+from tessera.operators.growth import component_growth
+from tessera.plans.stored_product import StoredProduct
 from tessera.session import scratch_folder
 from tessera.sources import catalog
+from tessera.sources.snapshots import snapshot
 from tessera.sources.text_files import (
     check_lines,
     malformed_lines,
@@ -64,20 +68,24 @@ def matrix_operands(m_lines: DataFrame, n_lines: DataFrame, strict: bool = True,
 
 
 def multiply_lines(m_lines: DataFrame, n_lines: DataFrame, output_path: str, strict: bool = True,
-                   quarantine_path: str | None = None, mode: str = "errorifexists") -> DataFrame:
+                   quarantine_path: str | None = None, mode: str = "errorifexists",
+                   broadcast_max_rows: int | None = None) -> DataFrame:
     """Multiply M and N given as lines tables and write the product file."""
     m, n = matrix_operands(m_lines, n_lines, strict, quarantine_path)
-    product = matrix.matrix_multiply(m, n)
+    product = matrix.matrix_multiply(m, n, broadcast_max_rows=broadcast_max_rows)
     write_matrix(product, output_path, mode=mode)
     return product
 
 
 def multiply_matrix_files(spark: SparkSession, m_path: str, n_path: str, output_path: str,
                           strict: bool = True, quarantine_path: str | None = None,
-                          mode: str = "errorifexists") -> None:
-    """Read M and N text, multiply, and write ordered header-less ``i,j,v`` lines."""
+                          mode: str = "errorifexists", broadcast_max_rows: int | None = None) -> None:
+    """Read M and N text, multiply, and write ordered header-less ``i,j,v`` lines.
+
+    For an N much smaller than M, ``broadcast_max_rows`` sends N to M's rows if it has at most that many.
+    """
     multiply_lines(read_lines(spark, m_path), read_lines(spark, n_path), output_path,
-                   strict=strict, quarantine_path=quarantine_path, mode=mode)
+                   strict=strict, quarantine_path=quarantine_path, mode=mode, broadcast_max_rows=broadcast_max_rows)
 
 
 def product_table_and_stats(spark: SparkSession, m_path: str, n_path: str, m_table: str = "m",
@@ -110,6 +118,30 @@ def product_table_from_lines(spark: SparkSession, m_lines: DataFrame, n_lines: D
     return matrix.matrix_stats(product)
 
 
+def refresh_product(spark: SparkSession, product_folder: str, m: DataFrame, new_lines: DataFrame,
+                    strict: bool = True, quarantine_path: str | None = None) -> DataFrame:
+    """Add newly landed N lines to the stored product of M and N; see ``StoredProduct.merge``.
+
+    The lines' own numbers and contents name the batch, so a rerun on the same lines changes nothing.
+    """
+    _valid_lines(new_lines.withColumn("dataset", F.lit("n")), strict, quarantine_path)
+    marks = new_lines.agg(F.count(F.lit(1)), F.sum(F.xxhash64("line_id", "line").cast("decimal(38,0)"))).first()
+    return StoredProduct(spark, product_folder).merge(
+        f"{marks[0]} lines, {marks[1] or 0}", m, parse_matrix_lines(new_lines).select("i", "j", "v"))
+
+
+def component_growth_lines(spark: SparkSession, lines: DataFrame, strict: bool = True,
+                           quarantine_path: str | None = None) -> DataFrame:
+    """Vertices, components and the largest component by landing day, from adjacency lines with ``landed_at``."""
+    _valid_lines(lines.withColumn("dataset", F.lit("adjacency")), strict, quarantine_path)
+    days = lines.select("line_id", utc_day(F.col("landed_at")).alias("day"))
+    landed = snapshot(parse_adjacency_lines(lines).join(days, "line_id").select("id", "neighbors", "day"),
+                      f"{scratch_folder(spark, 'landed')}/adjacency")
+    edges = landed.select(F.col("id").alias("a"), F.explode("neighbors").alias("b"), "day")
+    vertices = landed.select("id", "day").unionByName(edges.select(F.col("b").alias("id"), "day"))
+    return component_growth(spark, edges, vertices)
+
+
 def component_sizes_lines(spark: SparkSession, lines: DataFrame, output_path: str, state_folder: str,
                           rounds: int | None = 5, strict: bool = True, quarantine_path: str | None = None,
                           mode: str = "errorifexists", stop_after_rounds: int | None = None) -> DataFrame | None:

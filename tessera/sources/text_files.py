@@ -28,6 +28,8 @@ from tessera.functions.text import (
     parse_integer,
     strip_one_cr,
 )
+from tessera.operators.graph import sort_vertices
+from tessera.operators.matrix import sort_cells
 
 
 class MalformedLineError(ValueError):
@@ -162,13 +164,9 @@ def read_untyped(spark: SparkSession, path: str | list[str], names: tuple[str, .
 # ---------------------------------------------------------------- writers
 
 
-def _write_lines(lines: DataFrame, path: str, mode: str, single_file: bool, order: list[str]) -> None:
-    """One sorted file, or part files that are sorted when read in the order of their names."""
-    if single_file:
-        ordered = lines.repartition(1).sortWithinPartitions(*order)
-    else:
-        ordered = lines.orderBy(*order)
-    ordered.select("line").write.mode(mode).text(path)
+def _one_file(rows: DataFrame, *order: str) -> DataFrame:
+    """All rows in one sorted partition, so that one task writes them to one file."""
+    return rows.repartition(1).sortWithinPartitions(*order)
 
 
 def write_matrix(m: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
@@ -176,15 +174,15 @@ def write_matrix(m: DataFrame, path: str, mode: str = "errorifexists", single_fi
 
     ``single_file`` writes one part file, in a single task.
     """
-    lines = m.select("i", "j", delimited_line("i", "j", "v").alias("line"))
-    _write_lines(lines, path, mode, single_file, ["i", "j"])
+    ordered = _one_file(m, "i", "j") if single_file else sort_cells(m)
+    ordered.select(delimited_line("i", "j", "v").alias("line")).write.mode(mode).text(path)
 
 
 def write_vertex_values(df: DataFrame, key: str, value: str, path: str, sep: str,
                         mode: str = "errorifexists", single_file: bool = False) -> None:
     """Two-column ``key<sep>value`` lines: TAB for component sizes, space for distances.  Ordered by ``key``."""
-    lines = df.select(key, delimited_line(key, value, sep=sep).alias("line"))
-    _write_lines(lines, path, mode, single_file, [key])
+    ordered = _one_file(df, key) if single_file else sort_vertices(df, key)
+    ordered.select(delimited_line(key, value, sep=sep).alias("line")).write.mode(mode).text(path)
 
 
 def read_vertex_values(spark: SparkSession, path: str, sep: str, key: str, value: str) -> DataFrame:

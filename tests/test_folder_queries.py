@@ -9,7 +9,7 @@ import pytest
 from tessera.plans import folder_queries as q
 from tessera.plans import folder_queries_sql as sql
 
-TABLES = ("m_cells", "n_cells", "adjacency", "links", "raw_lines")
+TABLES = ("m_cells", "n_cells", "adjacency", "links", "raw_lines", "profiles")
 
 CASES = [
     (q.matrix_multiply, sql.SPARSE_PRODUCT_SQL),
@@ -37,6 +37,11 @@ CASES = [
     (q.shortest_path_routes, sql.ROUTES_SQL),
     (q.triangle_counts, sql.TRIANGLES_SQL),
     (q.row_cosine_similarity, sql.ROW_COSINES_SQL),
+    (q.score_rows_by_profile, sql.ROW_PROFILES_SQL),
+    (q.refresh_product_with_new_lines, sql.REFRESHED_CELLS_SQL),
+    (q.strongly_connected_components, sql.STRONG_COMPONENTS_SQL),
+    (q.relax_edges_round, sql.RELAX_ROUND_SQL),
+    (q.nested_relaxation_round, sql.NESTED_RELAX_ROUND_SQL),
     (q.quarantine_malformed_lines, sql.MALFORMED_LINES_SQL),
     (q.parse_adjacency_lines, sql.PARSED_ADJACENCY_SQL),
     (q.read_untyped_cells, sql.UNTYPED_CELLS_SQL),
