@@ -14,7 +14,7 @@ indices explicitly when that is not enough.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 CELL_COLUMNS = ("i", "j", "v")
@@ -103,7 +103,21 @@ def suggest_join_partitions(m: DataFrame, n: DataFrame, products_per_partition:
     return max(1, -(-total // products_per_partition))
 
 
-def _balanced_join(m: DataFrame, n: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+def _few_products(m: DataFrame, n: DataFrame, tasks: int) -> tuple[int, list] | None:
+    """The number of products and the indices that make the most, in one job; None if they need more than ``tasks``.
+
+    Fewer than ``tasks * PIECES_PER_TASK`` indices can make more than a piece, so no more are fetched.
+    """
+    counted = Observation("products")
+    most = product_join_fanout(m, n).observe(
+        counted, F.sum(F.col("products").cast("decimal(38,0)")).alias("total")
+    ).orderBy(F.col("products").desc()).limit(tasks * PIECES_PER_TASK).collect()
+    total = int(counted.get["total"] or 0)
+    return None if total > tasks * PRODUCTS_PER_TASK else (total, most)
+
+
+def _balanced_join(m: DataFrame, n: DataFrame, left: DataFrame, right: DataFrame,
+                   stored: tuple[DataFrame, DataFrame]) -> DataFrame:
     """The join with about as many products in each task.
 
     An index that makes more than a task's share is cut into a grid: its M rows
@@ -112,14 +126,28 @@ def _balanced_join(m: DataFrame, n: DataFrame, left: DataFrame, right: DataFrame
     to all column groups and each N row to all row groups, and every pair of
     rows still meets once.  There are fewer indices with more than a piece than
     there are pieces, so their table is small enough to broadcast.
+
+    ``stored`` are the operands as they were before repeated coordinates were added up.  Their rows are counted
+    first, which takes no shuffle of cells and never tells too few products; only if these are many are the
+    operands themselves counted.
     """
-    fanout = product_join_fanout(m, n)
-    total, most = fanout.agg(F.sum(F.col("products").cast("decimal(38,0)")), F.max("products")).first()
-    total = int(total or 0)
-    tasks = max(int(m.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // PRODUCTS_PER_TASK))
-    piece = max(total // (tasks * PIECES_PER_TASK), MIN_PIECE)
-    if (most or 0) <= piece:
-        return left.repartition(tasks, "k").join(right.repartition(tasks, "k"), "k").select("i", "k", "j", "mv", "nv")
+    spark = m.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    few = _few_products(*stored, tasks)
+    if few:
+        total, indices = few
+        piece = max(total // (tasks * PIECES_PER_TASK), MIN_PIECE)
+        heavy = [row for row in indices if row.products > piece]
+        if not heavy:
+            return left.join(right, "k").select("i", "k", "j", "mv", "nv")
+        fanout = spark.createDataFrame(heavy, "k long, m_rows long, n_rows long, products long")
+    else:
+        fanout = product_join_fanout(m, n)
+        total, most = fanout.agg(F.sum(F.col("products").cast("decimal(38,0)")), F.max("products")).first()
+        tasks = max(tasks, -(-int(total or 0) // PRODUCTS_PER_TASK))
+        piece = max(int(total or 0) // (tasks * PIECES_PER_TASK), MIN_PIECE)
+        if (most or 0) <= piece:
+            return left.repartition(tasks, "k").join(right.repartition(tasks, "k"), "k").select("i", "k", "j", "mv", "nv")
     pieces = F.col("products") / piece
     rows = F.least(F.greatest(F.round(F.sqrt(pieces * F.col("m_rows") / F.col("n_rows"))), F.lit(1)), pieces)
     grid = fanout.where(F.col("products") > piece).select(
@@ -142,7 +170,7 @@ def _balanced_join(m: DataFrame, n: DataFrame, left: DataFrame, right: DataFrame
 
 def join_cells(m: DataFrame, n: DataFrame, strategy: str | None = None,
                salted_buckets: int = 0, hot_min_products: int = 1 << 24,
-               join_partitions: int | None = None) -> DataFrame:
+               join_partitions: int | None = None, stored: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Many-to-many inner join of M's columns to N's rows: ``(i, k, j, mv, nv)``.
 
     By default the join is balanced by the products it makes: they are counted
@@ -153,11 +181,12 @@ def join_cells(m: DataFrame, n: DataFrame, strategy: str | None = None,
     join keys, whatever the partition sizes.  ``join_partitions`` fixes the
     number of join tasks (see ``suggest_join_partitions``); both operands are
     hash-partitioned on the join keys once, into that many partitions.
+    ``stored`` may name tables with at least the operands' rows per index that are quicker to count.
     """
     left, right = _operands(m, n)
     keys = ["k"]
     if not (salted_buckets or join_partitions or strategy):
-        return _balanced_join(m, n, left, right)
+        return _balanced_join(m, n, left, right, stored or (m, n))
     if salted_buckets > 1:
         left, right = _salt_hot_indices(left, right, hot_indices(m, n, hot_min_products), salted_buckets)
         keys = ["k", "salt"]
@@ -168,7 +197,8 @@ def join_cells(m: DataFrame, n: DataFrame, strategy: str | None = None,
     return left.join(right, keys, "inner").select("i", "k", "j", "mv", "nv")
 
 
-def join_cells_broadcast(m: DataFrame, n: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_cells_broadcast(m: DataFrame, n: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                         stored: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The join with N replicated to every task, if N is proven small.
 
     N's rows are counted first; above ``max_rows`` the shuffle join is used.
@@ -176,7 +206,7 @@ def join_cells_broadcast(m: DataFrame, n: DataFrame, max_rows: int = DEFAULT_BRO
     if cells(n).count() <= max_rows:
         left, right = _operands(m, n)
         return left.join(F.broadcast(right), "k", "inner").select("i", "k", "j", "mv", "nv")
-    return join_cells(m, n)
+    return join_cells(m, n, stored=stored)
 
 
 def partial_products(m: DataFrame, n: DataFrame, **join_options) -> DataFrame:
@@ -211,12 +241,13 @@ def matrix_multiply(m: DataFrame, n: DataFrame, broadcast_max_rows: int | None =
     a coordinate stored many times no longer multiplies the join's output by
     its number of copies.
     """
+    stored = cells(m), cells(n)
     if merge_repeats:
-        m, n = sum_cells(cells(m)), sum_cells(cells(n))
+        m, n = sum_cells(stored[0]), sum_cells(stored[1])
     if broadcast_max_rows is not None:
-        joined = join_cells_broadcast(m, n, broadcast_max_rows)
+        joined = join_cells_broadcast(m, n, broadcast_max_rows, stored)
     else:
-        joined = join_cells(m, n, **join_options)
+        joined = join_cells(m, n, stored=stored, **join_options)
     products = joined.select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
     return sum_cells(products)
 

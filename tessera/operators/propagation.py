@@ -48,6 +48,10 @@ from tessera.sources.snapshots import RoundStore, path_exists
 # Frontier rows that may be broadcast; the frontier is counted before it is used.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# Round from which an unbounded distance run notes which vertex sent each improvement.  Vertices on a negative cycle
+# improve again and again, so it is enough to begin some rounds before the first check.
+FIRST_SENDER_ROUND = 33
+
 # First round at which an unbounded distance run looks for a cycle among its
 # predecessor pointers; later checks double the round.  Runs without a
 # negative cycle usually settle before it and pay nothing.
@@ -156,7 +160,7 @@ def _merge(state: DataFrame, offers: DataFrame, shortcut: bool, track_parents: b
         merged = both.groupBy("id").agg(F.min("old").alias("old"), F.min("offer").alias("offer")).select(
             "id", "old", none.alias("parent"), F.least("old", "offer").alias("value"), none.alias("sender"))
         return _settled(state, merged, shortcut, track_parents)
-    parent = F.col("parent") if track_parents else none
+    parent = F.col("parent") if "parent" in state.columns else none
     no_offer = F.lit(None).cast("struct<offer:bigint,src:bigint>")
     both = state.select(
         "id", F.col("value").alias("old"), parent.alias("parent"), no_offer.alias("best")
@@ -184,7 +188,13 @@ def _settled(state: DataFrame, merged: DataFrame, shortcut: bool, track_parents:
         )
         # Pointer jumping: a vertex also takes the label its label held in the
         # previous round, which shortens the way to the component's least id.
-        jumps = state.select(F.col("id").alias("value"), F.col("value").alias("jump"))
+        # Only vertices that some vertex names and whose own label is not final
+        # are looked up.  Once a giant component shares one label these are few,
+        # so adaptive execution broadcasts them and its vertices stay where they
+        # are, instead of all going to the task of their label.
+        named = state.select(F.col("value").alias("id")).distinct()
+        jumps = state.where("value < id").join(named, "id", "left_semi").select(
+            F.col("id").alias("value"), F.col("value").alias("jump"))
         merged = merged.join(jumps, "value", "left").select(
             "id", "old", "parent", "sender", F.least("value", "jump").alias("value")
         )
@@ -303,8 +313,6 @@ def propagate_minimum(
     if resumed is None:
         sends = F.max("changed") if "changed" in start.columns else F.lit(True)
         seed = start.groupBy("id").agg(F.min("value").alias("value"), sends.alias("changed"))
-        if detect_negative_cycles:
-            seed = seed.withColumn("parent", F.lit(None).cast("bigint"))
         round_no = 0
         state, info = _write_round(store, 0, seed)
     else:
@@ -328,7 +336,8 @@ def propagate_minimum(
             frontier = state.where("changed")
             offers = _frontier_offers(frontier, cached, hubs, info.changed, partitions, broadcast_rows)
             round_no += 1
-            state, info = _write_round(store, round_no, _merge(state, offers, shortcut, detect_negative_cycles))
+            senders = detect_negative_cycles and round_no >= FIRST_SENDER_ROUND
+            state, info = _write_round(store, round_no, _merge(state, offers, shortcut, senders))
             if detect_negative_cycles and info.changed > 0 and (
                 round_no >= info.reached
                 or (info.least is not None and info.least < floor)
