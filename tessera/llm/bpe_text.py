@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tessera.llm.text_batches import map_texts, text_slices
+from tessera.llm.text_batches import map_texts, return_memory, text_slices
 from tessera.llm.word_encoder import load_tokenizer, word_encoder
 
 PIECE_CHARS = 32_768
@@ -150,15 +150,17 @@ def encode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text
             at += len(text)
         whole_text = "".join(rows["text"].to_pylist())
         ids = join_all(load_tokenizer(tokenizer_path), pieces, whole_text).ids
+        del pieces, whole_text
+        return_memory()
         return pa.table([rows["id"][:1], pa.array([ids.tobytes()], pa.binary())], ["id", "token_ids"])
 
     short = map_texts(texts.where(~long), whole, f"id {id_type}, token_ids binary")
     pieces = (
         texts.where(long).withColumn("text_no", F.monotonically_increasing_id())
-        .mapInArrow(cut, f"id {id_type}, text string, text_no long, piece long")
-        .repartition("text_no", "piece")
-        .mapInArrow(encode_pieces, f"id {id_type}, text string, text_no long, piece long, ids binary, spans binary")
     )
+    pieces = map_texts(pieces, cut, f"id {id_type}, text string, text_no long, piece long").repartition("text_no", "piece")
+    pieces = map_texts(pieces, encode_pieces,
+                       f"id {id_type}, text string, text_no long, piece long, ids binary, spans binary")
     parted = pieces.groupBy("text_no").applyInArrow(joined, f"id {id_type}, token_ids binary")
     return short.unionByName(parted).withColumnRenamed("id", id_column)
 

@@ -170,6 +170,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = W
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    leaks = benchmark_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    """The documents that hold no benchmark item of at least ``WINDOW_WORDS`` words.
+
+    Shorter items, such as "What is it?", are ordinary speech that clean documents hold too.  ``benchmark_leaks``
+    reports them, but no document goes for them.  Rows are told apart by id and text, so texts that share an id or
+    have none are judged one by one.
+    """
+    telling = benchmark.where(F.size(_exact_words(F.col("text"))) >= WINDOW_WORDS)
+    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
+    leaks = benchmark_leaks(keyed, telling).select(
+        F.col("doc_id.doc_id").alias("leaked_id"), F.col("doc_id.text_hash").alias("leaked_text")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("leaked_id")) & (F.xxhash64("text") == F.col("leaked_text"))
+    return docs.join(leaks, same, "left_anti")

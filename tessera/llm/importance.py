@@ -7,6 +7,10 @@ buckets' probabilities under both models, times a sharpness.  Adding Gumbel nois
 the weights and taking the largest sums draws texts without replacement, each
 with a chance in proportion to its exponentiated weight.
 
+The target model learns from all documents labelled as targets, or from
+``MOST_TARGETS`` of them chosen by a hash of their ids if there are more.  The
+other model and the weights cover every text.
+
 Noise depends on the document's id and a seed, so a draw can be repeated.
 Texts that are null or have no words weigh 0, like a text that both models find
 equally likely.  Rows with equal ids are drawn one by one.
@@ -30,6 +34,8 @@ from tessera.sources.snapshots import snapshot
 BUCKETS = 1 << 16
 SHARPNESS = 20.0
 SEED = 11
+#: Labelled documents that the target model learns from at most.  Their ids are sent to every task.
+MOST_TARGETS = 500_000
 
 
 def ngram_buckets(texts: pa.Array, buckets: int = BUCKETS) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +116,7 @@ def resample(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFra
     good = F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))
     judged = labels.groupBy("doc_id").agg(F.min(good).alias("is_target"))
     share = judged.agg(F.avg(F.col("is_target").cast("double"))).first()[0] or 0.0
-    targets = judged.where("is_target")
-    marked = docs.select("doc_id", "text").join(targets, "doc_id", "left").select(
+    targets = judged.where("is_target").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TARGETS)
+    marked = docs.select("doc_id", "text").join(F.broadcast(targets), "doc_id", "left").select(
         "doc_id", "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
     return gumbel_top(spark, weigh(docs, log_ratios(marked)), share)

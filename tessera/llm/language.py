@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from tessera.llm.text_batches import map_texts, text_slices
+from tessera.llm.text_batches import keep_one, map_texts, text_slices
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
@@ -70,9 +70,8 @@ class SequenceVectors:
         return self._bound[[self._place[t] for t in triples]].astype(np.float32)
 
 
-@lru_cache(maxsize=2)
 def _vectors(dimensions: int) -> SequenceVectors:
-    return SequenceVectors(dimensions)
+    return keep_one(("letter vectors", dimensions), lambda: SequenceVectors(dimensions))
 
 
 def letter_triples(text: str) -> tuple[np.ndarray, np.ndarray]:

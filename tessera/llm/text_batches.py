@@ -8,7 +8,9 @@ slice and the longest text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import ctypes
+from collections.abc import Callable, Hashable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,28 @@ from pyspark.sql.types import StructType
 BATCH_BYTES = 8 << 20
 SLICE_BYTES = 4 << 20
 
+_kept: dict[Hashable, object] = {}
+
+
+def keep_one(key: Hashable, make: Callable[[], object]) -> object:
+    """A large helper that a Python worker keeps from task to task; the helper of another operator goes."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
+@lru_cache(maxsize=1)
+def _trim() -> Callable[[int], int]:
+    """The C library's call that returns freed memory to the system, where there is one."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
+
+def return_memory() -> None:
+    """Give back what was freed: workers outlive their tasks, and keep freed memory until told otherwise."""
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
+
 
 def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
               schema: StructType | str) -> DataFrame:
@@ -28,16 +52,17 @@ def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     """
     rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
-    def returning_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Workers outlive their tasks, and Arrow keeps what it has freed until told to return it.
-        for batch in batches:
-            yield batch
-            del batch
-            pa.default_memory_pool().release_unused()
-
     return rows.mapInArrow(lambda batches: function(returning_memory(batches)), schema)
 
 
+def returning_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, with the memory that each took given back after it."""
+    for batch in batches:
+        yield batch
+        del batch
+        return_memory()
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of ``batch`` with at most ``limit`` bytes of text, one row at least."""
     if not batch.num_rows:

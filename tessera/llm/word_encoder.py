@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tessera.llm.text_batches import python_values, ragged_take
+from tessera.llm.text_batches import keep_one, python_values, ragged_take
 
 #: Words kept at once; the less used half goes when the store is full.
 KEPT_WORDS = 400_000
@@ -38,10 +38,9 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
-@lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
     """The worker's encoder for a tokenizer file; its known words outlive a task."""
-    return WordEncoder(path)
+    return keep_one(("known words", path), lambda: WordEncoder(path))
 
 
 class WordEncoder:

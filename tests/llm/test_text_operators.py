@@ -170,6 +170,18 @@ def test_long_passages_of_benchmark_items(spark):
     assert found == {0: 18 / 52}
 
 
+def test_removal_spares_ordinary_speech_and_tells_texts_apart(spark):
+    # Made-up questions.
+    item = "How many green bottles were still standing on the old garden wall after three of them fell"
+    benchmark = spark.createDataFrame([(1, "Why?"), (2, "What is it?"), (3, item)], "item_id long, text string")
+    rows = [(1, "He asked why the sun rises in the east."), (2, "Nobody knows what is it that moves them"),
+            (3, f"so {item}"), (3, "a clean text under the same id"), (None, item), (None, "clean"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {tuple(r) for r in decontamination.remove_leaks(docs, benchmark).collect()}
+    assert kept == {rows[k] for k in (0, 1, 3, 5, 6)}
+    assert {r.item_id for r in decontamination.benchmark_leaks(docs, benchmark).collect()} == {1, 2, 3}
+
+
 def test_short_benchmark_items_and_sums_are_found_by_their_words(spark):
     # Made-up questions.
     items = [(1, "Who wrote Hamlet?"), (2, "12 + 7 + 9 + 30 + 5 + 8 ="), (3, " ?! ")]
