@@ -33,6 +33,8 @@ MIN_COVERAGE = 0.5
 PASSAGE_WORDS = 13
 #: Benchmark windows sent to every task at once; larger benchmarks take several passes.
 WINDOWS_PER_PASS = 200_000
+#: Windows that share the words they are compared by.
+STRETCH_WINDOWS = 32
 
 # Placeholders: characters for private use, which plain text does not have.
 NUMBER, NAME, UNIT = "\ue000", "\ue001", "\ue002"
@@ -59,34 +61,46 @@ def template(text: Column) -> Column:
 
 
 def template_windows(texts: DataFrame, key: str, window_words: int) -> DataFrame:
-    """``(key, words, at, window)``: all words of the text, and each window's place and hash."""
-    starts = F.sequence(F.lit(0), F.size("template") - window_words)
-    hashes = F.transform(starts, lambda k: F.xxhash64(*[F.get("template", k + j) for j in range(window_words)]))
+    """``(key, words, template, place, at, window)``: each window's place in the text and its hash.
+
+    ``words`` and ``template`` are a short stretch of the text, in which the window starts at ``place``.  So a window's
+    row stays small, however long its text is.
+    """
+    def stretch(words: str, start: Column) -> Column:
+        end = F.least(start + STRETCH_WINDOWS + window_words - 1, F.size(words))
+        return F.transform(F.sequence(start, end - 1), lambda k: F.get(words, k)).alias(words)
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size("template") - window_words, F.lit(0)), F.lit(STRETCH_WINDOWS))
+    stretches = F.transform(starts, lambda s: F.struct(s.alias("start"), stretch("words", s), stretch("template", s)))
     # Not a filter: Spark would move it below the template and work that out twice.
-    hashes = F.when(F.size("template") >= window_words, hashes)
+    stretches = F.when(F.size("template") >= window_words, stretches)
+    places = F.sequence(F.lit(0), F.size("template") - window_words)
+    hashes = F.transform(places, lambda k: F.xxhash64(*[F.get("template", k + j) for j in range(window_words)]))
     return (
         texts.select(key, spaced(F.col("text")).alias("spaced"))
-        .select(key, "spaced", F.split(template(F.col("spaced")), " ").alias("template"))
-        .select(key, "spaced", "template", F.posexplode(hashes).alias("at", "window"))
+        .select(key, F.split("spaced", " ").alias("words"), F.split(template(F.col("spaced")), " ").alias("template"))
+        .select(key, F.inline(stretches))
+        .select("*", F.posexplode(hashes).alias("place", "window"))
+        .withColumn("at", F.col("start") + F.col("place"))
     )
 
 
-def _slots(words: Column, shape: Column, at: Column, window_words: int) -> Column:
+def _slots(window_words: int) -> Column:
     """A window's words where the template has placeholders, in lower case and without punctuation, and null elsewhere."""
+    places = [F.col("place") + j for j in range(window_words)]
     return F.array(*[
-        F.when(F.get(shape, at + j).isin(NUMBER, NAME, UNIT),
-               F.regexp_replace(F.lower(F.get(words, at + j)), PUNCTUATION, "")) for j in range(window_words)])
+        F.when(F.get("template", k).isin(NUMBER, NAME, UNIT),
+               F.regexp_replace(F.lower(F.get("words", k)), PUNCTUATION, "")) for k in places])
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS, plain_words: int = PLAIN_WORDS) -> DataFrame:
     """``(window, item_id, item_at, item_slots)`` for every window that says enough."""
     found = template_windows(benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").dropDuplicates(["item_id"]),
                              "item_id", window_words)
-    slots = _slots(F.split("spaced", " "), F.col("template"), F.col("at"), window_words)
-    marks = F.filter(F.slice("template", F.col("at") + 1, window_words),
+    marks = F.filter(F.slice("template", F.col("place") + 1, window_words),
                      lambda w: ~w.isin(NUMBER, NAME, UNIT, ""))
     return found.where(F.size(marks) >= plain_words).select(
-        "window", "item_id", F.col("at").alias("item_at"), slots.alias("item_slots"))
+        "window", "item_id", F.col("at").alias("item_at"), _slots(window_words).alias("item_slots"))
 
 
 def _exact_words(text: Column) -> Column:
@@ -131,13 +145,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = W
     sizes = sizes.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
     passes = -(-wanted.count() // WINDOWS_PER_PASS) or 1
     doc_windows = template_windows(docs.where("text IS NOT NULL"), "doc_id", window_words)
-    slots = _slots(F.split("spaced", " "), F.col("template"), F.col("at"), window_words)
     met = None
     for k in range(passes):
         part = wanted.where(F.pmod(F.xxhash64("window"), F.lit(passes)) == k)
         found = doc_windows.join(F.broadcast(part), "window").select(
             "doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
-            F.arrays_zip("item_slots", slots.alias("doc_slots")).alias("slots"))
+            F.arrays_zip("item_slots", _slots(window_words).alias("doc_slots")).alias("slots"))
         met = found if met is None else met.unionByName(found)
     nothing = F.array(F.lit(None).cast("string"))
     doc_words = docs.where("text IS NOT NULL").select("doc_id", _exact_words(F.col("text")).alias("exact"))

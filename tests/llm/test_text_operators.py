@@ -162,6 +162,19 @@ def test_benchmark_copies_with_other_punctuation_or_one_changed_value(spark):
     assert found[0] == (False, 1) and not found[1][0] and 0.5 < found[1][1] < 1
 
 
+def test_benchmark_items_are_found_at_every_place_of_a_long_text(spark):
+    # A made-up question and filler words.
+    item = "the old baker told Anna that she could take 20 warm rolls home before the shop was closed"
+    filler = [f"{a}{b}" for a in "bcdfghklmn" for b in "aeiouaeiou"]
+    places = range(0, 100, 7)
+    rows = [" ".join([*filler[:k], item.replace("20", str(k + 30)), *filler[k:]]) for k in places]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.benchmark_leaks(frame(spark, rows), benchmark).collect()
+    assert sorted(tuple(r) for r in found) == [(k, 1, 1.0, True) for k in range(len(rows))]
+    windows = decontamination.template_windows(frame(spark, rows[:1]), "doc_id", 8).select("at").collect()
+    assert sorted(r.at for r in windows) == list(range(len(rows[0].split()) - 7))
+
+
 def test_long_passages_of_benchmark_items(spark):
     words = [f"w{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(59)]  # a made-up item
     benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
