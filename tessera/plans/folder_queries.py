@@ -17,6 +17,7 @@ from tessera.functions.dates import utc_day
 from tessera.functions.text import line_is_valid
 from tessera.operators import graph, matrix, network
 from tessera.operators.factors import leading_factors
+from tessera.operators.spanning_forest import minimum_spanning_forest as spanning_forest
 from tessera.operators.strong_components import strongly_connected_components as strong_components
 from tessera.plans import jobs
 from tessera.plans.stored_product import StoredProduct
@@ -229,6 +230,11 @@ def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFra
     return strong_components(spark, graph.adjacency_to_edges(adjacency), adjacency.select("id"))
 
 
+def minimum_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest links that keep connected what the weighted graph connects, direction ignored."""
+    return spanning_forest(spark, _links(spark, data_dir))
+
+
 def component_growth_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices, components and the largest component of all adjacency lines landed by the end of each day."""
     lines = _raw(spark, data_dir, "adjacency").drop("dataset")
