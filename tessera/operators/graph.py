@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.contraction import contracted_components
 from tessera.operators.propagation import NegativeCycleError, propagate_minimum
 
 __all__ = [
@@ -223,11 +224,15 @@ def connected_components(spark: SparkSession, edges: DataFrame, vertices: DataFr
 
     Defaults: edges count both ways and every vertex (edge endpoints plus the
     optional ``vertices``) is a seed, run to convergence, giving each vertex
-    the smallest id of its connected component.
+    the smallest id of its connected component.  This is done by contracting the
+    graph (see ``contraction``); a run with stored rounds or other ``options``
+    spreads labels round by round instead.
 
     Reference-parity options: ``symmetrize_edges=False`` with ``vertices`` set
     to the declared ids (which then are the only seeds) and ``max_rounds=5``.
     """
+    if symmetrize_edges and max_rounds is None and state_folder is None and not options:
+        return contracted_components(spark, edges, vertices)
     if symmetrize_edges:
         used = symmetrize(edges)
         # Both directions are present, so every endpoint appears as a source.
