@@ -17,6 +17,7 @@ from tessera.functions.dates import utc_day
 from tessera.functions.text import line_is_valid
 from tessera.operators import graph, matrix, network
 from tessera.operators.factors import leading_factors
+from tessera.operators.regression import fit_column_weights as column_weights
 from tessera.operators.spanning_forest import minimum_spanning_forest as spanning_forest
 from tessera.operators.strong_components import strongly_connected_components as strong_components
 from tessera.plans import jobs
@@ -120,6 +121,12 @@ def row_cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.row_cosine_similarity(_m(spark, data_dir))
 
 
+def fit_column_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One weight per column of M, so that M's rows best predict column 0 of N (ridge regression)."""
+    target = _n(spark, data_dir).where("j = 0 AND v IS NOT NULL").groupBy("i").agg(F.sum("v").alias("y"))
+    return column_weights(spark, _m(spark, data_dir), target)
+
+
 def create_product_table(spark: SparkSession, data_dir: str, name: str = "matrix_product") -> DataFrame:
     """M x N stored as a catalog table from the operands registered as views, read back by name."""
     _m(spark, data_dir).createOrReplaceTempView("m_cells")
