@@ -1,13 +1,18 @@
 """Ridge regression on a sparse matrix: one weight per column, so that rows predict a target.
 
 Columns are scaled to length 1 first, which makes the penalty treat all alike.
-The scaled weights ``z`` then solve ``(A'A + penalty) z = A'y``.  This system is
-never built.  Conjugate gradients need only products of ``A`` and ``A'`` with a
-vector, and each is a join of the cells with the vector and a sum.
+With the scaled matrix ``A``, the scaled weights are ``A'u``, where ``u`` has one
+number per row and solves ``(AA' + penalty) u = y``.  This system is never built.
+Conjugate gradients need only its product with a vector: two joins of the cells
+and two sums.
+
+The system of the rows is used, not that of the columns, because a few rows hold
+much of a skewed matrix.  Such rows have large numbers on the diagonal here, and
+dividing by the diagonal evens them out, so the steps stay few as a matrix grows.
 
 The system's least eigenvalue is at least ``penalty``, so the length of what is
-left of the right side, divided by ``penalty``, bounds the error of the weights.
-The run ends once that bound meets the tolerance.
+left of the right side, divided by the penalty's square root, bounds the error of
+the weights.  The run ends once that bound meets the tolerance.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.propagation import DEFAULT_BROADCAST_ROWS
 from tessera.session import scratch_folder
 from tessera.sources.snapshots import snapshot
 
@@ -22,11 +28,11 @@ from tessera.sources.snapshots import snapshot
 LEAST_LENGTH = 1e-9
 
 
-def _stored(df: DataFrame, column: str, path: str) -> tuple[DataFrame, float]:
-    """``df`` written and read back, and the sum of squares of ``column`` from the same job."""
+def _stored(df: DataFrame, path: str, **sums: str) -> tuple[DataFrame, dict[str, float]]:
+    """``df`` written and read back, and sums over its rows from the same job."""
     seen = Observation(path.rsplit("/", 1)[-1])
-    kept = snapshot(df.observe(seen, F.sum(F.col(column) * F.col(column)).alias("squares")), path)
-    return kept, seen.get["squares"] or 0.0
+    kept = snapshot(df.observe(seen, *(F.sum(F.expr(of)).alias(name) for name, of in sums.items())), path)
+    return kept, {name: seen.get[name] or 0.0 for name in sums}
 
 
 def scaled_columns(m: DataFrame) -> DataFrame:
@@ -48,35 +54,46 @@ def fit_column_weights(spark: SparkSession, m: DataFrame, target: DataFrame, pen
     """
     folder = scratch_folder(spark, "column-weights")
     cells = snapshot(scaled_columns(m), f"{folder}/cells")
-    used, y_squares = _stored(target.join(m.select("i").distinct(), "i", "left_semi").select("i", F.col("y").alias("x")),
-                              "x", f"{folder}/target")
-    enough = (tolerance * penalty) ** 2 * y_squares
+    used, of_target = _stored(target.join(m.select("i").distinct(), "i", "left_semi").select("i", "y"),
+                              f"{folder}/target", squares="y * y")
+    enough = tolerance**2 * penalty * of_target["squares"]
+
+    # Per row: the system's diagonal, the solution u, what is left of the right side, and the direction of the next step.
+    diagonals = cells.groupBy("i").agg((F.sum(F.col("v") * F.col("v")) + penalty).alias("diagonal"))
+    state, sums = _stored(
+        diagonals.join(used, "i", "left").select(
+            "i", "diagonal", F.lit(0.0).alias("u"), F.coalesce("y", F.lit(0.0)).alias("left")),
+        f"{folder}/step-0", rows="1", left="left * left")
+    state = state.withColumn("direction", F.col("left") / F.col("diagonal"))
+    # So few numbers can go to every task, and the cells stay where they are.
+    small_rows = sums["rows"] <= DEFAULT_BROADCAST_ROWS
+    small_columns = cells.select("j").distinct().count() <= DEFAULT_BROADCAST_ROWS
 
     def by_column(rows: DataFrame) -> DataFrame:
-        return cells.join(rows, "i").groupBy("j").agg(F.sum(F.col("v") * F.col("x")).alias("product"))
+        """``(j, x)``: the transposed matrix times ``rows`` (``i``, ``x``)."""
+        return cells.join(F.broadcast(rows) if small_rows else rows, "i").groupBy("j").agg(
+            F.sum(F.col("v") * F.col("x")).alias("x"))
 
-    zero = F.lit(0.0)
-    lengths = cells.groupBy("j").agg(F.first("length").alias("length"))
-    # Per column: its scaled weight z, what is left of the right side, and the direction of the next step.
-    state, left = _stored(
-        lengths.join(by_column(used), "j", "left").select(
-            "j", "length", zero.alias("z"), F.coalesce("product", zero).alias("left"), zero.alias("direction")),
-        "left", f"{folder}/step-0")
-    step, before = 0, None
+    left, step = sums["left"], 0
     while left > enough:
         step += 1
-        turn = left / before if before else 0.0
-        state = state.withColumn("direction", F.col("left") + turn * F.col("direction"))
-        rows, row_squares = _stored(
-            cells.join(state.select("j", "direction"), "j").groupBy("i").agg(F.sum(F.col("v") * F.col("direction")).alias("x")),
-            "x", f"{folder}/rows-{step}")
-        squares = state.agg(F.sum(F.col("direction") * F.col("direction"))).first()[0]
-        size = left / (row_squares + penalty * squares)
-        change = F.coalesce("product", zero) + penalty * F.col("direction")
-        before = left
-        state, left = _stored(
-            state.join(by_column(rows), "j", "left").select(
-                "j", "length", (F.col("z") + size * F.col("direction")).alias("z"),
-                (F.col("left") - size * change).alias("left"), "direction"),
-            "left", f"{folder}/step-{step}")
-    return state.select("j", (F.col("z") / F.col("length")).alias("weight"))
+        columns = by_column(state.select("i", F.col("direction").alias("x")))
+        products = cells.join(F.broadcast(columns) if small_columns else columns, "j").groupBy("i").agg(
+            F.sum(F.col("v") * F.col("x")).alias("product"))
+        state, sums = _stored(
+            state.join(products, "i").withColumn("product", F.col("product") + penalty * F.col("direction")),
+            f"{folder}/step-{step}", along="direction * product",
+            left="left * left", mixed="left * product", change="product * product",
+            even_left="left * left / diagonal", even_mixed="left * product / diagonal",
+            even_change="product * product / diagonal")
+        # The sums also tell the lengths after the step, so a step takes one job.
+        size = sums["even_left"] / sums["along"]
+        left = sums["left"] - 2 * size * sums["mixed"] + size**2 * sums["change"]
+        turn = (sums["even_left"] - 2 * size * sums["even_mixed"] + size**2 * sums["even_change"]) / sums["even_left"]
+        rest = F.col("left") - size * F.col("product")
+        state = state.select(
+            "i", "diagonal", (F.col("u") + size * F.col("direction")).alias("u"), rest.alias("left"),
+            (rest / F.col("diagonal") + turn * F.col("direction")).alias("direction"))
+    lengths = cells.groupBy("j").agg(F.first("length").alias("length"))
+    return lengths.join(by_column(state.select("i", F.col("u").alias("x"))), "j").select(
+        "j", (F.col("x") / F.col("length")).alias("weight"))

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tessera.operators import regression
 from tessera.operators.regression import fit_column_weights
 from tessera.plans import folder_queries
 
@@ -59,3 +60,18 @@ def test_whole_table(spark, data_root):
     found = folder_queries.fit_column_weights(spark, folder)
     assert found.dtypes == [("j", "bigint"), ("weight", "double")]
     check(found, cells, target)
+
+
+def test_rows_of_very_different_weight_take_few_steps(spark, monkeypatch):
+    """A few rows that hold most cells must not slow the solution down."""
+    draw = np.random.default_rng(8)
+    rows = np.minimum(draw.zipf(1.3, 4000), 900) - 1
+    cells = [(int(i), int(j), float(v)) for i, j, v in zip(rows, draw.integers(0, 800, 4000), draw.normal(size=4000))]
+    target = {i: float(v) for i, v in enumerate(draw.normal(size=900))}
+    steps = []
+    stored = regression.snapshot
+    monkeypatch.setattr(regression, "snapshot", lambda df, path: steps.append(path) or stored(df, path))
+    found = fit_column_weights(spark, spark.createDataFrame(cells, "i long, j long, v double"),
+                               spark.createDataFrame(list(target.items()), "i long, y double"))
+    check(found, cells, {i: y for i, y in target.items() if i in set(rows.tolist())})
+    assert len(steps) <= 30
