@@ -50,11 +50,11 @@ class StoredProduct:
         self._commits.write(number, table.coalesce(1))
 
     def _write_parts(self, cells: DataFrame, parts: int) -> dict[str, str]:
-        """Store cells by part in a new folder; the folder of each part that has any."""
+        """Store cells by part in a new folder, with any further columns; the folder of each part that has any."""
         folder = f"{self.root}/cells-{uuid.uuid4().hex}"
         part = F.pmod(F.xxhash64("i"), F.lit(parts)).cast("int")
         # Ranges keep a part's cells together, but a part with a very long row is still written by several tasks.
-        stored = cells.select("i", "j", "v", part.alias("part")).repartitionByRange("part", "i", "j")
+        stored = cells.withColumn("part", part).repartitionByRange("part", "i", "j")
         stored.write.mode("errorifexists").partitionBy("part").parquet(folder)
         present = self.spark.read.schema(f"{CELL_SCHEMA}, part int").parquet(folder).select("part").distinct().collect()
         return {str(row.part): f"{folder}/part={row.part}" for row in present}
@@ -69,10 +69,10 @@ class StoredProduct:
         folders = self._write_parts(product, parts)
         self._commit(0, [("parts", str(parts), ""), *(("part", name, folder) for name, folder in folders.items())])
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def _read(self, folders: list[str], schema: str = CELL_SCHEMA) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], CELL_SCHEMA)
-        return self.spark.read.schema(CELL_SCHEMA).parquet(*folders)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def cells(self) -> DataFrame:
         """The product ``(i, j, v)`` as of the last commit."""
@@ -95,13 +95,19 @@ class StoredProduct:
         touched = [str(row[0]) for row in added_cells.select(
             F.pmod(F.xxhash64("i"), F.lit(parts)).cast("int")).distinct().collect()]
         before = self._read([folders[p] for p in touched if p in folders])
+        # One join gives both the new parts and the changes, which the parts' further columns tell.
+        both = before.select("i", "j", F.col("v").alias("old_v"), F.lit(True).alias("existed")).join(
+            added_cells.select("i", "j", "v", F.lit(True).alias("changed")), ["i", "j"], "full")
+        is_changed = F.coalesce("changed", F.lit(False))
+        written = self._write_parts(both.select(
+            "i", "j", added("old_v", "v").alias("v"), is_changed.alias("changed"),
+            F.when(is_changed, F.coalesce("existed", F.lit(False))).alias("existed"),
+            F.when(is_changed, F.col("old_v")).alias("old_v")), parts)
+        folders |= written
         folder = f"{self.root}/changes-{uuid.uuid4().hex}"
-        old = before.select("i", "j", F.col("v").alias("old_v"), F.lit(True).alias("was"))
-        changes = snapshot(added_cells.join(old, ["i", "j"], "left").select(
-            "i", "j", F.coalesce("was", F.lit(False)).alias("existed"), "old_v", added("old_v", "v").alias("new_v")), folder)
-        kept = before.join(changes, ["i", "j"], "left_anti")
-        merged = kept.unionByName(changes.select("i", "j", F.col("new_v").alias("v")))
-        folders |= self._write_parts(merged, parts)
+        marked = f"{CELL_SCHEMA}, changed boolean, existed boolean, old_v double"
+        changes = snapshot(self._read(list(written.values()), marked).where("changed").select(
+            "i", "j", "existed", "old_v", F.col("v").alias("new_v")), folder)
         self._commit(number + 1, [
             *((e.kind, e.name, e.folder) for e in entries if e.kind != "part"),
             *(("part", name, path) for name, path in folders.items()), ("batch", batch, folder)])

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tessera.operators.matrix import matrix_multiply
 from tessera.plans.jobs import refresh_product
@@ -74,3 +75,19 @@ def test_a_folder_holds_one_product(spark, folder, operands):
     StoredProduct(spark, folder).create(operands[0])
     with pytest.raises(ValueError, match="already holds"):
         StoredProduct(spark, folder).create(operands[0])
+
+
+def test_a_merge_reads_the_stored_cells_for_one_table(spark, folder, monkeypatch):
+    m = spark.createDataFrame([(1, 1, 2.0), (2, 1, 3.0)], "i long, j long, v double")
+    stored = StoredProduct(spark, folder)
+    stored.create(spark.createDataFrame([(1, 5, 4.0), (2, 5, None), (2, 6, 1.0)], "i long, j long, v double"), parts=1)
+    cells, reads = set(stored.cells().inputFiles()), []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path, *args, **options: (
+        reads.append(bool(cells & set(writer._df.inputFiles()))), write(writer, path, *args, **options))[1])
+    changes = stored.merge("batch", m, spark.createDataFrame([(1, 5, 1.0), (1, 7, 1.0)], "i long, j long, v double"))
+    assert sorted(map(tuple, changes.select("i", "j", "existed", "old_v", "new_v").collect())) == [
+        (1, 5, True, 4.0, 6.0), (1, 7, False, None, 2.0), (2, 5, True, None, 3.0), (2, 7, False, None, 3.0)]
+    assert sorted(map(tuple, stored.cells().collect())) == [
+        (1, 5, 6.0), (1, 7, 2.0), (2, 5, 3.0), (2, 6, 1.0), (2, 7, 3.0)]
+    assert reads.count(True) == 1
