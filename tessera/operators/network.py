@@ -6,7 +6,9 @@ built on the iterative jobs of ``tessera.operators.graph``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph
@@ -27,6 +29,10 @@ def page_rank(spark: SparkSession, edges: DataFrame, vertices: DataFrame, tolera
     rank on to all vertices alike.  That adds the same amount to every vertex, so the ranks are first worked
     out without it and then scaled to add up to 1: a round is one join and one sum.  Rounds go on until
     no rank grows by more than ``tolerance``, as a share of the rank, from one stored table to the next.
+
+    After the first table only what vertices gained since the last one is passed on.  A vertex gains in a round only
+    if so long a way leads to it, and then it has gained in all earlier rounds too.  So the tables get smaller, and
+    a vertex's rank is in the last table that has it.
     """
     folder = scratch_folder(spark, "ranks")
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n_out"))
@@ -34,28 +40,39 @@ def page_rank(spark: SparkSession, edges: DataFrame, vertices: DataFrame, tolera
         edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")).join(out, "src")
         .select("src", "dst", (DAMPING * F.col("n") / F.col("n_out")).alias("share")), f"{folder}/shares")
     # What a vertex receives from others, in units of what every vertex has of its own.
-    received = spark.createDataFrame([], "id long, received double")
-    # No more vertices than this receive anything; so few can go to every task, and the links stay where they are.
-    small = vertices.count() <= DEFAULT_BROADCAST_ROWS
-    store, growth, table = RoundStore(spark, folder), 1.0, 0
+    gained = spark.createDataFrame([], "id long, gained double")
+    n_gaining, growth, tables, store = vertices.count(), 1.0, [], RoundStore(spark, folder)
     while growth > tolerance:
         for _ in range(ROUNDS_PER_TABLE):
-            senders = received.select(F.col("id").alias("src"), F.col("received").alias("had"))
-            received = shares.join(F.broadcast(senders) if small else senders, "src", "left").groupBy(F.col("dst").alias("id")).agg(
-                F.sum(F.col("share") * (1 + F.coalesce("had", F.lit(0.0)))).alias("received"))
-        table += 1
-        stored = store.write(table, received)
-        growth = _largest_growth(stored, before) if table > 1 else 1.0
-        received = before = stored
-    ranks = vertices.join(received, "id", "left").select("id", (1 + F.coalesce("received", F.lit(0.0))).alias("rank"))
+            gained = _passed_on(shares, gained, with_own=not tables, small=n_gaining <= DEFAULT_BROADCAST_ROWS)
+        if tables:
+            gained = gained.join(tables[-1].select("id", F.col("received").alias("had")), "id").select(
+                "id", "gained", (F.col("had") + F.col("gained")).alias("received"))
+        else:
+            gained = gained.withColumn("received", F.col("gained"))
+        observed = Observation(f"ranks-{len(tables)}")
+        tables.append(store.write(len(tables), gained.observe(
+            observed, F.count(F.lit(1)).alias("n"), F.max(F.col("gained") / (1 + F.col("received"))).alias("growth"))))
+        n_gaining = observed.get["n"]
+        # The first table has all that was received so far, so it does not tell how much is still to come.
+        growth = (observed.get["growth"] or 0.0) if len(tables) > 1 else float(n_gaining > 0)
+        gained = tables[-1].select("id", "gained")
+    received = reduce(DataFrame.unionByName, tables).groupBy("id").agg(F.max("received").alias("received"))
+    ranks = snapshot(vertices.join(received, "id", "left").select(
+        "id", (1 + F.coalesce("received", F.lit(0.0))).alias("rank")), f"{folder}/ranks")
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
-def _largest_growth(now: DataFrame, before: DataFrame) -> float:
-    """The most that any vertex's rank grew, as a share of it."""
-    both = now.join(before.withColumnRenamed("received", "had"), "id")
-    return both.agg(F.max((F.col("received") - F.col("had")) / (1 + F.col("received")))).first()[0] or 0.0
+def _passed_on(shares: DataFrame, gained: DataFrame, with_own: bool, small: bool) -> DataFrame:
+    """What vertices gain from what others gained, and from what each of those has of its own if ``with_own``.
+
+    If few vertices gain, they go to every task and the links stay where they are.
+    """
+    senders = gained.select(F.col("id").alias("src"), F.col("gained").alias("had"))
+    sent = shares.join(F.broadcast(senders) if small else senders, "src", "left" if with_own else "inner")
+    amount = 1 + F.coalesce("had", F.lit(0.0)) if with_own else F.col("had")
+    return sent.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("share") * amount).alias("gained"))
 
 
 def triangle_counts(links: DataFrame) -> DataFrame:

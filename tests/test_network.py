@@ -36,3 +36,17 @@ def test_component_reach_counts_the_way_from_the_smallest_vertex(spark):
     edges = spark.createDataFrame([(2, 1), (2, 3), (4, 3), (8, 7), (7, 8)], "src long, dst long")
     found = network.component_reach(spark, edges, spark.createDataFrame([(9,), (1,)], "id long"))
     assert sorted(map(tuple, found.collect())) == [(1, 4, 3, 6), (7, 2, 1, 2), (9, 1, 0, 0)]
+
+
+def test_ranks_pass_on_gains_only(spark, monkeypatch):
+    # Behind the ring of two, ranks grow for ever; on the row of vertices they are soon complete.
+    ring, row = [(0, 1), (1, 0)], [(k, k + 1) for k in range(10, 18)]
+    stored, write = [], network.RoundStore.write
+    monkeypatch.setattr(network.RoundStore, "write", lambda *args: stored.append(write(*args)) or stored[-1])
+    edges = spark.createDataFrame(ring + row, "src long, dst long")
+    vertices = spark.createDataFrame([(k,) for k in [0, 1, *range(10, 19)]], "id long")
+    ranks = {r.id: r["rank"] for r in network.page_rank(spark, edges, vertices).collect()}
+    sizes = [table.count() for table in stored]
+    assert sizes[:3] == [10, 5, 2] and set(sizes[3:]) == {2}
+    own = {0: 1 / 0.15, 1: 1 / 0.15} | {10 + k: (1 - 0.85 ** (k + 1)) / 0.15 for k in range(9)}
+    assert all(abs(ranks[k] * sum(own.values()) / x - 1) < 1e-3 for k, x in own.items())
