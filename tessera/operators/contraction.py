@@ -23,8 +23,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.propagation import same_run
 from tessera.session import scratch_folder
-from tessera.sources.snapshots import snapshot
+from tessera.sources.snapshots import RoundStore, snapshot
 
 # Levels that labels pass in one query; the optimizer's time grows steeply with the joins of a query.
 LEVELS_PER_PLAN = 3
@@ -59,32 +60,56 @@ def _contracted(pairs: DataFrame, level: DataFrame) -> DataFrame:
     return ends.where("head_a <> head_b").select(*_pairs("head_a", "head_b")).distinct()
 
 
-def contraction_levels(edges: DataFrame, vertices: DataFrame | None, folder: str) -> list[DataFrame]:
+def contraction_levels(edges: DataFrame, vertices: DataFrame | None, folder: str,
+                       stop_after_rounds: int | None = None) -> list[DataFrame] | None:
     """The stored levels ``(id, least, head)`` of the contraction, the original vertices first.
 
     ``head`` is the vertex of the next level that a vertex joined, NULL once its component has become one vertex.
+    Levels that ``folder`` already holds are not worked out again.  None if ``stop_after_rounds`` new ones were not enough.
     """
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
-    ids = ends if vertices is None else ends.unionByName(vertices.select("id"))
-    below = ids.where("id IS NOT NULL").select("id", F.col("id").alias("least"))
-    pairs = snapshot(edges.where("src <> dst").select(*_pairs("src", "dst")).distinct(), f"{folder}/pairs-0")
-    levels = []
-    while True:
-        levels.append(snapshot(_joined(pairs, below), f"{folder}/level-{len(levels)}"))
-        if pairs.isEmpty():
-            return levels
-        below = levels[-1].where("head IS NOT NULL").select(F.col("head").alias("id"), "least")
-        pairs = snapshot(_contracted(pairs, levels[-1]), f"{folder}/pairs-{len(levels)}")
-
-
-def contracted_components(spark: SparkSession, edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
+    spark = edges.sparkSession
+    rounds, graphs = RoundStore(spark, folder, prefix="level"), RoundStore(spark, folder, prefix="pairs")
+    levels = [spark.read.parquet(stored) for _, stored in sorted(rounds.finished().items())]
+    n_before = len(levels)
+
+    def pairs_of(level: int) -> DataFrame:
+        stored = graphs.finished().get(level)
+        if stored:
+            return spark.read.parquet(stored)
+        if level:
+            return graphs.write(level, _contracted(pairs_of(level - 1), levels[level - 1]))
+        return graphs.write(0, edges.where("src <> dst").select(*_pairs("src", "dst")).distinct())
+
+    pairs = pairs_of(max(n_before - 1, 0))
+    while not levels or not pairs.isEmpty():
+        if stop_after_rounds is not None and len(levels) - n_before >= stop_after_rounds:
+            return None
+        if levels:
+            pairs = pairs_of(len(levels))
+            below = levels[-1].where("head IS NOT NULL").select(F.col("head").alias("id"), "least")
+        else:
+            ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
+            ids = ends if vertices is None else ends.unionByName(vertices.select("id"))
+            below = ids.where("id IS NOT NULL").select("id", F.col("id").alias("least"))
+        levels.append(rounds.write(len(levels), _joined(pairs, below)))
+    return levels
+
+
+def contracted_components(spark: SparkSession, edges: DataFrame, vertices: DataFrame | None = None,
+                          state_folder: str | None = None, stop_after_rounds: int | None = None) -> DataFrame | None:
     """``(id, component)``: the smallest id of each vertex's connected component.
 
     ``edges`` is ``(src, dst)`` and counts both ways; repeats and self-loops don't matter.  ``vertices`` (``id``) adds
-    vertices without edges.
+    vertices without edges.  With ``state_folder`` a run goes on after the last round that an earlier one on the same
+    input stored there.  A run told to end after ``stop_after_rounds`` new rounds returns None if more are needed.
     """
-    folder = scratch_folder(spark, "contraction")
-    *larger, smallest = contraction_levels(edges, vertices, folder)
+    if state_folder is not None:
+        same_run(spark, edges, edges.limit(0) if vertices is None else vertices, state_folder, method="contraction")
+    levels = contraction_levels(edges, vertices, state_folder or scratch_folder(spark, "contraction"), stop_after_rounds)
+    if levels is None:
+        return None
+    folder = scratch_folder(spark, "labels")
+    *larger, smallest = levels
     labels = smallest.select("id", F.col("least").alias("component"))
     for k in reversed(range(len(larger))):
         above = labels.select(F.col("id").alias("head"), "component")

@@ -225,14 +225,14 @@ def connected_components(spark: SparkSession, edges: DataFrame, vertices: DataFr
     Defaults: edges count both ways and every vertex (edge endpoints plus the
     optional ``vertices``) is a seed, run to convergence, giving each vertex
     the smallest id of its connected component.  This is done by contracting the
-    graph (see ``contraction``); a run with stored rounds or other ``options``
-    spreads labels round by round instead.
+    graph (see ``contraction``), and stored rounds are levels of the contraction.
+    A run with other ``options`` spreads labels round by round instead.
 
     Reference-parity options: ``symmetrize_edges=False`` with ``vertices`` set
     to the declared ids (which then are the only seeds) and ``max_rounds=5``.
     """
-    if symmetrize_edges and max_rounds is None and state_folder is None and not options:
-        return contracted_components(spark, edges, vertices)
+    if symmetrize_edges and max_rounds is None and not options.keys() - {"stop_after_rounds"}:
+        return contracted_components(spark, edges, vertices, state_folder, **options)
     if symmetrize_edges:
         used = symmetrize(edges)
         # Both directions are present, so every endpoint appears as a source.
@@ -240,10 +240,6 @@ def connected_components(spark: SparkSession, edges: DataFrame, vertices: DataFr
         if vertices is not None:
             ids = ids.unionByName(vertices.select("id"))
         seeds = seed_labels(ids.distinct())
-        # With every vertex its own seed and edges both ways, labels always
-        # name a vertex of the same component, so pointer jumping is exact
-        # for a converged run.
-        options.setdefault("shortcut", max_rounds is None)
     else:
         used = edges
         seeds = seed_labels(vertices if vertices is not None else all_vertices(edges))

@@ -233,7 +233,7 @@ def _parents_form_a_cycle(spark: SparkSession, state: DataFrame, reached: int, f
     return stuck.limit(1).count() > 0
 
 
-def _same_run(spark: SparkSession, edges: DataFrame, start: DataFrame, root: str, **options) -> None:
+def same_run(spark: SparkSession, edges: DataFrame, start: DataFrame, root: str, **options) -> None:
     """Note what a folder's rounds were computed from, or refuse to go on from rounds of another run.
 
     Inputs are told apart by their row count and the sum of their rows' hashes, whatever the rows' order.
@@ -308,7 +308,7 @@ def propagate_minimum(
     """
     store = RoundStore(spark, state_folder or scratch_folder(spark, "rounds"))
     if state_folder is not None:
-        _same_run(spark, edges, start, store.root, combine=combine, cycles=detect_negative_cycles, shortcut=shortcut)
+        same_run(spark, edges, start, store.root, combine=combine, cycles=detect_negative_cycles, shortcut=shortcut)
     resumed = store.latest() if max_rounds is None else store.latest_before(max_rounds + 1)
     if resumed is None:
         sends = F.max("changed") if "changed" in start.columns else F.lit(True)

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.contraction import contracted_components, contraction_levels
+from tessera.operators.graph import connected_components
+from tessera.sources.snapshots import RoundStore
 
 
 def plain_components(edges, vertices):
@@ -52,3 +54,17 @@ def test_a_giant_component_shrinks_fast_and_has_no_common_key(spark, folder):
     assert all(after < before for before, after in zip(sizes, sizes[1:]))
     # Labels are looked up by the vertex joined: as many rows a key as a vertex has others near it, not a component.
     assert levels[0].groupBy("head").count().agg(F.max("count")).first()[0] <= 500
+
+
+def test_a_stopped_run_resumes_from_its_stored_rounds(spark, folder):
+    chain = spark.range(3000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    assert connected_components(spark, chain, state_folder=folder, stop_after_rounds=2) is None
+    stored = RoundStore(spark, folder, prefix="level").finished()
+    assert sorted(stored) == [0, 1]
+    assert {r.component for r in connected_components(spark, chain, state_folder=folder).collect()} == {0}
+    after = RoundStore(spark, folder, prefix="level").finished()
+    assert stored.items() <= after.items()
+    # Each round stores what is left of the graph and not every vertex again.
+    assert sum(spark.read.parquet(level).count() for level in after.values()) < 3 * 3001
+    with pytest.raises(ValueError, match="another run"):
+        connected_components(spark, chain.limit(5), state_folder=folder)
