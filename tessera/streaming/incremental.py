@@ -185,9 +185,7 @@ class IncrementalComponents:
             F.coalesce("src_label", "src").alias("src"), F.coalesce("dst_label", "dst").alias("dst")
         )
         fresh = vertices.join(labels.select("id"), "id", "left_anti")
-        merged = graph.connected_components(
-            self.spark, linked, vertices=fresh, state_folder=self.versions.scratch("rounds", batch_id)
-        ).select(F.col("id").alias("component"), F.col("component").alias("merged"))
+        merged = graph.connected_components(self.spark, linked, vertices=fresh).select(F.col("id").alias("component"), F.col("component").alias("merged"))
         # Only labels that change (merged components) or appear (new vertices)
         # are stored; a vertex's label is the least one stored for it.
         relabelled = labels.join(merged, "component").where(F.col("merged") < F.col("component")).select(

@@ -77,6 +77,8 @@ def test_incremental_jobs_equal_batch_results(spark, data_root, folder):
     adjacency = text_files.parse_adjacency_lines(raw.where(F.col("dataset") == "adjacency"))
     sizes = graph.component_sizes(spark, graph.adjacency_to_edges(adjacency), vertices=adjacency.select("id"))
     assert sorted(map(tuple, jobs["components"].sizes().collect())) == sorted(map(tuple, sizes.collect()))
+    # The state is the labels that changed, without tables of all labels from every round of spreading them.
+    assert set(os.listdir(os.path.join(folder, "components"))) == {"label_changes", "label_changes_compacted"}
 
     edges = text_files.parse_link_lines(raw.where(F.col("dataset") == "links"))
     batch = graph.shortest_paths(spark, edges)
