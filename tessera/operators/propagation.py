@@ -21,22 +21,21 @@ Plan per round:
   shuffled hash join, so the edges are never shuffled again.  Vertices with
   more edges than one partition's fair share (hubs) have their edges spread
   over all partitions by a salt, and their frontier rows are copied to each;
-* offers and the current state are reduced together by one partial-then-final
-  minimum per vertex (a hash aggregation, no sort);
-* the new state is written as one stored round and read back, which cuts the
-  lineage and lets a stopped run resume (see ``tessera.sources.snapshots``);
-  the round's statistics are observed by the same write.
-
-Converged undirected components also hook (an improving offer goes to the
-vertex the old label names as well) and jump (a vertex takes its label's
-label), which shortens long chains to about logarithmic rounds.  Distance
-runs keep each vertex's predecessor so that negative cycles can be found
+* the state is cached by vertex, so only the offers are shuffled: they are reduced
+  to the least per vertex and joined to the state where it lies;
+* only the vertices that changed are written, as one stored round.  They are the
+  next frontier, and with the rounds before them they let a stopped run resume
+  (see ``tessera.sources.snapshots``); statistics are observed by the same write;
+* every few rounds the whole state is written and read back, which cuts the lineage.
+
+Distance runs keep each vertex's predecessor so that negative cycles can be found
 without waiting for the round bound.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +61,11 @@ class NegativeCycleError(RuntimeError):
     """Distances keep falling: a cycle of negative total weight is reachable."""
 
 
+# Rounds between two stored tables of the whole state.  A lost executor repeats so many rounds at most, and the time
+# that Spark takes to plan a round grows steeply with their number.
+ROUNDS_PER_STATE = 4
+
+
 @dataclass
 class RoundInfo:
     round_no: int
@@ -70,15 +74,6 @@ class RoundInfo:
     least: int | None
 
 
-def _state_stats(state: DataFrame) -> RoundInfo:
-    row = state.agg(
-        F.count_if(F.col("changed")).alias("changed"),
-        F.count(F.lit(1)).alias("reached"),
-        F.min("value").alias("least"),
-    ).first()
-    return RoundInfo(-1, int(row["changed"]), int(row["reached"]), row["least"])
-
-
 # Cached edges per partition when the partition count is derived from the data.
 EDGES_PER_PARTITION = 1_000_000
 
@@ -149,60 +144,38 @@ def _frontier_offers(frontier: DataFrame, edges: DataFrame, hubs: list[int], n_f
     return joined.select(F.col("dst").alias("id"), (F.col("value") + F.col("w")).alias("offer"), "src")
 
 
-def _merge(state: DataFrame, offers: DataFrame, shortcut: bool, track_parents: bool) -> DataFrame:
-    # One aggregation per vertex over the state and the offers together: both
-    # sides are reduced map-side before a single shuffle.
-    none = F.lit(None).cast("bigint")
-    if not track_parents:
-        # Plain numbers, so that Spark keeps the minimum in a hash table; for a struct it would sort.
-        both = state.select("id", F.col("value").alias("old"), none.alias("offer")).unionByName(
-            offers.select("id", none.alias("old"), "offer"))
-        merged = both.groupBy("id").agg(F.min("old").alias("old"), F.min("offer").alias("offer")).select(
-            "id", "old", none.alias("parent"), F.least("old", "offer").alias("value"), none.alias("sender"))
-        return _settled(state, merged, shortcut, track_parents)
-    parent = F.col("parent") if "parent" in state.columns else none
-    no_offer = F.lit(None).cast("struct<offer:bigint,src:bigint>")
-    both = state.select(
-        "id", F.col("value").alias("old"), parent.alias("parent"), no_offer.alias("best")
-    ).unionByName(offers.select("id", none.alias("old"), none.alias("parent"), F.struct("offer", "src").alias("best")))
-    # The least offer and, among equal offers, the least sender.
-    merged = both.groupBy("id").agg(
-        F.min("old").alias("old"), F.max("parent").alias("parent"), F.min("best").alias("best"),
-    ).select("id", "old", "parent", F.least("old", "best.offer").alias("value"), F.col("best.src").alias("sender"))
-    return _settled(state, merged, shortcut, track_parents)
-
-
-def _settled(state: DataFrame, merged: DataFrame, shortcut: bool, track_parents: bool) -> DataFrame:
-    """The next state from each vertex's old value and best offer, with the shortcuts for components."""
-    if shortcut:
-        # Hooking: an offer that improves a vertex is also offered to the
-        # vertex its old label names (the root of its label tree), so whole
-        # trees move at once.  Labels name vertices of the same component, so
-        # the offer is valid there too.
-        hooks = (
-            merged.where(F.col("value") < F.col("old"))
-            .groupBy(F.col("old").alias("id")).agg(F.min("value").alias("hook"))
-        )
-        merged = merged.join(hooks, "id", "left").select(
-            "id", "old", "parent", "sender", F.least("value", "hook").alias("value")
-        )
-        # Pointer jumping: a vertex also takes the label its label held in the
-        # previous round, which shortens the way to the component's least id.
-        # Only vertices that some vertex names and whose own label is not final
-        # are looked up.  Once a giant component shares one label these are few,
-        # so adaptive execution broadcasts them and its vertices stay where they
-        # are, instead of all going to the task of their label.
-        named = state.select(F.col("value").alias("id")).distinct()
-        jumps = state.where("value < id").join(named, "id", "left_semi").select(
-            F.col("id").alias("value"), F.col("value").alias("jump"))
-        merged = merged.join(jumps, "value", "left").select(
-            "id", "old", "parent", "sender", F.least("value", "jump").alias("value")
-        )
-    changed = F.col("old").isNull() | (F.col("value") < F.col("old"))
-    columns = ["id", "value", changed.alias("changed")]
+def _no_number() -> F.Column:
+    return F.lit(None).cast("bigint")
+
+
+def _held(state: DataFrame) -> DataFrame:
+    """The state dealt out by vertex and cached, as the offers arrive."""
+    partitions = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return state.repartition(partitions, "id").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _first_state(reached: DataFrame, edges: DataFrame) -> DataFrame:
+    """``reached`` with a row without a value for every other vertex that an edge leads to."""
+    ends = edges.select(F.col("dst").alias("id"), _no_number().alias("value"), _no_number().alias("parent"))
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = reached.select("id", "value", "parent").unionByName(ends).repartition(partitions, "id")
+    return both.groupBy("id").agg(F.min("value").alias("value"), F.max("parent").alias("parent")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+
+
+def _improved(state: DataFrame, offers: DataFrame, track_parents: bool) -> DataFrame:
+    """The next state ``(id, value, parent, changed)``; it stays dealt out as ``state`` is."""
     if track_parents:
-        columns.append(F.when(changed, F.col("sender")).otherwise(F.col("parent")).alias("parent"))
-    return merged.select(*columns)
+        # The least offer and, among equal offers, the least sender.
+        best = offers.groupBy("id").agg(F.min(F.struct("offer", "src")).alias("best")).select(
+            "id", "best.offer", F.col("best.src").alias("sender"))
+    else:
+        # Plain numbers, so that Spark keeps the minimum in a hash table; for a struct it would sort.
+        best = offers.groupBy("id").agg(F.min("offer").alias("offer")).withColumn("sender", _no_number())
+    better = F.col("offer").isNotNull() & (F.col("value").isNull() | (F.col("offer") < F.col("value")))
+    return state.join(best.hint("shuffle_hash"), "id", "left").select(
+        "id", F.when(better, F.col("offer")).otherwise(F.col("value")).alias("value"),
+        F.when(better, F.col("sender")).otherwise(F.col("parent")).alias("parent"), better.alias("changed"))
 
 
 def _parents_form_a_cycle(spark: SparkSession, state: DataFrame, reached: int, folder: str) -> bool:
@@ -254,20 +227,38 @@ def same_run(spark: SparkSession, edges: DataFrame, start: DataFrame, root: str,
         raise ValueError(f"{root} holds rounds of another run: {', '.join(other)} differ; choose a new folder")
 
 
-def _write_round(store: RoundStore, round_no: int, state: DataFrame) -> tuple[DataFrame, RoundInfo]:
-    """Store a round and collect its statistics in the same job."""
+def _write_round(store: RoundStore, round_no: int, rows: DataFrame, only_changed: bool = True) -> tuple[DataFrame, RoundInfo]:
+    """Store the vertices that changed in a round and collect its statistics in the same job."""
     observation = Observation(f"round-{round_no}")
-    observed = state.observe(
+    observed = rows.observe(
         observation,
         F.count_if(F.col("changed")).alias("changed"),
-        F.count(F.lit(1)).alias("reached"),
+        F.count("value").alias("reached"),
         F.min("value").alias("least"),
     )
-    stored = store.write(round_no, observed)
+    stored = store.write(round_no, observed.where("changed") if only_changed else observed)
     row = observation.get
     return stored, RoundInfo(round_no, int(row["changed"]), int(row["reached"]), row["least"])
 
 
+def _stored_state(store: RoundStore, states: RoundStore, round_no: int) -> DataFrame:
+    """``(id, value, parent)`` of the reached vertices after a finished round.
+
+    Values only fall, so a vertex's latest row is the one with its least value.
+    """
+    whole = states.latest_before(round_no + 1)
+    since = -1 if whole is None else whole[0]
+    folders = [f for r, f in sorted(store.finished().items()) if since < r <= round_no]
+    rows = [] if whole is None else [whole[1]]
+    if folders:
+        rows.append(store.spark.read.parquet(*folders))
+    if len(rows) == 1 and len(folders) < 2:
+        return rows[0].where("value IS NOT NULL").select("id", "value", "parent")
+    every = reduce(DataFrame.unionByName, [r.select("id", "value", "parent") for r in rows]).where("value IS NOT NULL")
+    # Of one vertex's rows with equal values, which only a run from an earlier result has, any will do.
+    return every.groupBy("id").agg(F.min(F.struct("value", "parent")).alias("last")).select("id", "last.*")
+
+
 def propagate_minimum(
     spark: SparkSession,
     edges: DataFrame,
@@ -280,7 +271,6 @@ def propagate_minimum(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     partitions: int | None = None,
     max_unbounded_rounds: int | None = None,
-    shortcut: bool = False,
     stop_after_rounds: int | None = None,
 ) -> DataFrame | None:
     """Run the propagation and return the final ``(id, value)`` state.
@@ -300,53 +290,64 @@ def propagate_minimum(
     below the sum of all negative weights (no simple path can be that light),
     or, checked at rounds 64, 128, 256, ..., when the predecessor pointers form
     a cycle (see ``_parents_form_a_cycle``).
-    ``shortcut``: add hooking and pointer jumping; valid only when values are
-    vertex ids of the same component (symmetric edges, every vertex its own
-    seed, no round limit).
     ``stop_after_rounds``: end this call after that many new rounds and
     return None, as a stopped job would; a later call resumes.
     """
     store = RoundStore(spark, state_folder or scratch_folder(spark, "rounds"))
+    states = RoundStore(spark, store.root, prefix="state")
     if state_folder is not None:
-        same_run(spark, edges, start, store.root, combine=combine, cycles=detect_negative_cycles, shortcut=shortcut)
+        same_run(spark, edges, start, store.root, combine=combine, cycles=detect_negative_cycles)
     resumed = store.latest() if max_rounds is None else store.latest_before(max_rounds + 1)
     if resumed is None:
         sends = F.max("changed") if "changed" in start.columns else F.lit(True)
         seed = start.groupBy("id").agg(F.min("value").alias("value"), sends.alias("changed"))
         round_no = 0
-        state, info = _write_round(store, 0, seed)
+        changes, info = _write_round(store, 0, seed.withColumn("parent", _no_number()), only_changed=False)
+        n_changed = info.changed
     else:
-        round_no, state = resumed
-        info = _state_stats(state)
-    if max_rounds is not None and round_no >= max_rounds or info.changed == 0:
-        return state.select("id", "value")
+        round_no, changes = resumed
+        n_changed = changes.where("changed").count()
+    if max_rounds is not None and round_no >= max_rounds or n_changed == 0:
+        return _stored_state(store, states, round_no).select("id", "value")
 
     cached, hubs, partitions = prepare_edges(edges, combine, partitions)
     floor = None
     if detect_negative_cycles:
         floor = cached.agg(F.sum(F.least(F.col("w"), F.lit(0)).cast("decimal(38,0)"))).first()[0] or 0
-    rounds_this_call = 0
+    state = _first_state(_stored_state(store, states, round_no), cached)
+    held = [state]
+    first_round = round_no
     try:
-        while info.changed > 0 and (max_rounds is None or round_no < max_rounds):
-            if stop_after_rounds is not None and rounds_this_call >= stop_after_rounds:
+        while n_changed > 0 and (max_rounds is None or round_no < max_rounds):
+            if stop_after_rounds is not None and round_no - first_round >= stop_after_rounds:
                 return None
-            rounds_this_call += 1
             if max_rounds is None and max_unbounded_rounds is not None and round_no >= max_unbounded_rounds:
                 raise RuntimeError(f"no convergence within {max_unbounded_rounds} rounds")
-            frontier = state.where("changed")
-            offers = _frontier_offers(frontier, cached, hubs, info.changed, partitions, broadcast_rows)
+            offers = _frontier_offers(changes.where("changed"), cached, hubs, n_changed, partitions, broadcast_rows)
             round_no += 1
             senders = detect_negative_cycles and round_no >= FIRST_SENDER_ROUND
-            state, info = _write_round(store, round_no, _merge(state, offers, shortcut, senders))
-            if detect_negative_cycles and info.changed > 0 and (
+            state = _improved(state, offers, senders).persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(state)
+            changes, info = _write_round(store, round_no, state)
+            n_changed = info.changed
+            if (round_no - first_round) % ROUNDS_PER_STATE == 0 and n_changed > 0:
+                state = _held(states.write(round_no, state.select("id", "value", "parent")))
+                held.append(state)
+                state.count()
+            # A cached table is needed until the next one is complete.
+            while len(held) > 1:
+                held.pop(0).unpersist()
+            if detect_negative_cycles and n_changed > 0 and (
                 round_no >= info.reached
                 or (info.least is not None and info.least < floor)
                 or (round_no >= FIRST_POINTER_CHECK and round_no & (round_no - 1) == 0
-                    and _parents_form_a_cycle(spark, state, info.reached, f"{store.root}/pointers-{round_no}"))
+                    and _parents_form_a_cycle(spark, state.where("value IS NOT NULL"), info.reached,
+                                              f"{store.root}/pointers-{round_no}"))
             ):
                 raise NegativeCycleError(
                     f"distances still fall in round {round_no}: a negative-weight cycle is reachable"
                 )
+        return states.write(round_no, state.select("id", "value", "parent")).where("value IS NOT NULL").select("id", "value")
     finally:
-        cached.unpersist()
-    return state.select("id", "value")
+        for table in (cached, *held):
+            table.unpersist()

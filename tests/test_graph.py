@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph
 from tessera.operators.propagation import NegativeCycleError, prepare_edges
+from tessera.sources.snapshots import RoundStore
 
 # The small adjacency list: each line is an id followed by the neighbours it lists.
 SMALL_ADJACENCY = [[3, 2, 1], [2, 4, 3], [1, 3, 4, 6], [5, 6], [6, 5, 7, 1], [0, 8, 9], [4, 2, 1], [8, 0], [9, 0],
@@ -156,6 +157,15 @@ def test_stopped_run_resumes_to_same_result(spark, folder):
     assert resumed == _bellman_ford(rows)
 
 
+def test_a_stored_round_has_only_the_vertices_that_changed(spark, folder):
+    # A long chain, on which one vertex changes in each round.
+    rows = [(k, 1, k + 1) for k in range(12)]
+    found = as_dict(graph.shortest_paths(spark, links(spark, rows), state_folder=folder), "id", "distance")
+    assert found == _bellman_ford(rows)
+    rounds = RoundStore(spark, folder).finished()
+    assert [spark.read.parquet(rounds[k]).count() for k in sorted(rounds)] == [1] * 13 + [0]
+
+
 def test_single_round_steps(spark):
     adj = adjacency(spark, SMALL_ADJACENCY)
     seeds = graph.seed_labels(graph.declared_vertices(adj))
