@@ -3,34 +3,55 @@
 A component is named by its smallest vertex id, so a vertex changes its label
 only when its component meets one with a smaller id.  Each vertex therefore
 needs a short list of ``(day, label)`` entries: from that day on, the label is
-the smallest id it is connected to.  These lists are spread over the graph for
-all days at once: a label that crosses an edge holds from the later of its own
-day and the edge's.  Entries that are no improvement on an earlier one go.
+the smallest id it is connected to.
 
-As for plain components, two shortcuts keep the rounds few.  Hooking: a better
-label that reaches a vertex also goes to the vertex that its old label names.
-Jumping: a vertex also takes the labels of the vertex that its label names.
+The lists of all days come from one contraction of the graph.  Until the day of
+its first edge a vertex is alone; from then on it shares the component of the
+vertex at the other end.  So all vertices are joined along their first edges at
+once, and each group becomes a single vertex of the next, smaller graph.  It
+keeps the smallest id that the group had on each day.  At least half of the
+vertices that have edges go each time, whatever the graph's diameter and however
+many days there are.  On the way back every vertex keeps its own entries up to
+the day on which it was joined, and takes the group's from then on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.contraction import LEVELS_PER_PLAN
+from tessera.operators.spanning_forest import first_ways_out, merged_parts
 from tessera.session import scratch_folder
-from tessera.sources.snapshots import RoundStore, snapshot
+from tessera.sources.snapshots import snapshot
 
 
-def _improvements(entries: DataFrame) -> DataFrame:
-    """The entries ``(id, day, label, old)`` with a smaller label than all of the vertex's earlier days.
+def _is_before(day: F.Column, other: F.Column) -> F.Column:
+    """Whether a day comes first; an unknown day comes before all others."""
+    return F.struct(day.alias("day")) < F.struct(other.alias("day"))
+
+
+def _entry_lists(entries: DataFrame) -> DataFrame:
+    """``(id, own)``: each vertex's entries ``(day, label)`` in order, without those that are no improvement."""
+    daily = entries.groupBy("id", "day").agg(F.min("label").alias("label"))
+    in_order = F.array_sort(F.collect_list(F.struct("day", "label")))
+    return daily.groupBy("id").agg(in_order.alias("own")).select("id", F.aggregate(
+        "own", F.slice("own", 1, 1),
+        lambda kept, entry: F.when(entry["label"] < F.element_at(kept, -1)["label"], F.concat(kept, F.array(entry)))
+        .otherwise(kept)).alias("own"))
 
-    A vertex has one entry per day at most before its days are put in order.
-    """
-    daily = entries.groupBy("id", "day").agg(F.min("label").alias("label"), F.min("old").alias("old"))
-    earlier = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    least = daily.withColumn("least", F.min("label").over(earlier))
-    return least.where(F.col("least").isNull() | (F.col("label") < F.col("least"))).select(
-        "id", "day", "label", (F.col("old").isNull() | (F.col("label") < F.col("old"))).alias("changed"))
+
+def _with_groups_entries() -> F.Column:
+    """A vertex's ``own`` entries before the day ``since`` and its group's (``shared``) from that day on."""
+    since = F.col("since")
+    alone = F.filter("own", lambda entry: _is_before(entry["day"], since))
+    later = F.filter("shared", lambda entry: _is_before(since, entry["day"]))
+    met = F.array_min(F.transform(
+        F.filter("shared", lambda entry: ~_is_before(since, entry["day"])), lambda entry: entry["label"]))
+    known = F.exists(alone, lambda entry: entry["label"] <= met)
+    then = F.array(F.struct(since.alias("day"), met.alias("label")))
+    return F.when(F.col("root").isNull(), F.col("own")).when(F.col("root") == F.col("id"), F.col("shared")).otherwise(
+        F.concat(alone, F.when(known, F.slice(then, 1, 0)).otherwise(then), later))
 
 
 def labels_by_day(spark: SparkSession, edges: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -39,34 +60,35 @@ def labels_by_day(spark: SparkSession, edges: DataFrame, vertices: DataFrame) ->
     ``edges`` is ``(a, b, day)`` without direction, ``vertices`` is ``(id, day)``; the first day of each counts.
     """
     folder = scratch_folder(spark, "labels-by-day")
-    both = edges.where("a <> b").select("a", "b", "day").unionByName(
-        edges.where("a <> b").select(F.col("b").alias("a"), F.col("a").alias("b"), "day"))
-    both = snapshot(both.groupBy("a", "b").agg(F.min("day").alias("since")), f"{folder}/edges")
-    store = RoundStore(spark, folder)
-    labels = store.write(0, vertices.groupBy("id").agg(F.min("day").alias("day")).select(
-        "id", "day", F.col("id").alias("label"), F.lit(True).alias("changed")))
-    changed, round_no = True, 0
-    while changed:
-        round_no += 1
-        entry = labels.select("id", "day", "label", F.col("label").alias("old"))
-        none = F.lit(None).cast("bigint").alias("old")
-        sent = labels.where("changed").withColumnRenamed("id", "a").join(both, "a").select(
-            F.col("b").alias("id"), F.greatest("day", "since").alias("day"), "label")
-        # Only what improves on the vertex's own label of that day is handed on to the vertex it names.
-        sent = sent.groupBy("id", "day").agg(F.min("label").alias("label"))
-        own = labels.select("id", F.col("day").alias("own_day"), F.col("label").alias("own"))
-        hooks = sent.join(own, "id").where("label < own").select(
-            F.col("own").alias("id"), F.greatest("day", "own_day").alias("day"), "label")
-        named = labels.where("label < id").select(
-            F.col("id").alias("own"), F.col("day").alias("named_day"), F.col("label").alias("further"))
-        jumps = own.where("own < id").join(named, "own").select(
-            "id", F.greatest("own_day", "named_day").alias("day"), F.col("further").alias("label"))
-        offers = sent.unionByName(hooks).unionByName(jumps).select("id", "day", "label", none)
-        observed = Observation(f"labels-{round_no}")
-        labels = store.write(round_no, _improvements(entry.unionByName(offers)).observe(
-            observed, F.count_if("changed").alias("changed")))
-        changed = observed.get["changed"] > 0
-    return labels.select("id", "day", "label")
+
+    def first_days(pairs: DataFrame, a: str, b: str) -> DataFrame:
+        return snapshot(pairs.where(F.col(a) != F.col(b)).groupBy(F.least(a, b).alias("part_a"), F.greatest(a, b).alias("part_b"))
+                        .agg(F.min("day").alias("day")), f"{folder}/{len(levels)}/pairs")
+
+    # Each level holds (id, own, root, since): the entries of a vertex, and the group that it joins on a day.
+    levels: list[DataFrame] = []
+    pairs = first_days(edges, "a", "b")
+    own = vertices.groupBy("id").agg(F.min("day").alias("day")).select(
+        "id", F.array(F.struct("day", F.col("id").alias("label"))).alias("own"))
+    while not pairs.isEmpty():
+        step = f"{folder}/{len(levels)}"
+        groups = merged_parts(first_ways_out(pairs, "day", "part_a", "part_b"), step).select(
+            F.col("part").alias("id"), "root", F.when(F.col("root") != F.col("part"), F.col("day")).alias("since"))
+        levels.append(snapshot(own.join(groups, "id", "left"), f"{step}/level"))
+        joined = levels[-1].where("root IS NOT NULL")
+        heads = joined.select("id", "root")
+        pairs = first_days(
+            pairs.join(heads.withColumnsRenamed({"id": "part_a", "root": "root_a"}), "part_a")
+            .join(heads.withColumnsRenamed({"id": "part_b", "root": "root_b"}), "part_b"), "root_a", "root_b")
+        own = _entry_lists(joined.select(F.col("root").alias("id"), "since", F.explode("own").alias("entry")).select(
+            "id", F.greatest("entry.day", "since").alias("day"), "entry.label"))
+    labels = own
+    for k in reversed(range(len(levels))):
+        shared = labels.select(F.col("id").alias("root"), F.col("own").alias("shared"))
+        labels = levels[k].join(shared, "root", "left").select("id", _with_groups_entries().alias("own"))
+        if k and k % LEVELS_PER_PLAN == 0:
+            labels = snapshot(labels, f"{folder}/labels-{k}")
+    return labels.select("id", F.explode("own").alias("entry")).select("id", "entry.*")
 
 
 def component_growth(spark: SparkSession, edges: DataFrame, vertices: DataFrame) -> DataFrame:

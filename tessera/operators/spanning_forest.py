@@ -26,17 +26,20 @@ def cheapest_pairs(links: DataFrame) -> DataFrame:
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(F.min("weight").alias("weight"))
 
 
-def _ways_out(pairs: DataFrame) -> DataFrame:
-    """``(part, other, a, b, weight)``: the first pair that leads out of each part, and the part it leads to."""
+def first_ways_out(pairs: DataFrame, *order: str) -> DataFrame:
+    """``(part, other, ...)``: the first pair that leads out of each part, and the part it leads to.
+
+    ``pairs`` is ``(part_a, part_b, ...)``; its columns ``order`` put the pairs in order, and no two are equal in them.
+    """
     def seen_from(part: str, other: str) -> DataFrame:
-        return pairs.select(F.col(part).alias("part"), F.struct("weight", "a", "b", F.col(other).alias("other")).alias("way"))
+        return pairs.select(F.col(part).alias("part"), F.struct(*order, F.col(other).alias("other")).alias("way"))
 
     ways = seen_from("part_a", "part_b").unionByName(seen_from("part_b", "part_a"))
     return ways.groupBy("part").agg(F.min("way").alias("way")).select("part", "way.*")
 
 
 def _roots(pointers: DataFrame, folder: str) -> DataFrame:
-    """``(part, root)`` with every pointer followed to its end."""
+    """``pointers`` (``part``, ``root``) with every ``root`` followed to its end."""
     step = 0
     while True:
         step += 1
@@ -47,6 +50,27 @@ def _roots(pointers: DataFrame, folder: str) -> DataFrame:
             return pointers.select("part", "root")
 
 
+def merged_parts(ways: DataFrame, folder: str) -> DataFrame:
+    """``(part, root, ...)``: the part that names all those joined by first ways out, and the way that ``part`` took.
+
+    A root takes no way.
+    """
+    ways = snapshot(ways, f"{folder}/ways")
+    back = ways.select(F.col("part").alias("other"), F.col("other").alias("back"))
+    # Of two parts that take the same pair, the smaller one is the root.
+    is_root = (F.col("back") == F.col("part")) & (F.col("part") < F.col("other"))
+    taken = ways.select("part", "other").join(back, "other").select(
+        "part", F.when(is_root, F.col("part")).otherwise(F.col("other")).alias("root"))
+    return _roots(snapshot(taken, f"{folder}/taken"), f"{folder}/roots").join(ways.drop("other"), "part")
+
+
+def _between_roots(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs between parts that are still apart, with the parts' new names."""
+    return pairs.join(roots.withColumnsRenamed({"part": "part_a", "root": "root_a"}), "part_a").join(
+        roots.withColumnsRenamed({"part": "part_b", "root": "root_b"}), "part_b").where("root_a <> root_b").select(
+        "a", "b", "weight", F.col("root_a").alias("part_a"), F.col("root_b").alias("part_b"))
+
+
 def minimum_spanning_forest(spark: SparkSession, links: DataFrame) -> DataFrame:
     """``(a, b, weight)``: the pairs that no path of earlier pairs joins, ordered by weight, ``a`` and ``b``.
 
@@ -60,19 +84,7 @@ def minimum_spanning_forest(spark: SparkSession, links: DataFrame) -> DataFrame:
     part = 0
     while not pairs.isEmpty():
         part += 1
-        ways = snapshot(_ways_out(pairs), f"{folder}/{part}/ways")
-        back = ways.select(F.col("part").alias("other"), F.col("other").alias("back"))
-        # Of two parts that take the same pair, the smaller one is the root.
-        is_root = (F.col("back") == F.col("part")) & (F.col("part") < F.col("other"))
-        taken = snapshot(ways.join(back, "other").select(
-            "part", "a", "b", "weight", F.when(is_root, F.col("part")).otherwise(F.col("other")).alias("root")),
-            f"{folder}/{part}/taken")
-        forest = forest.unionByName(taken.where("root <> part").select("a", "b", "weight"))
-        roots = _roots(taken.select("part", "root"), f"{folder}/{part}/roots")
-        pairs = snapshot(
-            pairs.join(roots.withColumnsRenamed({"part": "part_a", "root": "root_a"}), "part_a")
-            .join(roots.withColumnsRenamed({"part": "part_b", "root": "root_b"}), "part_b")
-            .where("root_a <> root_b")
-            .select("a", "b", "weight", F.col("root_a").alias("part_a"), F.col("root_b").alias("part_b")),
-            f"{folder}/{part}/pairs")
+        merged = snapshot(merged_parts(first_ways_out(pairs, "weight", "a", "b"), f"{folder}/{part}"), f"{folder}/{part}/merged")
+        forest = forest.unionByName(merged.where("root <> part").select("a", "b", "weight"))
+        pairs = snapshot(_between_roots(pairs, merged.select("part", "root")), f"{folder}/{part}/pairs")
     return forest

@@ -2,8 +2,11 @@
 
 import datetime as dt
 import random
+from pathlib import Path
 
-from tessera.operators import graph
+import pyarrow.parquet as pq
+
+from tessera.operators import graph, growth
 from tessera.operators.growth import component_growth, labels_by_day
 
 EDGES, VERTICES = "a long, b long, day date", "id long, day date"
@@ -36,5 +39,17 @@ def test_labels_change_when_a_smaller_id_is_met(spark):
         (1, day(0), 1), (2, day(0), 2), (2, day(4), 1), (3, day(0), 3), (3, day(1), 2), (3, day(4), 1)}
 
 
+def test_stored_tables_stay_small(spark, folder, monkeypatch):
+    # Met in this order, every vertex of the chain changes its label day by day.
+    chain = [(k, k + 1, day(60 - k)) for k in range(60)]
+    vertices = [(k, day(0)) for k in range(61)]
+    monkeypatch.setattr(growth, "scratch_folder", lambda spark, purpose: f"{folder}/{purpose}")
+    found = labels_by_day(spark, spark.createDataFrame(chain, EDGES), spark.createDataFrame(vertices, VERTICES)).collect()
+    expected = {(k, day(0), k) for k in range(61)} | {(k, day(60 - low), low) for k in range(1, 61) for low in range(k)}
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+    stored = sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+    assert 0 < stored < len(expected)
+
+
 def test_no_lines(spark):
     assert component_growth(spark, spark.createDataFrame([], EDGES), spark.createDataFrame([], VERTICES)).count() == 0
