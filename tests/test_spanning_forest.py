@@ -1,9 +1,12 @@
 """Spanning forests against adding one pair after the other, on random graphs."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tessera.operators import spanning_forest
 from tessera.operators.spanning_forest import minimum_spanning_forest
 from tessera.plans import folder_queries
 
@@ -42,6 +45,18 @@ def test_random_graphs(spark, n, m, weights, seed):
     assert len(found) == len(set(found)) and {tuple(r) for r in found} == plain_forest(links)
 
 
+@pytest.mark.parametrize("weights", [10**6, 3])
+def test_heavy_pairs_are_stored_once(spark, folder, monkeypatch, weights):
+    draw = random.Random(3)
+    links = [(a, b, draw.randint(0, weights)) for a in range(70) for b in range(a)]
+    monkeypatch.setattr(spanning_forest, "FEW_PAIRS", 100, raising=False)
+    monkeypatch.setattr(spanning_forest, "scratch_folder", lambda spark, purpose: f"{folder}/{purpose}")
+    found = minimum_spanning_forest(spark, spark.createDataFrame(links, SCHEMA)).collect()
+    assert len(found) == 69 and {tuple(r) for r in found} == plain_forest(links)
+    stored = sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+    assert 0 < stored < 2 * len(links)
+
+
 def test_long_chain_and_no_links(spark):
     # Each vertex's cheapest pair leads to the next one, so pointers run through the whole chain.
     chain = [(k, k + 1, -k) for k in range(50)]
