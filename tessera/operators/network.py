triangle_counts: read the links once for all pairs of neighbours

Symptom: The links were scanned six times, and the joins that add both degrees to every edge ran again for the last join.
Evidence: On 4.08 million links (0.06 GB) it read 24.5 million rows and shuffled 920 MB, at 1,397 CPU seconds a GB.
Fix: Neighbours are kept once instead of in both directions, and all steps use that one shuffled table; one sum at the end replaces a join.
Effect: at 1 GB of input CPU 1108 -> 789 s, shuffle 9.73 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 1.11 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 5646 -> 3789 s, shuffle 61.15 -> 29.85 GB, spill 0.74 -> 0.15 GB, read 20.13 -> 6.71 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 889 -> 621 MB; with hot keys, at 1 GB of input CPU 1159 -> 794 s, shuffle 9.18 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.05 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 642 -> 671 MB.

@@ -82,21 +82,30 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     root of twice their number, however many neighbours it has, and each triangle is found once, at the vertex
     where two of its edges start.
     """
-    ends = graph.symmetrize(links).distinct()
-    degrees = ends.groupBy(F.col("src").alias("id")).agg(F.count_if(F.col("src") != F.col("dst")).alias("degree"))
+    # Every two neighbours once, the smaller id first.  The steps below all use these rows as they are, so the links
+    # are read and shuffled once for all of them.
+    pairs = links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).where(
+        "src < dst").distinct()
+    degrees = graph.symmetrize(pairs).groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
     one, other = (degrees.select(F.col("id").alias(end), F.struct("degree", "id").alias(f"{end}_order"))
                   for end in ("src", "dst"))
-    rising = ends.join(one, "src").join(other, "dst").where("src_order < dst_order").select("src", "dst", "dst_order")
-    corners = rising.select("src", F.col("dst").alias("b"), F.col("dst_order").alias("b_order")).join(
-        rising.select("src", F.col("dst").alias("c"), F.col("dst_order").alias("c_order")), "src"
-    ).where("b_order < c_order").select(F.col("src").alias("a"), "b", "c")
-    closed = corners.join(rising.select(F.col("src").alias("b"), F.col("dst").alias("c")), ["b", "c"])
-    counts = closed.select(F.explode(F.array("a", "b", "c")).alias("id")).groupBy("id").agg(
-        F.count(F.lit(1)).alias("triangles"))
-    pairs = F.col("degree") * (F.col("degree") - 1) / 2
-    return degrees.join(counts, "id", "left").select(
-        "id", "degree", F.coalesce("triangles", F.lit(0)).alias("triangles"),
-        F.when(F.col("degree") >= 2, F.coalesce("triangles", F.lit(0)) / pairs).alias("clustering"))
+    rising = pairs.join(one, "src").join(other, "dst").select(
+        F.least("src_order", "dst_order")["id"].alias("a"), F.greatest("src_order", "dst_order").alias("end"))
+    corners = rising.withColumnRenamed("end", "b").join(rising.withColumnRenamed("end", "c"), "a").where("b < c")
+    closed = corners.select("a", F.least("b.id", "c.id").alias("src"), F.greatest("b.id", "c.id").alias("dst")).join(
+        pairs, ["src", "dst"])
+    # A vertex without neighbours is in none of the pairs, so the links' own ends are counted in with zeros.
+    none = F.lit(0)
+    counts = (
+        degrees.select("id", "degree", none.alias("triangles"))
+        .unionByName(closed.select(F.explode(F.array("a", "src", "dst")).alias("id"), none.alias("degree"),
+                                   F.lit(1).alias("triangles")))
+        .unionByName(links.select(F.explode(F.array("src", "dst")).alias("id"), none.alias("degree"),
+                                  none.alias("triangles")))
+        .groupBy("id").agg(F.sum("degree").alias("degree"), F.sum("triangles").alias("triangles"))
+    )
+    possible = F.col("degree") * (F.col("degree") - 1) / 2
+    return counts.withColumn("clustering", F.when(F.col("degree") >= 2, F.col("triangles") / possible))
 
 
 def shortest_path_routes(spark: SparkSession, links: DataFrame, source: int = 0) -> DataFrame:

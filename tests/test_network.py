@@ -1,6 +1,7 @@
 """Graph measures against plain restatements on small random graphs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 
@@ -50,3 +51,25 @@ def test_ranks_pass_on_gains_only(spark, monkeypatch):
     assert sizes[:3] == [10, 5, 2] and set(sizes[3:]) == {2}
     own = {0: 1 / 0.15, 1: 1 / 0.15} | {10 + k: (1 - 0.85 ** (k + 1)) / 0.15 for k in range(9)}
     assert all(abs(ranks[k] * sum(own.values()) / x - 1) < 1e-3 for k, x in own.items())
+
+
+def test_triangles_of_links_with_repeats_loops_and_nulls(spark, folder):
+    rng = random.Random(11)
+    rows = [(rng.randrange(25), rng.randrange(25)) for _ in range(150)]
+    rows += [(0, k) for k in range(40)] + [(k, 0) for k in range(30)] + [(90, 90), (91, None), (None, 0), (None, None)]
+    spark.createDataFrame(rows, "src long, dst long").write.parquet(f"{folder}/links")
+    near = {v: set() for row in rows for v in row}
+    for src, dst in rows:
+        if None not in (src, dst) and src != dst:
+            near[src].add(dst)
+            near[dst].add(src)
+    want = {}
+    for v, others in near.items():
+        closed, possible = sum(b in near[a] for a, b in combinations(others, 2)), len(others) * (len(others) - 1) / 2
+        want[v] = (len(others), closed, closed / possible if possible else None)
+    found = network.triangle_counts(spark.read.parquet(f"{folder}/links"))
+    rows_found = found.collect()
+    assert len(rows_found) == len(want) and {r.id: tuple(r)[1:] for r in rows_found} == want
+    # One scan for all pairs of neighbours and one for the vertices.
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 2
