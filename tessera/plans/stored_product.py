@@ -24,6 +24,8 @@ from tessera.sources.snapshots import RoundStore, snapshot
 CELL_SCHEMA = "i long, j long, v double"
 # Cells in a part on average, when the number of parts is taken from the product's size.
 CELLS_PER_PART = 5_000_000
+# Cells that one task joins or sorts at most on average, so that they fit into its memory.
+CELLS_PER_TASK = 500_000
 
 
 def added(one: str, other: str) -> F.Column:
@@ -49,12 +51,17 @@ class StoredProduct:
         table = self.spark.createDataFrame(entries, "kind string, name string, folder string")
         self._commits.write(number, table.coalesce(1))
 
-    def _write_parts(self, cells: DataFrame, parts: int) -> dict[str, str]:
+    def _tasks(self, n_cells: int) -> list[int]:
+        """The number of tasks for so many cells; empty if the session's own number gives each few enough."""
+        tasks = -(-n_cells // CELLS_PER_TASK)
+        return [tasks] if tasks > int(self.spark.conf.get("spark.sql.shuffle.partitions")) else []
+
+    def _write_parts(self, cells: DataFrame, parts: int, tasks: list[int]) -> dict[str, str]:
         """Store cells by part in a new folder, with any further columns; the folder of each part that has any."""
         folder = f"{self.root}/cells-{uuid.uuid4().hex}"
         part = F.pmod(F.xxhash64("i"), F.lit(parts)).cast("int")
         # Ranges keep a part's cells together, but a part with a very long row is still written by several tasks.
-        stored = cells.withColumn("part", part).repartitionByRange("part", "i", "j")
+        stored = cells.withColumn("part", part).repartitionByRange(*tasks, "part", "i", "j")
         stored.write.mode("errorifexists").partitionBy("part").parquet(folder)
         present = self.spark.read.schema(f"{CELL_SCHEMA}, part int").parquet(folder).select("part").distinct().collect()
         return {str(row.part): f"{folder}/part={row.part}" for row in present}
@@ -63,10 +70,12 @@ class StoredProduct:
         """Store ``product`` as the first commit; its size sets the number of parts unless that is given."""
         if self._commits.latest() is not None:
             raise ValueError(f"{self.root} already holds a product")
+        tasks = []
         if parts is None:
             product = snapshot(product.select("i", "j", "v"), f"{self.root}/first-{uuid.uuid4().hex}")
-            parts = max(16, product.count() // CELLS_PER_PART)
-        folders = self._write_parts(product, parts)
+            n_cells = product.count()
+            parts, tasks = max(16, n_cells // CELLS_PER_PART), self._tasks(n_cells)
+        folders = self._write_parts(product, parts, tasks)
         self._commit(0, [("parts", str(parts), ""), *(("part", name, folder) for name, folder in folders.items())])
 
     def _read(self, folders: list[str], schema: str = CELL_SCHEMA) -> DataFrame:
@@ -92,17 +101,19 @@ class StoredProduct:
         folders = {e.name: e.folder for e in entries if e.kind == "part"}
         added_cells = snapshot(matrix_multiply(m, new_n, broadcast_max_rows=broadcast_max_rows),
                                f"{self.root}/added-{uuid.uuid4().hex}")
-        touched = [str(row[0]) for row in added_cells.select(
-            F.pmod(F.xxhash64("i"), F.lit(parts)).cast("int")).distinct().collect()]
+        touched = {str(row[0]): row[1] for row in added_cells.groupBy(
+            F.pmod(F.xxhash64("i"), F.lit(parts)).cast("int")).count().collect()}
         before = self._read([folders[p] for p in touched if p in folders])
+        tasks = self._tasks(before.count() + sum(touched.values()))
         # One join gives both the new parts and the changes, which the parts' further columns tell.
-        both = before.select("i", "j", F.col("v").alias("old_v"), F.lit(True).alias("existed")).join(
-            added_cells.select("i", "j", "v", F.lit(True).alias("changed")), ["i", "j"], "full")
+        both = before.select("i", "j", F.col("v").alias("old_v"), F.lit(True).alias("existed")).repartition(
+            *tasks, "i", "j").join(added_cells.select("i", "j", "v", F.lit(True).alias("changed")).repartition(
+                *tasks, "i", "j"), ["i", "j"], "full")
         is_changed = F.coalesce("changed", F.lit(False))
         written = self._write_parts(both.select(
             "i", "j", added("old_v", "v").alias("v"), is_changed.alias("changed"),
             F.when(is_changed, F.coalesce("existed", F.lit(False))).alias("existed"),
-            F.when(is_changed, F.col("old_v")).alias("old_v")), parts)
+            F.when(is_changed, F.col("old_v")).alias("old_v")), parts, tasks)
         folders |= written
         folder = f"{self.root}/changes-{uuid.uuid4().hex}"
         marked = f"{CELL_SCHEMA}, changed boolean, existed boolean, old_v double"

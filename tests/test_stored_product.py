@@ -1,11 +1,13 @@
 """Merging new cells into a stored product."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tessera.operators.matrix import matrix_multiply
+from tessera.plans import stored_product
 from tessera.plans.jobs import refresh_product
 from tessera.plans.stored_product import StoredProduct
 
@@ -91,3 +93,23 @@ def test_a_merge_reads_the_stored_cells_for_one_table(spark, folder, monkeypatch
     assert sorted(map(tuple, stored.cells().collect())) == [
         (1, 5, 6.0), (1, 7, 2.0), (2, 5, 3.0), (2, 6, 1.0), (2, 7, 3.0)]
     assert reads.count(True) == 1
+
+
+def test_tasks_hold_few_cells_however_many_there_are(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored_product, "CELLS_PER_TASK", 20)
+    m = spark.createDataFrame([(i, 0, 1.0) for i in range(40)], CELLS)
+    store = StoredProduct(spark, folder)
+
+    def most_cells_of_a_task():
+        # The names of files begin with the number of the task that wrote them.
+        cells = Counter()
+        for path in store.cells().inputFiles():
+            cells[path.rsplit("/", 1)[1][:10]] += spark.read.parquet(path).count()
+        return sum(cells.values()), max(cells.values())
+
+    store.create(matrix_multiply(m, spark.createDataFrame([(0, j, 1.0) for j in range(10)], CELLS)))
+    total, most = most_cells_of_a_task()
+    assert total == 400 and most <= 40
+    store.merge("more", m, spark.createDataFrame([(0, j, 1.0) for j in range(5, 15)], CELLS))
+    total, most = most_cells_of_a_task()
+    assert total == 600 and most <= 40
