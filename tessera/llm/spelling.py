op11_spelling_variants: look up every two words once

Symptom: Finding near words took most of the JVM's CPU time, and its second set of lists was worked out in Python twice.
Evidence: On 0.10 GB of documents both words of a pair looked each other up, and the edit distance was taken of 96 million candidate pairs. A short run took 1,205 CPU seconds a GB, 646 of them in the JVM, shuffled 254 MB and read 16.0 million rows.
Fix: Only the shorter word looks for the longer one, sets of letters are compared before distances, both sets of lists are stored once, and the grams that an edit affects are counted from sorted places.
Effect: at 0.6 GB of input CPU 978 -> 821 s, shuffle 0.64 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.86 GB, longest task 36 -> 41 s, peak JVM execution memory of a task 157 -> 159 MB; at 6 GB of input CPU 8831 -> 4850 s, shuffle 4.00 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 8.30 -> 7.31 GB, longest task 278 -> 89 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 0.6 GB of input CPU 441 -> 378 s, shuffle 0.32 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.29 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 124 -> 115 MB.

@@ -27,6 +27,7 @@ than the text are ignored.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -115,19 +116,20 @@ class GramDictionary:
         These are the grams across the edit, and those beside it that a longer gram may swallow afterwards: one
         that runs into the edit from the left, or out of it to the right.
         """
-        most = 0
-        for place in range(len(word) + 1):
+        places = range(len(word) + 1)
+        starts, ends = [start for start, _ in grams], [end for _, end in grams]
+        kept, reached = [], []
+        for place in places:
             since = next((k for k in range(max(0, place - self.longest + 1), place - self.shortest + 1)
                           if word[k:place] in self.extended), place)
-            # An insertion before ``place`` leaves its letter; a deletion or replacement does not.
-            for rest in range(place, min(place + 2, len(word) + 1)):
-                until = next((k for k in range(min(len(word), rest + self.longest - 1), rest + self.shortest - 1, -1)
-                              if word[rest : k - 1] in self._ends), rest)
-                most = max(most, sum(
-                    (start < rest and end > place) or (start >= since and end <= place)
-                    or (start >= rest and end <= until)
-                    for start, end in grams))
-        return most
+            # The first grams, which end before the edit and which no longer gram swallows.
+            kept.append(min(bisect_left(starts, since), bisect_right(ends, place)))
+            until = next((k for k in range(min(len(word), place + self.longest - 1), place + self.shortest - 1, -1)
+                          if word[place : k - 1] in self._ends), place)
+            # Those and all that the edit affects, if the letters after it begin here.
+            reached.append(max(bisect_left(starts, place), bisect_right(ends, until)))
+        # An insertion before ``place`` leaves its letter; a deletion or replacement does not.
+        return max(reached[rest] - kept[place] for place in places for rest in (place, min(place + 1, len(word))))
 
     def merged_lists(self, word: str) -> tuple[list[tuple[str, int]], bool]:
         """The grams, with their places, whose lists suffice to find near words; false if none may be shared."""
@@ -159,55 +161,56 @@ def _key(gram: str, place: int, letters: int) -> int:
     return xxhash.xxh3_64_intdigest(f"{place} {letters} {gram}".encode()) - (1 << 63)
 
 
+def letter_bits(word: str) -> int:
+    """A bit for each letter, modulo 63, that the word holds."""
+    return sum({1 << ord(letter) % 63 for letter in word})
+
+
 def _list_keys(words: DataFrame, dictionary: GramDictionary) -> DataFrame:
-    """``(word, asks, key)``: the lists a word stands in, and those it asks for near words.
+    """``(word, letters, longer, key)``: the lists a word stands in, and those to look for words one letter ``longer``.
 
-    A near word has the gram at the same place or, after an inserted or deleted letter, one further or one less.
-    Words that one edit may leave without a shared gram stand in lists but don't ask.
+    Near words of the same length stand in a list together.  In a word with one more letter, the shared gram is at the
+    same place or one further.  So the shorter of two words finds the longer one, and not the other way round as well.
+    Words that one edit may leave without a shared gram have a row without a key besides.
     """
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "word", 1 << 18):
-                found: list[tuple[str, bool, int]] = []
+                found: list[tuple[str, int, bool, int | None]] = []
                 for word in part["word"].to_pylist():
                     grams, shared = dictionary.merged_lists(word)
-                    n = len(word)
-                    found += [(word, False, _key(gram, at, n)) for gram, at in grams]
-                    if shared:
-                        found += [(word, True, _key(gram, at + moved, n + longer)) for gram, at in grams
-                                  for moved, longer in ((0, 0), (0, 1), (1, 1), (0, -1), (-1, -1))]
-                    else:
-                        found.append((word, True, None))
-                columns = list(zip(*found)) or [(), (), ()]
-                yield pa.record_batch([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.bool_()),
-                                       pa.array(columns[2], pa.int64())], ["word", "asks", "key"])
-
-    return map_texts(words.select("word"), keys, "word string, asks boolean, key long")
+                    n, letters = len(word), letter_bits(word)
+                    found += [(word, letters, False, _key(gram, at, n)) for gram, at in grams]
+                    found += [(word, letters, True, _key(gram, at + moved, n + 1))
+                              for gram, at in grams for moved in (0, 1)]
+                    if not shared:
+                        found.append((word, letters, False, None))
+                columns = list(zip(*found)) or [(), (), (), ()]
+                types = pa.string(), pa.int64(), pa.bool_(), pa.int64()
+                yield pa.record_batch(list(map(pa.array, columns, types)), ["word", "letters", "longer", "key"])
 
-
-def _letter_bits(word: str) -> F.Column:
-    """A bit for each letter, modulo 64, that the word holds."""
-    bits = F.transform(F.split(word, ""), lambda c: F.expr("shiftleft(1L, cast(ascii(c) % 64 AS int))").alias("b"))
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda x, y: x.bitwiseOR(y))
+    return map_texts(words.select("word"), keys, "word string, letters long, longer boolean, key long")
 
 
 def _verified(keys: DataFrame) -> DataFrame:
-    """``(word, near)`` in both directions, for words that share a list and differ by one edit."""
+    """``(word, near)`` for words that share a list and differ by one edit, each two once and the shorter first."""
     marked = keys.where("key IS NOT NULL")
-    asking = marked.where("asks").select("key", "word")
-    listed = marked.where("NOT asks").select("key", F.col("word").alias("near"))
-    found = asking.join(listed, "key").where(
-        (F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)).select("word", "near").distinct()
-    return found.unionByName(found.select(F.col("near").alias("word"), F.col("word").alias("near")))
+    listed = marked.where("NOT longer").select(
+        "key", F.col("word").alias("near"), F.col("letters").alias("near_letters"))
+    # One edit takes one letter at most and brings one at most.  That is much quicker to see than the distance.
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2
+    in_order = F.struct(F.length("word"), "word") < F.struct(F.length("near"), "near")
+    return marked.select("key", "word", "letters").join(listed, "key").where(
+        alike & in_order & (F.levenshtein("word", "near", 1) == 1)).select("word", "near")
 
 
 def near_words(spark: SparkSession, words: DataFrame, list_words: int = LIST_WORDS) -> DataFrame:
     """``(word, near)`` for every two distinct words of ``words`` (``word``, six letters at least) one edit apart."""
     folder = scratch_folder(spark, "near-words")
     keys = snapshot(_list_keys(words, GramDictionary(extended_grams(words, list_words))), f"{folder}/keys")
-    bare = keys.where("asks AND key IS NULL").select("word")
-    plain = _list_keys(bare, GramDictionary({}))
-    return _verified(keys).unionByName(_verified(plain)).distinct()
+    plain = snapshot(_list_keys(keys.where("key IS NULL").select("word"), GramDictionary({})), f"{folder}/plain")
+    found = _verified(keys).unionByName(_verified(plain)).distinct()
+    return found.unionByName(found.select(F.col("near").alias("word"), F.col("word").alias("near")))
 
 
 def _roots(spark: SparkSession, forms: DataFrame) -> DataFrame:

@@ -55,3 +55,11 @@ def test_words_of_odd_texts(spark):
     assert spelling.spelling_forms(spark, docs.limit(0)).count() == 0
     with pytest.raises(ValueError, match="share no gram"):
         spelling.spelling_forms(spark, docs, min_letters=5)
+
+
+def test_near_words_are_looked_up_in_stored_lists(spark):
+    words = ["abcdef", "abcdeg", "abcdefg", "bcdefg", "abcdefgh", "éabcdef", "stuvwxyz", "stuvwxyzstuvwxyz"]
+    found = spelling.near_words(spark, spark.createDataFrame([(w,) for w in words], "word string"))
+    assert sorted(map(tuple, found.collect())) == sorted((a, b) for a in words for b in words if one_edit_apart(a, b))
+    # Otherwise Python would work the lists out again for every join that reads them.
+    assert "MapInArrow" not in found._jdf.queryExecution().executedPlan().toString()
